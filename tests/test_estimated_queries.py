@@ -73,6 +73,12 @@ def test_backfill_forecasts_every_complete_window(run, sql):
     assert model <= 1.5 * no_change
 
 
+def test_newest_window_forecasts_agree_with_the_backfill(run):
+    every_window = run("backfill_forecasts").sort_by("event_ts")
+    newest = {symbol: place for place, symbol in enumerate(every_window["symbol"].to_pylist())}
+    assert_same(run("newest_window_forecasts"), every_window.take(list(newest.values())))
+
+
 def test_streamed_forecasts_cover_the_windows_of_final_bars(run, sql):
     result = run("stream_forecasts")
     windows = """
@@ -257,11 +263,11 @@ def test_busy_price_levels_miss_none_and_invent_none(run, sql):
 def test_autoregression_equals_least_squares_on_all_examples(run, sql):
     examples = """
         -- uses: log_returns
-        SELECT list_reverse(list(r) OVER w) AS lags FROM log_returns
+        SELECT symbol, list_reverse(list(r) OVER w) AS lags FROM log_returns
         WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 5 PRECEDING)
         QUALIFY count(*) OVER w = 6
     """
-    lags = np.array(sql(examples)["lags"].to_pylist())
+    symbols, lags = (np.array(column.to_pylist()) for column in sql(examples).columns)
     design = np.column_stack([np.ones(len(lags)), lags[:, 1:]])
     coefficients, squared_error, _, _ = np.linalg.lstsq(design, lags[:, 0])
 
@@ -270,6 +276,13 @@ def test_autoregression_equals_least_squares_on_all_examples(run, sql):
     assert result["coefficient"] == pytest.approx(coefficients, rel=1e-8)
     assert result["rmse"] == pytest.approx([math.sqrt(squared_error[0] / len(lags))] * 6)
 
+    squares = np.column_stack([lags[:, 0] - design @ coefficients, lags[:, 0]]) ** 2
+    fits = run("autoregression_fit_by_symbol").to_pylist()
+    assert {fit["symbol"]: fit["examples"] for fit in fits} == Counter(symbols)
+    for fit in fits:
+        expected = np.sqrt(squares[symbols == fit["symbol"]].mean(axis=0))
+        assert [fit["rmse"], fit["naive_rmse"]] == pytest.approx(expected)
+
 
 def test_classifier_is_tested_on_the_last_fifth(run, sql, data_dir, sample_dir):
     result = run("next_move_classifier")

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import settings
-from tickloom.functions.numbers import all_finite, floor_div, is_finite
+from tickloom.functions.numbers import all_finite, is_finite
 from tickloom.functions.times import MICROS_PER_SECOND, add_seconds, bar_slot, utc_date
 from tickloom.operators.ranking import exact_quantiles
 from tickloom.operators.results import RESULT_KEY
+from tickloom.operators.scans import block_of
 from tickloom.sources.scratch import materialise
 
 BAND_PERCENTS = (50, 80, 95)
@@ -22,14 +23,13 @@ _JOIN_BLOCK_SECONDS = 64
 
 def _with_close(forecasts: DataFrame, bars: DataFrame, seconds_ago: int, name: str) -> DataFrame:
     """The forecasts that have a bar ``seconds_ago`` before their time, with its close."""
-    closes = bars.select(
-        "symbol", add_seconds("event_ts", seconds_ago).alias("event_ts"), F.col("close").alias(name)
-    )
-    return forecasts.join(closes, RESULT_KEY)
+    closes = bars.select("symbol", F.col("event_ts").alias("bar_ts"), F.col("close").alias(name))
+    timed = forecasts.withColumn("bar_ts", add_seconds("event_ts", -seconds_ago))
+    return timed.join(closes, ["symbol", "bar_ts"]).drop("bar_ts")
 
 
 def _blocks_between(first_second: Column, last_second: Column) -> Column:
-    first, last = (floor_div(second, _JOIN_BLOCK_SECONDS) for second in (first_second, last_second))
+    first, last = (block_of(second, _JOIN_BLOCK_SECONDS) for second in (first_second, last_second))
     return F.explode(F.sequence(first, last))
 
 
@@ -40,10 +40,11 @@ def outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     instead of being shuffled as one row per step.
     """
     second = bar_slot()
-    phase = F.pmod(F.unix_micros("event_ts"), F.lit(MICROS_PER_SECOND)).alias("phase")
+    # A forecast stamped between two seconds can only meet bars with the same fraction.
+    phase = F.zeroifnull(F.pmod(F.unix_micros("event_ts"), F.lit(MICROS_PER_SECOND))).alias("phase")
     targets = bars.select(
         "symbol",
-        floor_div(second, _JOIN_BLOCK_SECONDS).alias("block"),
+        block_of(second, _JOIN_BLOCK_SECONDS).alias("block"),
         phase,
         second.alias("bar_second"),
         F.col("close").alias("actual"),
@@ -151,7 +152,7 @@ def audit_histories(
     first, last = add_seconds("forecast_ts", -lookback), add_seconds("forecast_ts", -1)
     in_history = F.filter("closes", lambda bar: bar["event_ts"].between(first, last))
     compared = (
-        forecasts.withColumn("block", floor_div(second, _JOIN_BLOCK_SECONDS))
+        forecasts.withColumn("block", block_of(second, _JOIN_BLOCK_SECONDS))
         .withColumnRenamed("event_ts", "forecast_ts")
         .join(packs, ["block", "symbol"], "left")
         .select(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.functions.messages import once
-from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import bar_slot
 from tickloom.operators.recurrences import entering_states, pack_blocks, per_block
-from tickloom.operators.scans import BLOCK_SLOTS
+from tickloom.operators.scans import BLOCK_SLOTS, block_of
 
 MOVE_THRESHOLD = 0.001
 # Added to the threshold, so that a move of exactly that size is no event however it was rounded.
@@ -36,7 +35,7 @@ def exponential_average(bars: DataFrame, span: int = settings.LOOKBACK) -> DataF
     in_block = Window.partitionBy("symbol", "block").orderBy("event_ts")
     kept, own = F.col("kept"), F.col("own")
     weighted = (
-        bars.withColumn("block", floor_div(bar_slot(), block_seconds))
+        bars.withColumn("block", block_of(bar_slot(), block_seconds))
         .withColumn("kept", F.pow(F.lit(decay), F.row_number().over(in_block)))
         .withColumn("own", gain * kept * F.sum(F.col("close") / kept).over(in_block))
         .withColumn("opening", F.first(F.struct("event_ts", "close")).over(in_block))

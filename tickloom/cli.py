@@ -182,9 +182,9 @@ def _features(spark: SparkSession, args: Namespace) -> None:
 @_command("serve bar_topic forecast_topic universe views", _subscription_options)
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Keep each listed symbol's recent results and headline up to date."""
-    topics, views = (args.bar_topic, args.forecast_topic), serving.DashboardViews(spark, args.views)
-    universe = _universe(spark, args)
-    await_all(serving.start_dashboard_views(spark, *topics, universe, views, _run(args)))
+    topics = args.bar_topic, args.forecast_topic
+    views = serving.DashboardViews(spark, args.views, _universe(spark, args))
+    await_all(serving.start_dashboard_views(spark, *topics, views, _run(args)))
 
 
 @_command("tail bar_topic universe table", _subscription_options)

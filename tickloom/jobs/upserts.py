@@ -34,8 +34,9 @@ class CurrentBars:
 
     def upsert(self, records: DataFrame) -> None:
         """Merge bar records into the dates that they touch, and set unusable ones aside."""
-        with cached(results.assess_bars(records)) as assessed:
-            unusable = assessed.where(~F.col("usable")).select(
+        is_unusable = ~F.col("usable")
+        with cached(results.raw_only_if(results.assess_bars(records), is_unusable)) as assessed:
+            unusable = assessed.where(is_unusable).select(
                 *records.columns, utc_date("broker_ts").alias("arrival_date")
             )
             self.quarantine.merge(unusable, DataFrame.distinct)

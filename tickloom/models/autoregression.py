@@ -55,10 +55,17 @@ def _solve(moments: np.ndarray) -> tuple[list[float | None], float | None]:
 
 
 def score_autoregression(returns: DataFrame, model: DataFrame) -> DataFrame:
-    """Each example's return beside the one that a fitted ``model`` expects from its lags."""
+    """Per symbol, the ``rmse`` of a fitted ``model`` beside that of expecting no change."""
     intercept, *weights = [row.coefficient for row in model.orderBy("lag").collect()]
     terms = (F.col(f"lag_{k}") * weight for k, weight in enumerate(weights, start=1))
-    expected = sum(terms, F.lit(intercept).cast("double"))
-    return lagged_examples(returns, len(weights)).select(
-        "symbol", "event_ts", "log_return", expected.alias("expected_return")
+    actual = F.col("log_return")
+    residual = actual - sum(terms, F.lit(intercept).cast("double"))
+    return (
+        lagged_examples(returns, len(weights))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("examples"),
+            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+            F.sqrt(F.avg(actual * actual)).alias("naive_rmse"),
+        )
     )

@@ -130,6 +130,14 @@ def forecast_windows(bars: DataFrame, analysis: Analysis = Analysis()) -> DataFr
     return with_arima_forecast(features, horizon=analysis.horizon).select(*FORECAST_FIELDS)
 
 
+def forecast_newest_windows(bars: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
+    """As ``forecast_windows``, but only each symbol's newest complete window is fitted."""
+    features = rolling_features(bars, analysis.lookback, analysis.bar_seconds)
+    newest = features.groupBy("symbol").agg(F.max_by(F.struct("*"), "event_ts").alias("window"))
+    fitted = with_arima_forecast(newest.select("window.*"), horizon=analysis.horizon)
+    return fitted.select(*FORECAST_FIELDS)
+
+
 def baseline_windows(
     ticks: DataFrame, bar_seconds: int, lookback: int = settings.LOOKBACK
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.session import task_count
 from tickloom.sources.scratch import materialise
 
 HISTOGRAM_CELLS = 4096
-SORTABLE_ROWS = 200_000
+SORTABLE_ROWS = 100_000
 # Half the greatest double: the difference of two such numbers is still finite.
 _HALF_RANGE = 8e307
 

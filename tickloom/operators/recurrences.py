@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import bar_slot
-from tickloom.operators.scans import BLOCK_SLOTS
+from tickloom.operators.scans import BLOCK_SLOTS, block_of
 from tickloom.session import ship_code_with_tasks
 
 
@@ -27,7 +26,7 @@ def pack_blocks(series: DataFrame, value: str, block_seconds: int = BLOCK_SLOTS)
 
     ``series`` has at most one row per symbol and second, which bounds the list.
     """
-    block = floor_div(bar_slot(), block_seconds).alias("block")
+    block = block_of(bar_slot(), block_seconds).alias("block")
     points = F.sort_array(F.collect_list(F.struct("event_ts", F.col(value).alias("value"))))
     return series.groupBy("symbol", block).agg(points.alias("points"))
 

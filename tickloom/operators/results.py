@@ -68,6 +68,11 @@ def keep_usable(assessed: DataFrame) -> DataFrame:
     return assessed.where("usable").drop("usable", "readable", "record_key", "record_value")
 
 
+def raw_only_if(assessed: DataFrame, rejected: Column) -> DataFrame:
+    """Blank the raw value of all but the ``rejected`` records, to make them cheap to cache."""
+    return assessed.withColumn("record_value", F.when(rejected, F.col("record_value")))
+
+
 def usable_bars(records: DataFrame) -> DataFrame:
     """The usable bar records, revisions and resends included."""
     return keep_usable(assess_bars(records))

@@ -21,6 +21,15 @@ MICROSECOND_BLOCKS = (1 << 26,)
 ID_BLOCKS = (1 << 16, 1 << 24)
 
 
+def block_of(position: Column, length: int = BLOCK_SLOTS) -> Column:
+    """The number of the block that holds ``position``, which must not be null.
+
+    The column is declared non-null. A join on it would otherwise push a null check down just one
+    side, and two sides that share a scan and shuffle would each get their own.
+    """
+    return F.coalesce(floor_div(position, length), F.lit(0))
+
+
 def look_around(
     series: DataFrame,
     columns: Callable[[WindowSpec], dict[str, Column]],
@@ -71,28 +80,30 @@ def running_max(
     Each block is scanned alone and then joined with the maximum of all earlier blocks, which is
     the same problem on one row per block.
     """
-    inputs = {name: f"_value_{name}" for name in values}
-    rows = rows.withColumns({"_position": position, **{inputs[n]: v for n, v in values.items()}})
-    group = [*keys, "_block"] if blocks else keys
-    if blocks:
-        rows = rows.withColumn("_block", floor_div(F.col("_position"), blocks[0]))
-    earlier = (
-        Window.partitionBy(*group).orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = rows.withColumns({name: F.max(inputs[name]).over(earlier) for name in values})
-    scanned = scanned.drop("_position", *inputs.values())
     if not blocks:
-        return scanned
+        return _max_of_earlier(rows, keys, position, values)
 
-    maxima = rows.groupBy(*keys, F.col("_block").alias("_inner")).agg(
-        *[F.max(inputs[name]).alias(name) for name in values]
+    group = [*keys, "_block"]
+    blocked = rows.withColumn("_block", block_of(position, blocks[0]))
+    maxima = blocked.groupBy(*keys, F.col("_block").alias("_inner")).agg(
+        *[F.max(value).alias(name) for name, value in values.items()]
     )
     carried = running_max(maxima, keys, F.col("_inner"), {n: F.col(n) for n in values}, blocks[1:])
     carried = carried.select(
         *keys, F.col("_inner").alias("_block"), F.struct(*values).alias("_carried")
     )
+    # Shuffling first keeps the values, which only repeat other columns, out of the shuffle.
     return (
-        scanned.join(carried, group)
+        _max_of_earlier(blocked.repartition(*group), group, position, values)
+        .join(carried, group)
         .withColumns({name: F.greatest(name, F.col("_carried")[name]) for name in values})
         .drop("_block", "_carried")
     )
+
+
+def _max_of_earlier(
+    rows: DataFrame, group: list[str], position: Column, values: dict[str, Column]
+) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(position)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.max(value).over(earlier) for name, value in values.items()})

@@ -153,6 +153,17 @@ def headline(symbol: Column, close: Column, next_forecast: Column) -> Column:
     return F.when(close.isNull(), F.concat(symbol, F.lit(": Waiting for data..."))).otherwise(quote)
 
 
+def snapshot_headlines(snapshot: DataFrame) -> DataFrame:
+    """The ``last_close``, ``next_forecast`` and ``headline`` of each row of a snapshot."""
+    close, outlook = F.try_element_at("closes", F.lit(-1)), F.get("forecast_values", 0)
+    return snapshot.select(
+        "symbol",
+        close.alias("last_close"),
+        outlook.alias("next_forecast"),
+        headline(F.col("symbol"), close, outlook).alias("headline"),
+    )
+
+
 def headlines(universe: Universe, bars: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per listed symbol, the count and newest value of its settled results, and its headline."""
     closes = bars.groupBy("symbol").agg(

@@ -7,7 +7,7 @@ from tickloom.analytics import backtests
 from tickloom.jobs.backfill import backfill
 from tickloom.jobs.feed_replay import replay_feed
 from tickloom.models import seasonal
-from tickloom.operators.forecasting import drift_forecast, with_arima_forecast
+from tickloom.operators import forecasting
 from tickloom.plans.inputs import DataFolder
 from tickloom.schemas import FORECAST_FIELDS
 from tickloom.sources.scratch import scratch_folder
@@ -20,6 +20,11 @@ def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*FORECAST_FIELDS)
 
 
+def newest_window_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forecast per symbol, from its newest complete window, to fill a new dashboard."""
+    return forecasting.forecast_newest_windows(DataFolder(spark, data_dir).closes())
+
+
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed symbol's latest close and next forecast, from the feed through every stage."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "feed-replay")
@@ -28,7 +33,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-step ARIMA forecast for every stored history, or NaNs if it cannot be fitted."""
-    fitted = with_arima_forecast(DataFolder(spark, data_dir).read("price_histories"), "past_values")
+    histories = DataFolder(spark, data_dir).read("price_histories")
+    fitted = forecasting.with_arima_forecast(histories, "past_values")
     points = F.array_size("past_values").alias("points")
     return fitted.select("history_id", points, "input_status", "forecast")
 
@@ -36,7 +42,7 @@ def forecast_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-step baseline for every stored history that continues its average change."""
     histories = DataFolder(spark, data_dir).read("price_histories")
-    forecast = drift_forecast(F.col("past_values")).alias("forecast")
+    forecast = forecasting.drift_forecast(F.col("past_values")).alias("forecast")
     return histories.select("history_id", "symbol", "event_ts", forecast)
 
 

@@ -57,12 +57,12 @@ def inspect_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick records that describe a trade, as typed rows with event and ingest timestamps."""
-    return ticks.timestamped_ticks(DataFolder(spark, data_dir).read("tick_records"))
+    return ticks.timestamped_ticks(DataFolder(spark, data_dir).messages("tick_records"))
 
 
 def quarantine_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick record that can reach no bar, with the reason and the fields at fault."""
-    records = DataFolder(spark, data_dir).read("tick_records")
+    records = DataFolder(spark, data_dir).messages("tick_records")
     stored = ingest.quarantine_ticks(records, scratch_folder(spark, "quarantine"))
     raw_value = F.col("record_value").cast("string").alias("raw_value")
     return stored.select("record_offset", "reason", "bad_fields", raw_value)

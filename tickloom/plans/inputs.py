@@ -9,6 +9,8 @@ from tickloom.operators.features import log_returns
 from tickloom.operators.symbols import Universe
 from tickloom.operators.ticks import usable_ticks
 from tickloom.session import tune_local
+from tickloom.sources.files import Location
+from tickloom.sources.spreading import spread
 
 SCHEMAS = {
     "trade_frames": schemas.TRADE_FRAME,
@@ -38,6 +40,11 @@ class DataFolder:
     def read(self, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def messages(self, table: str) -> DataFrame:
+        """A table of JSON messages that are all about to be parsed."""
+        rows = self.read(table)
+        return spread(rows, Location(self._spark, self.path(table)), rows.columns[0])
+
     def universe(self) -> Universe:
         return Universe(self.read("symbol_universe"))
 
@@ -55,8 +62,8 @@ class DataFolder:
 
     def published_bars(self) -> DataFrame:
         """The usable bar records, revisions included."""
-        return results.usable_bars(self.read("bar_records"))
+        return results.usable_bars(self.messages("bar_records"))
 
     def published_forecasts(self, *, features: bool = False) -> DataFrame:
         """The usable forecast records, revisions included."""
-        return results.usable_forecasts(self.read("forecast_records"), features=features)
+        return results.usable_forecasts(self.messages("forecast_records"), features=features)

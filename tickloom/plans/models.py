@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import training
+from tickloom.models.autoregression import fit_autoregression, score_autoregression
 from tickloom.models.garch import fit_garch
 from tickloom.plans.inputs import DataFolder
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialise, scratch_folder
 
 
 def return_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,12 @@ def return_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_autoregression(trades, scratch_folder(spark, "autoregression"))
 
 
+def autoregression_fit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the shared five-lag model fits each symbol, beside expecting no change."""
+    returns = materialise(DataFolder(spark, data_dir).returns())
+    return score_autoregression(returns, fit_autoregression(returns))
+
+
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and true direction of the next close, on the last fifth of the examples."""
     trades = DataFolder(spark, data_dir).trades()

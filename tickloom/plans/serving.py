@@ -16,7 +16,7 @@ from tickloom.streaming.runner import Run, await_all
 def route_result_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar and forecast record reaches a listed symbol, and why not if it doesn't."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "routing")
-    topics = data.read("bar_records"), data.read("forecast_records")
+    topics = data.messages("bar_records"), data.messages("forecast_records")
     routed = ingest.route_results(*topics, data.universe(), f"{out}/kept", f"{out}/rejected")
     return routed.select("topic", "record_offset", "symbol", "status")
 
@@ -55,6 +55,11 @@ def symbol_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.symbol_snapshot(data.universe(), data.published_bars(), data.published_forecasts())
 
 
+def symbol_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed symbol's latest close, next forecast and headline, without running a stream."""
+    return views.snapshot_headlines(symbol_snapshot(spark, data_dir))
+
+
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every published forecast at its place on the time axis."""
     forecasts = DataFolder(spark, data_dir).published_forecasts()
@@ -76,10 +81,11 @@ def request_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed symbol's headline after the serving job has followed both result topics."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "dashboard")
-    stored, run = serving.DashboardViews(spark, f"{out}/views"), Run(f"{out}/progress", drain=True)
+    stored = serving.DashboardViews(spark, f"{out}/views", data.universe())
+    run = Run(f"{out}/progress", drain=True)
     topics = data.path("bar_records"), data.path("forecast_records")
-    await_all(serving.start_dashboard_views(spark, *topics, data.universe(), stored, run))
-    return stored.headlines.read()
+    await_all(serving.start_dashboard_views(spark, *topics, stored, run))
+    return stored.read_headlines()
 
 
 def stream_tail_results(spark: SparkSession, data_dir: str) -> DataFrame:

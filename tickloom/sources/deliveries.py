@@ -21,27 +21,27 @@ class DeliveryFolder:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._root = Location(spark, path)
+        self.root = Location(spark, path)
         self._schema = schema
 
     def create(self) -> None:
         """Make the folder, so that readers can attach before the first delivery."""
-        self._root.ensure_folder()
+        self.root.ensure_folder()
 
     def read(self) -> DataFrame:
-        return self._read(self._root)
+        return self._read(self.root)
 
     def read_newest(self) -> DataFrame:
         """The newest delivery, or whatever the folder holds if it has received none."""
-        newest = self._root.last_name(f"{_NUMBERED}-*")
-        return self._read(self._root / newest if newest else self._root)
+        newest = self.root.last_name(f"{_NUMBERED}-*")
+        return self._read(self.root / newest if newest else self.root)
 
     def read_stream(self, **options: object) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)
-        return reader.options(recursiveFileLookup=True, **options).parquet(self._root.path)
+        return reader.options(recursiveFileLookup=True, **options).parquet(self.root.path)
 
     def holds(self, label: str) -> bool:
-        return self._root.last_name(f"{_NUMBERED}-{label}") is not None
+        return self.root.last_name(f"{_NUMBERED}-{label}") is not None
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Deliver ``rows``, unless there are none or ``label`` has been delivered before.
@@ -51,16 +51,16 @@ class DeliveryFolder:
         """
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        draft = NewFolder(self._root, f"_draft-{uuid.uuid4().hex}")
+        draft = NewFolder(self.root, f"_draft-{uuid.uuid4().hex}")
         try:
             # A partition's folder is only made for a row, which reveals an empty delivery for free.
             writer = rows.withColumn("delivery", F.lit("rows")).write.partitionBy("delivery")
             writer.mode("append").parquet(draft.path)
             written = draft / "delivery=rows"
             if written.exists() and not self.holds(label):
-                newest = self._root.last_name(f"{_NUMBERED}-*") or "0"
+                newest = self.root.last_name(f"{_NUMBERED}-*") or "0"
                 number = int(newest[:_NUMBER_DIGITS]) + 1
-                written.rename_to(self._root / f"{number:0{_NUMBER_DIGITS}d}-{label}")
+                written.rename_to(self.root / f"{number:0{_NUMBER_DIGITS}d}-{label}")
         finally:
             draft.remove()
 

@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def ensure_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,0 +1,24 @@
+"""Keeping all cores busy on an input that is too small to be split."""
+
+from pyspark.sql import DataFrame
+
+from tickloom.sources.files import Location
+
+# Spark makes no scan task smaller than this.
+_SPLIT_BYTES = 4 << 20
+# Below this, one task is done before a shuffle has started.
+_WORTHWHILE_BYTES = 1 << 19
+
+
+def spread(rows: DataFrame, source: Location, unique_column: str) -> DataFrame:
+    """Deal ``rows``, which are read from ``source``, to all cores if its scan would idle most.
+
+    A few megabytes of compressed JSON are one scan task but seconds of parsing. Any large input
+    is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = source.files_and_bytes()
+    tasks = max(files, size // _SPLIT_BYTES, 1)
+    if 2 * tasks > cores or size // tasks < _WORTHWHILE_BYTES:
+        return rows
+    return rows.repartition(cores, unique_column)

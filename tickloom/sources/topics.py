@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.files import Location
+from tickloom.sources.spreading import spread
 
 # Kafka producer settings: acknowledged by all replicas, retried without doubling, lightly batched.
 PRODUCER_OPTIONS = {
@@ -51,7 +52,7 @@ def follow_folder(
     options: dict[str, object] = {"ignoreMissingFiles": not subscription.fail_on_data_loss}
     if subscription.max_per_batch:
         options["maxFilesPerTrigger"] = subscription.max_per_batch
-    rows = folder.read_stream(**options)
+    rows = spread(folder.read_stream(**options), folder.root, position)
     if subscription.starting == "earliest":
         return rows
 

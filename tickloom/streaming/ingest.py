@@ -38,9 +38,11 @@ def start_ingest(
     rejects.create()
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(normalise_frames(batch)) as normalised:
+        is_bad = ~F.col("is_trade")
+        lean = normalise_frames(batch).withColumn("payload", F.when(is_bad, F.col("payload")))
+        with cached(lean) as normalised:
             ticks.publish(trade_records(normalised), label)
-            rejects.append(normalised.where(~F.col("is_trade")).select(*batch.columns), label)
+            rejects.append(normalised.where(is_bad).select(*batch.columns), label)
 
     feed = follow_folder(frame_folder(spark, frames), "frame_id", run.subscription, run.progress)
     return runner.start_batches(feed, run, publish)

@@ -20,6 +20,7 @@ TAILED_BAR = (
     "record_offset bigint, symbol string, t timestamp, open double, high double, low double, "
     "close double"
 )
+_NO_RESULTS = "symbol string, event_ts timestamp, close double, forecast array<double>"
 
 
 class DashboardViews:
@@ -33,6 +34,7 @@ class DashboardViews:
         self,
         spark: SparkSession,
         folder: str,
+        universe: Universe,
         bars_kept: int = settings.BARS_KEPT,
         forecasts_kept: int = settings.FORECASTS_KEPT,
     ):
@@ -40,40 +42,46 @@ class DashboardViews:
         self.forecasts = Table(spark, f"{folder}/forecasts")
         self.headlines = Table(spark, f"{folder}/headlines")
         self.rejected = DeliveryFolder(spark, f"{folder}/rejected", REJECTED_RECORD)
+        self._universe = universe
         self._bars_kept = bars_kept
         self._forecasts_kept = forecasts_kept
 
-    def refresh(self, universe: Universe, records: DataFrame, label: str) -> None:
+    def read_headlines(self) -> DataFrame:
+        """The stored headlines. Before the first refresh, every symbol is waiting for data."""
+        if self.headlines.exists():
+            return self.headlines.read()
+        nothing = self._universe.symbols.sparkSession.createDataFrame([], _NO_RESULTS)
+        return views.headlines(self._universe, nothing, nothing)
+
+    def refresh(self, records: DataFrame, label: str) -> None:
         """Fold in a batch of records from both topics (see ``results.both_topics``)."""
         bars = results.assess_bars(records.where("topic = 'bars'"))
         forecasts = results.assess_forecasts(records.where("topic = 'forecasts'"))
-        assessed = universe.mark_listed(bars.unionByName(forecasts, allowMissingColumns=True))
+        assessed = self._universe.mark_listed(bars.unionByName(forecasts, allowMissingColumns=True))
         routing = results.routing_status()
         status = F.when((routing == "kept") & ~F.col("usable"), "unusable").otherwise(routing)
 
-        with cached(assessed.withColumn("status", status)) as routed:
-            rejected = routed.where("status != 'kept'").select(*schemas.names(REJECTED_RECORD))
+        is_kept = F.col("status") == "kept"
+        with cached(results.raw_only_if(assessed.withColumn("status", status), ~is_kept)) as routed:
+            rejected = routed.where(~is_kept).select(*schemas.names(REJECTED_RECORD))
             self.rejected.append(rejected, label)
             for view, topic, payload, limit in (
                 (self.bars, "bars", schemas.PRICE_FIELDS, self._bars_kept),
                 (self.forecasts, "forecasts", ["forecast"], self._forecasts_kept),
             ):
-                kept = routed.where((F.col("status") == "kept") & (F.col("topic") == topic))
-                _keep_newest(view, kept.select(*results.RESULT_KEY, "record_offset", *payload), limit)
-        self.headlines.replace(views.headlines(universe, self.bars.read(), self.forecasts.read()))
+                kept = routed.where(is_kept & (F.col("topic") == topic))
+                _keep_newest(view, kept, payload, limit)
+        recent = self.bars.read(), self.forecasts.read()
+        self.headlines.replace(views.headlines(self._universe, *recent))
 
 
-def _keep_newest(view: Table, arrivals: DataFrame, limit: int) -> None:
+def _keep_newest(view: Table, records: DataFrame, payload: list[str], limit: int) -> None:
+    arrivals = records.select(*results.RESULT_KEY, "record_offset", *payload)
     view.merge(arrivals, lambda rows: views.newest(rows, limit))
 
 
 def start_dashboard_views(
-    spark: SparkSession,
-    bar_topic: str,
-    forecast_topic: str,
-    universe: Universe,
-    stored: DashboardViews,
-    run: Run,
+    spark: SparkSession, bar_topic: str, forecast_topic: str, stored: DashboardViews, run: Run
 ) -> StreamingQuery:
     """Keep ``stored`` up to date, every ten seconds unless ``run`` names another interval."""
     if run.interval_seconds is None:
@@ -82,9 +90,7 @@ def start_dashboard_views(
         runner.follow_topic(spark, bar_topic, run.part("bar-source")),
         runner.follow_topic(spark, forecast_topic, run.part("forecast-source")),
     )
-    return runner.start_batches(
-        records, run, lambda batch, label: stored.refresh(universe, batch, label)
-    )
+    return runner.start_batches(records, run, stored.refresh)
 
 
 def start_bar_tail(
