@@ -58,6 +58,13 @@ def test_arima_recovers_the_order_and_the_best_forecast_of_a_known_process(ar, d
     assert np.median(abs(forecasts[:, 0] - ideal)) < 0.1
 
 
+def test_arima_ignores_bad_prints_but_follows_a_new_level():
+    line = 100 + 0.01 * np.arange(31)
+    misprinted, shifted = line[:30].copy(), np.where(np.arange(30) < 18, 100.0, 150.0)
+    misprinted[[0, 11, 12, 28]] = 900.0, 0.0, -100.0, 5.0
+    assert fit([misprinted, shifted], horizon=1)[0].ravel() == pytest.approx([100.3, 150], abs=0.02)
+
+
 def test_both_forecasters_answer_unfit_histories_alike(spark):
     line = [100 + 0.1 * i for i in range(30)]
     histories = [None, [], line[:9], [*line, None], [*line, math.inf], line, [5.0] * 10]

@@ -2,7 +2,8 @@
 
 The order is chosen as in Hyndman and Khandakar (2008): KPSS tests decide how often to difference,
 and a stepwise search minimises AICc. Candidates are estimated by the three regressions of Hannan
-and Rissanen (1982), which need no iterative optimiser and so run on all rows together.
+and Rissanen (1982), which need no iterative optimiser and so run on all rows together. Bad prints
+are treated as additive outliers and taken out first.
 
 Every matrix has one history per row, aligned to the right and padded with zeros. Rows never mix,
 so a history gets the same forecast in any batch.
@@ -10,6 +11,8 @@ so a history gets the same forecast in any batch.
 
 import numpy as np
 
+from tickloom.models.outliers import without_bad_prints
+
 MAX_DIFFERENCES = 2
 MAX_TERMS = 5
 KPSS_CRITICAL_VALUE = 0.463  # level stationarity at the 5% level
@@ -32,7 +35,7 @@ def forecast_batch(
     """The next ``horizon`` values and the order (p, d, q) of each row; not finite on failure."""
     with np.errstate(all="ignore"):
         last = histories[:, -1:]
-        offsets = _keep_last(histories - last, lengths)
+        offsets = _keep_last(without_bad_prints(histories, lengths) - last, lengths)
         scale = np.abs(offsets).max(axis=1, keepdims=True)
         levels = np.nan_to_num(offsets / scale)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom import settings
 from tickloom.functions.messages import once
 from tickloom.functions.times import add_seconds
+from tickloom.models.outliers import without_bad_prints
 from tickloom.operators.recurrences import pack_blocks, per_block
 from tickloom.sources.scratch import materialise
 
@@ -108,6 +109,7 @@ def _block_moments(
     closes: np.ndarray, seconds: list[int], close_before: float | None, second_before: int | None
 ) -> np.ndarray:
     """One block's share of the normal equations, including the change that leads into it."""
+    [closes] = without_bad_prints(closes[None], np.array([len(closes)]))
     if close_before is not None:
         closes, seconds = np.append(close_before, closes), [second_before, *seconds]
     times = np.array(seconds)

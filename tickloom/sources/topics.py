@@ -25,6 +25,9 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "5",
 }
 
+# The low bits of a folder topic's offsets name the task that wrote the record.
+_TASK_BITS = 22
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -98,14 +101,15 @@ class FolderTopic:
 
     def next_offset(self) -> int:
         """The offset that follows the newest delivery."""
-        newest = self._folder.read_newest()
-        last = newest.agg(F.max("record_offset")).first()[0] if newest.inputFiles() else None
-        return 0 if last is None else last + 1
+        offsets = self._folder.read_newest().select("record_offset")
+        last = offsets.orderBy(F.desc("record_offset")).first()
+        return last.record_offset + 1 if last else 0
 
     def _new_offset(self) -> Column:
-        # Tasks take turns in the low bits, so a small delivery uses up few offsets.
+        # Spark's ids count a task's rows in their low 33 bits. Swapping row and task lets a small
+        # delivery use up few offsets.
         row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        return F.shiftleft(row_in_task, 20) + F.spark_partition_id() + self.next_offset()
+        return F.shiftleft(row_in_task, _TASK_BITS) + F.spark_partition_id() + self.next_offset()
 
 
 class KafkaTopic:

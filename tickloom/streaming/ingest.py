@@ -59,11 +59,22 @@ def start_distinct_trades(
 
     Copies agree in every field but ``ingest_time``. A trade is forgotten, and no longer accepted,
     once it is more than ``lateness_seconds`` behind the newest one.
+
+    A streaming ``dropDuplicates`` would send every copy of a trade to one task. An aggregation
+    combines them before the shuffle, and a trade is new if only the current batch has held it.
     """
     ticks = ticks_from_records(runner.follow_topic(spark, tick_topic, run))
     expiring = runner.with_expiry(ticks, F.timestamp_millis("event_time"), lateness_seconds)
-    distinct = expiring.dropDuplicates([*schemas.TRADE_FIELDS, "expiry"])
-    return runner.start_publishing(encode_ticks(distinct), clean_topic, run)
+    new_trades = (
+        expiring.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*schemas.TRADE_FIELDS, "expiry")
+        .agg(
+            F.min("ingest_time").alias("ingest_time"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+    )
+    return runner.start_publishing(encode_ticks(new_trades), clean_topic, run, mode="update")
 
 
 def start_inspection(
