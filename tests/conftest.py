@@ -4,7 +4,6 @@ import pytest
 
 from tests.awkward import write_tables
 from tests.compare import database
-from tickloom.plans.sql import with_steps
 from tickloom.session import create_session
 
 
@@ -39,6 +38,6 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def sql(data_dir):
-    """Runs DuckDB SQL, which may use the library's shared steps, on the tables of ``data_dir``."""
+    """Runs DuckDB SQL on the tables of ``data_dir``."""
     connection = database(data_dir)
-    return lambda text: connection.sql(with_steps(text.strip())).to_arrow_table()
+    return lambda text: connection.sql(text).to_arrow_table()

@@ -8,7 +8,8 @@ from tests.builders import at, frame, rows_of, series, tick
 from tests.compare import is_close
 from tickloom import schemas
 from tickloom.operators import bars, features
-from tickloom.operators.forecasting import baseline_windows
+from tickloom.operators.forecasting import baseline_windows, drift_forecast
+from tickloom.operators.views import forecast_timeline
 from tickloom.settings import Analysis
 
 
@@ -49,6 +50,14 @@ def test_any_bar_size_gives_the_same_windows(spark):
     ]
 
 
+@pytest.mark.parametrize(("anchor", "first_point"), [("event_ts", 32), ("last_bar_ts", 31)])
+def test_a_timeline_starts_one_bar_after_its_anchor(spark, anchor, first_point):
+    windows = features.rolling_features(bars.closing_bars(ramp(spark)))
+    forecasts = windows.withColumn("forecast", drift_forecast(windows.past_30))
+    timeline = rows_of(forecast_timeline(forecasts, anchor=anchor))
+    assert timeline[0] == ("AAA", at(31), 1, at(first_point), 100_030.0)
+
+
 def test_equal_closes_have_exactly_no_deviation(spark):
     flat = series(spark, {"AAA": dict.fromkeys(range(-15, 15), 0.1)})
     assert rows_of(features.rolling_features(flat), "vol_30") == [(0.0,)]

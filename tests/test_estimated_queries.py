@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.compare import assert_same
+from tests.compare import assert_same, is_close
 from tickloom.plans.catalog import QUERIES
+from tickloom.plans.sql import step
 from tickloom.schemas import TICK_FIELDS
 
 
@@ -17,6 +18,11 @@ def run(spark, data_dir):
     return lambda name: QUERIES[name](spark, data_dir).toArrow()
 
 
+@pytest.fixture
+def truth(sql):
+    return lambda name: sql(step(name))
+
+
 def keyed(table, *key):
     rows = {tuple(row[column] for column in key): row for row in table.to_pylist()}
     assert len(rows) == table.num_rows > 0
@@ -42,28 +48,20 @@ def assert_sound_forecasts(histories, forecasts):
     assert np.mean(near) >= 0.95
 
 
-def test_republished_ticks_decode_to_the_archive(run, sql):
+def test_republished_ticks_decode_to_the_archive(run, truth):
     result = run("encode_tick_records")
-    assert_same(result.drop(["record_value"]), sql("SELECT lower(symbol) record_key, * FROM ticks"))
+    assert_same(result.drop(["record_value"]), truth("keyed_ticks"))
     for row in result.to_pylist():
         present = {field: row[field] for field in TICK_FIELDS if row[field] is not None}
         assert json.loads(row["record_value"]) == present
 
 
-def test_backfill_forecasts_every_complete_window(run, sql):
+def test_backfill_forecasts_every_complete_window(run, truth):
     result = run("backfill_forecasts")
-    windows = """
-        -- uses: windows
-        SELECT symbol, to_timestamp(slot + 1) AS event_ts, past_30, sma_30, vol_30 FROM windows
-    """
-    assert_same(result.drop(["forecast"]), sql(windows))
+    assert_same(result.drop(["forecast"]), truth("window_features"))
     assert_sound_forecasts(result["past_30"].to_pylist(), result["forecast"].to_pylist())
 
-    closes = """
-        -- uses: closes
-        SELECT symbol, to_timestamp(slot) AS event_ts, close FROM closes WHERE close > 0
-    """
-    following = keyed(sql(closes), "symbol", "event_ts")
+    following = keyed(truth("positive_closes"), "symbol", "event_ts")
     errors = [
         abs(np.array([row["forecast"][0], row["past_30"][-1]]) / following[key]["close"] - 1)
         for key, row in keyed(result, "symbol", "event_ts").items()
@@ -79,68 +77,34 @@ def test_newest_window_forecasts_agree_with_the_backfill(run):
     assert_same(run("newest_window_forecasts"), every_window.take(list(newest.values())))
 
 
-def test_streamed_forecasts_cover_the_windows_of_final_bars(run, sql):
+def test_streamed_forecasts_cover_the_windows_of_final_bars(run, truth):
     result = run("stream_forecasts")
-    windows = """
-        -- uses: streamed_bars
-        SELECT symbol, to_timestamp(slot + 1) AS event_ts, list(close) OVER w AS past_30,
-               avg(close) OVER w AS sma_30, stddev_samp(close) OVER w AS vol_30
-        FROM streamed_bars
-        WHERE is_final
-        WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 29 PRECEDING)
-        QUALIFY count(*) OVER w = 30
-    """
-    assert_same(result.drop(["forecast"]), sql(windows))
+    assert_same(result.drop(["forecast"]), truth("streamed_window_features"))
     assert_sound_forecasts(result["past_30"].to_pylist(), result["forecast"].to_pylist())
 
 
-def test_feed_reaches_the_dashboard(run, sql):
+def test_feed_reaches_the_dashboard(run, truth):
     result = run("feed_to_dashboard")
-    summary = """
-        -- uses: frames, listed
-        WITH bars AS (
-            SELECT upper(symbol) AS symbol, event_time // 1000 + 1 AS slot,
-                   last(price ORDER BY event_time, trade_id, price) AS close
-            FROM frames WHERE published GROUP BY ALL
-        ), windows AS (
-            SELECT *, count(*) OVER w = 30 AS complete, avg(close) OVER w AS mean
-            FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 29 PRECEDING)
-        )
-        SELECT symbol, count(slot) AS bars, to_timestamp(max(slot)) AS last_bar_ts,
-               arg_max(close, slot) AS last_close,
-               to_timestamp(max(slot + 1) FILTER (complete)) AS forecast_ts,
-               arg_max(mean, slot) FILTER (complete) AS sma_30
-        FROM listed LEFT JOIN windows USING (symbol) GROUP BY symbol
-    """
-    assert_same(result.drop(["next_forecast"]), sql(summary))
+    assert_same(result.drop(["next_forecast"]), truth("feed_summary"))
     assert result["next_forecast"].is_null() == result["forecast_ts"].is_null()
 
 
-def test_stored_histories_are_forecast_or_refused(run, sql):
+def test_stored_histories_are_forecast_or_refused(run, truth):
     histories, forecasts = [], []
-    for row, source in pairs(run("forecast_histories"), sql("FROM price_histories"), "history_id"):
-        values = source["past_values"]
-        if values is None:
-            assert (row["points"], row["input_status"], row["forecast"]) == (None, "missing", [])
-            continue
-        finite = np.isfinite(np.array(values, float)).all()
-        status = "short" if len(values) < 10 else "ok" if finite else "not_finite"
-        assert (row["points"], row["input_status"]) == (len(values), status)
+    for row, source in pairs(run("forecast_histories"), truth("history_statuses"), "history_id"):
+        status = source["input_status"]
+        assert (row["points"], row["input_status"]) == (source["points"], status)
         if status == "ok":
-            histories.append(values)
+            histories.append(source["past_values"])
             forecasts.append(row["forecast"])
         else:
-            assert [math.isnan(value) for value in row["forecast"]] == [True] * 30
+            assert is_close(row["forecast"], [] if status == "missing" else [math.nan] * 30)
     assert_sound_forecasts(histories, forecasts)
 
 
-def test_arima_beats_no_change_on_held_out_points(run, sql):
-    eligible = """
-        FROM price_histories
-        WHERE len(past_values) >= 15 AND len([v FOR v IN past_values IF isfinite(v)]) = len(past_values)
-    """
+def test_arima_beats_no_change_on_held_out_points(run, truth):
     outcomes = Counter()
-    for row, source in pairs(run("arima_holdout_scores"), sql(eligible), "history_id"):
+    for row, source in pairs(run("arima_holdout_scores"), truth("holdout_histories"), "history_id"):
         values = np.array(source["past_values"])
         assert row["held_out"] == values[-5:].tolist()
         assert row["naive_mae"] == pytest.approx(abs(values[-5:] - values[-6]).mean())
@@ -149,63 +113,34 @@ def test_arima_beats_no_change_on_held_out_points(run, sql):
     assert outcomes[1] > outcomes[-1]
 
 
-def test_walk_forward_baselines_are_exact(run, sql):
+def test_walk_forward_baselines_are_exact(run, truth):
     result = run("arima_walk_forward")
-    baselines = """
-        -- uses: closes
-        WITH trials AS (
-            SELECT symbol, list(close) OVER w AS c FROM closes WHERE close > 0
-            WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 59 PRECEDING)
-            QUALIFY count(*) OVER w = 60
-        )
-        SELECT symbol, step::INT AS step, count(*) AS trials,
-               avg(abs(c[30] - c[30 + step])) AS naive_mae,
-               avg(abs(c[30] + step * (c[30] - c[1]) / 29 - c[30 + step])) AS drift_mae
-        FROM (SELECT *, unnest(range(1, 31)) AS step FROM trials) GROUP BY ALL
-    """
-    assert_same(result.drop(["arima_mae"]), sql(baselines))
+    assert_same(result.drop(["arima_mae"]), truth("walk_forward_baselines"))
     first = [row for row in result.to_pylist() if row["step"] == 1 and row["naive_mae"] > 0]
     assert np.isfinite(result["arima_mae"]).all()
     assert np.median([row["arima_mae"] / row["naive_mae"] for row in first]) <= 2
 
 
-def test_order_report_accounts_for_every_window(run, sql):
+def test_order_report_accounts_for_every_window(run, truth):
     result = run("arima_order_report")
-    totals = result.group_by("symbol").aggregate(
-        [(column, "sum") for column in ("windows", "neighbours", "share")]
-    )
-    exact = """
-        -- uses: windows
-        SELECT a.symbol, count(*) AS windows_sum, count(b.slot) AS neighbours_sum, 1e0 AS share_sum
-        FROM windows a LEFT JOIN windows b ON b.symbol = a.symbol AND b.slot = a.slot - 1
-        GROUP BY ALL
-    """
-    assert_same(totals, sql(exact))
+    summed = ["windows", "neighbours", "share"]
+    totals = result.group_by("symbol").aggregate([(column, "sum") for column in summed])
+    totals = totals.rename_columns(["symbol", *summed])
+    assert_same(totals.drop(["share"]), truth("window_neighbours"))
+    assert totals["share"].to_numpy() == pytest.approx(1, rel=1e-9)
     assert all(row["switches"] <= row["neighbours"] for row in result.to_pylist())
 
 
-def test_seasonal_forecast_starts_from_each_symbols_last_close(run, sql):
+def test_seasonal_forecast_starts_from_each_symbols_last_close(run, truth):
     result = run("seasonal_trend_forecast")
-    exact = """
-        -- uses: closes
-        SELECT symbol, step::INT AS step, to_timestamp(slot + step) AS t, last_close, bars
-        FROM (
-            SELECT symbol, max(slot) AS slot, arg_max(close, slot) AS last_close, count(*) AS bars,
-                   unnest(range(1, 31)) AS step
-            FROM closes WHERE close > 0 GROUP BY symbol HAVING count(*) >= 30
-        )
-    """
-    assert_same(result.select(["symbol", "step", "t", "last_close", "bars"]), sql(exact))
+    exact = truth("seconds_after_history")
+    assert_same(result.select(exact.column_names), exact)
     for row in result.to_pylist():
         assert 0 < row["lower"] <= row["forecast_value"] <= row["upper"] < math.inf
 
 
-def test_latency_quantiles_are_within_a_thousandth_of_the_rank(run, sql):
-    delays = """
-        SELECT symbol, list_sort(list(ingest_time - event_time)) AS delays FROM ticks
-        WHERE symbol IS NOT NULL AND ingest_time - event_time IS NOT NULL GROUP BY symbol
-    """
-    for row, exact in pairs(run("approx_latency_quantiles"), sql(delays), "symbol"):
+def test_latency_quantiles_are_within_a_thousandth_of_the_rank(run, truth):
+    for row, exact in pairs(run("approx_latency_quantiles"), truth("sorted_delays"), "symbol"):
         values = np.array(exact["delays"])
         assert (row["ticks"], row["max_ms"]) == (len(values), values[-1])
         for percent in (50, 95, 99):
@@ -213,14 +148,9 @@ def test_latency_quantiles_are_within_a_thousandth_of_the_rank(run, sql):
             assert abs(places - percent / 100 * len(values)).min() <= 0.001 * len(values) + 1
 
 
-def test_trade_size_quantiles_are_within_two_percent_of_the_rank(run, sql):
-    sizes = """
-        -- uses: trades
-        SELECT symbol, period, list(quantity) AS sizes
-        FROM (SELECT *, unnest([epoch_ms(event_time)::DATE::VARCHAR, 'all']) AS period FROM trades)
-        WHERE quantity > 0 GROUP BY ALL
-    """
-    for row, exact in pairs(run("approx_trade_size_quantiles"), sql(sizes), "symbol", "period"):
+def test_trade_size_quantiles_are_within_two_percent_of_the_rank(run, truth):
+    result = run("approx_trade_size_quantiles")
+    for row, exact in pairs(result, truth("trade_sizes"), "symbol", "period"):
         values = np.array(exact["sizes"])
         assert (row["ticks"], row["largest"]) == (len(values), values.max())
         assert values.min() <= row["p50"] <= row["p90"] <= row["largest"]
@@ -229,30 +159,16 @@ def test_trade_size_quantiles_are_within_two_percent_of_the_rank(run, sql):
             assert (values <= estimate).sum() >= (share - 0.02) * len(values) - 1
 
 
-def test_distinct_counts_are_within_five_percent(run, sql):
-    counts = """
-        -- uses: trades
-        SELECT period, count(*) AS ticks, count(DISTINCT (symbol, trade_id)) AS distinct_trades,
-               count(DISTINCT (symbol, event_time // 1000)) AS distinct_bars,
-               count(DISTINCT symbol) AS distinct_symbols
-        FROM (SELECT *, unnest([epoch_ms(event_time)::DATE::VARCHAR, 'all']) AS period FROM trades)
-        GROUP BY period
-    """
-    for row, exact in pairs(run("approx_distinct_trades"), sql(counts), "period"):
+def test_distinct_counts_are_within_five_percent(run, truth):
+    for row, exact in pairs(run("approx_distinct_trades"), truth("distinct_counts"), "period"):
         assert row["ticks"] == exact["ticks"]
         for column in ("distinct_trades", "distinct_bars", "distinct_symbols"):
             assert row[column] == pytest.approx(exact[column], rel=0.05)
 
 
-def test_busy_price_levels_miss_none_and_invent_none(run, sql):
-    levels = """
-        -- uses: trades
-        SELECT symbol, epoch_ms(event_time)::DATE AS trade_date, price, count(*) AS level_ticks,
-               (sum(count(*)) OVER (PARTITION BY symbol, trade_date))::BIGINT AS day_ticks
-        FROM trades WHERE price > 0 GROUP BY symbol, trade_date, price QUALIFY day_ticks >= 100
-    """
+def test_busy_price_levels_miss_none_and_invent_none(run, truth):
     key = "symbol", "trade_date", "price"
-    found, exact = keyed(run("approx_busy_price_levels"), *key), keyed(sql(levels), *key)
+    found, exact = keyed(run("approx_busy_price_levels"), *key), keyed(truth("price_levels"), *key)
     shares = {level: row["level_ticks"] / row["day_ticks"] for level, row in exact.items()}
     assert {level for level, share in shares.items() if share >= 0.02} <= found.keys()
     for level, row in found.items():
@@ -260,14 +176,8 @@ def test_busy_price_levels_miss_none_and_invent_none(run, sql):
         assert abs(row["level_ticks"] - exact[level]["level_ticks"]) <= 0.005 * row["day_ticks"]
 
 
-def test_autoregression_equals_least_squares_on_all_examples(run, sql):
-    examples = """
-        -- uses: log_returns
-        SELECT symbol, list_reverse(list(r) OVER w) AS lags FROM log_returns
-        WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 5 PRECEDING)
-        QUALIFY count(*) OVER w = 6
-    """
-    symbols, lags = (np.array(column.to_pylist()) for column in sql(examples).columns)
+def test_autoregression_equals_least_squares_on_all_examples(run, truth):
+    symbols, lags = (np.array(column.to_pylist()) for column in truth("lagged_returns").columns)
     design = np.column_stack([np.ones(len(lags)), lags[:, 1:]])
     coefficients, squared_error, _, _ = np.linalg.lstsq(design, lags[:, 0])
 
@@ -284,38 +194,18 @@ def test_autoregression_equals_least_squares_on_all_examples(run, sql):
         assert [fit["rmse"], fit["naive_rmse"]] == pytest.approx(expected)
 
 
-def test_classifier_is_tested_on_the_last_fifth(run, sql, data_dir, sample_dir):
+def test_classifier_is_tested_on_the_last_fifth(run, truth, data_dir, sample_dir):
     result = run("next_move_classifier")
-    later = """
-        -- uses: closes
-        WITH examples AS (
-            SELECT bar.symbol, bar.slot, after.close > bar.close AS went_up
-            FROM closes bar
-            JOIN closes earlier ON earlier.symbol = bar.symbol AND earlier.slot = bar.slot - 1
-            JOIN closes after ON after.symbol = bar.symbol AND after.slot = bar.slot + 1
-            WHERE least(earlier.close, bar.close, after.close) > 0 AND after.close <> bar.close
-        )
-        SELECT symbol, to_timestamp(slot) AS bar_ts, went_up FROM examples
-        QUALIFY 5 * (rank() OVER (ORDER BY slot) - 1) >= 4 * count(*) OVER ()
-    """
-    assert_same(result.drop(["p_up"]), sql(later))
+    assert_same(result.drop(["p_up"]), truth("last_fifth_of_moves"))
     p_up = result["p_up"].to_numpy()
     assert ((0 < p_up) & (p_up < 1)).all()
     if data_dir == sample_dir:
         assert np.mean((p_up > 0.5) == result["went_up"].to_numpy()) >= 0.54
 
 
-def test_regimes_are_a_converged_clustering_of_all_windows(run, sql):
+def test_regimes_are_a_converged_clustering_of_all_windows(run, truth):
     result = run("volatility_regimes")
-    shapes = """
-        -- uses: windows
-        SELECT symbol, to_timestamp(slot + 1) AS event_ts,
-               log10(1 + 10000 * vol_30 / sma_30) AS spread,
-               if(vol_30 = 0, 0, abs(past_30[30] - past_30[1])
-                   / list_sum([abs(past_30[i + 1] - past_30[i]) FOR i IN range(1, 30)])) AS trend
-        FROM windows WHERE list_min(past_30) > 0
-    """
-    assert_same(result.select(["symbol", "event_ts", "spread", "trend"]), sql(shapes))
+    assert_same(result.select(["symbol", "event_ts", "spread", "trend"]), truth("window_shapes"))
 
     points = np.column_stack([result["spread"], result["trend"]])
     assigned = np.column_stack([result["centre_spread"], result["centre_trend"]])
@@ -328,12 +218,13 @@ def test_regimes_are_a_converged_clustering_of_all_windows(run, sql):
     assert distances.min(axis=1).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_garch_is_no_worse_than_any_point_of_a_coarse_grid(run, sql):
+def test_garch_is_no_worse_than_any_point_of_a_coarse_grid(run, truth):
     returns = defaultdict(list)
-    for row in sql("-- uses: log_returns\nFROM log_returns").sort_by("slot").to_pylist():
+    for row in truth("log_returns").sort_by("slot").to_pylist():
         returns[row["symbol"],].append(row["r"])
     fits = keyed(run("volatility_model"), "symbol")
-    assert fits.keys() == {key for key, values in returns.items() if len(values) >= 100 and any(values)}
+    eligible = {key for key, values in returns.items() if len(values) >= 100 and any(values)}
+    assert fits.keys() == eligible
 
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     for key, fit in fits.items():

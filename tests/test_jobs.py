@@ -73,7 +73,8 @@ def test_merging_late_ticks_twice_counts_them_once(spark, tmp_path):
         (at(2), 10.0, 1.0),
         (at(3), 7.0, 1.0),
     ]
-    assert rows_of(stored.corrections(), "action", "old_close") == [("insert", None), ("update", 10)]
+    corrections = rows_of(stored.corrections(), "action", "old_close")
+    assert corrections == [("insert", None), ("update", 10.0)]
 
 
 def test_overall_counts_come_from_days_summarised_in_separate_runs(spark, tmp_path):

@@ -23,7 +23,8 @@ def closes():
         "spiky": random.choice([1e-4, 5e3, 0, -1], 7000, p=[0.994, 0.002, 0.002, 0.002]),
     }
     dense = {name: dict(zip(steps - 100, values)) for name, values in shapes.items()}
-    return dense | {"thin": dict(zip(steps[:300] * 1500, shapes["wandering"][::20])), "lone": {0: 1}}
+    thin = dict(zip(steps[:300] * 1500, shapes["wandering"][::20]))
+    return dense | {"thin": thin, "lone": {0: 1}}
 
 
 @pytest.mark.parametrize("span", [30, 2])

@@ -86,7 +86,8 @@ def test_every_record_is_either_a_tick_or_rejected_with_its_reason(spark):
         ],
     )
     assert rows_of(ticks.ticks_from_records(records), "record_offset") == [(0,), (1,)]
-    assert rows_of(ticks.rejected_tick_records(records), "record_offset", "reason", "bad_fields") == [
+    rejected = ticks.rejected_tick_records(records)
+    assert rows_of(rejected, "record_offset", "reason", "bad_fields") == [
         (2, "invalid", "price,is_buyer_maker"),
         (3, "invalid", "price,trade_id"),
         (4, "no_event_time", "event_time"),

@@ -117,7 +117,9 @@ def test_seasonal_model_beats_no_change_on_held_out_seconds(spark):
     assert abs(held_out - values).mean() < 0.2 * abs(held_out - closes[19_999]).mean()
 
 
-@pytest.mark.parametrize("values", [[0.01] * 40, [0.01, -0.01] * 20, [0.3, 0.1, 0.4, 0.1, 0.5, 0.9]])
+@pytest.mark.parametrize(
+    "values", [[0.01] * 40, [0.01, -0.01] * 20, [0.3, 0.1, 0.4, 0.1, 0.5, 0.9]]
+)
 def test_autoregression_without_a_unique_solution_has_no_coefficients(spark, values):
     model = fit_autoregression(series(spark, {"AAA": dict(enumerate(values))}, RETURNS))
     assert rows_of(model) == [(lag, None, len(values) - 5, None) for lag in range(6)]

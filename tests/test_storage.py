@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
@@ -72,10 +73,25 @@ def test_offsets_are_unique_and_rise_from_delivery_to_delivery(spark, tmp_path):
     for label in "ab":
         records = frame(spark, "record_key string, record_value string", [(label, "{}")] * 50)
         open_topic(spark, tmp_path).publish(records, label)
-    offsets, keys = zip(*rows_of(FolderTopic(spark, tmp_path).read(), "record_offset", "record_key"))
+    published = FolderTopic(spark, tmp_path).read()
+    offsets, keys = zip(*rows_of(published, "record_offset", "record_key"))
     assert len(set(offsets)) == 100 and list(keys) == [b"a"] * 50 + [b"b"] * 50
 
 
+def test_tasks_that_die_halfway_and_are_retried_publish_each_record_once(spark, tmp_path):
+    def die_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    records = frame(spark, "record_key string, record_value string", [("k", "{}")] * 50)
+    FolderTopic(spark, tmp_path).publish(
+        records.mapInArrow(die_at_the_first_attempt, records.schema), "retried"
+    )
+    offsets = rows_of(FolderTopic(spark, tmp_path).read(), "record_offset")
+    assert len(offsets) == len(set(offsets)) == 50
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
     # The brokers are made up; nothing connects to them.
     topic = open_topic(spark, "kafka://one:9092,two:9092/ticks?security.protocol=SSL&retries=9")

@@ -10,7 +10,6 @@ from tickloom.operators.frames import first_frames, normalise_frames, trade_reco
 from tickloom.operators.results import both_topics, route_records
 from tickloom.operators.symbols import Universe
 from tickloom.operators.ticks import encode_ticks, rejected_tick_records
-from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table, store
 from tickloom.sources.topics import open_topic
 
@@ -42,16 +41,15 @@ def quarantine_ticks(records: DataFrame, quarantine: str) -> DataFrame:
 
 
 def route_results(
-    bar_records: DataFrame,
-    forecast_records: DataFrame,
-    universe: Universe,
-    kept_folder: str,
-    rejected_folder: str,
+    bar_records: DataFrame, forecast_records: DataFrame, universe: Universe, table: str
 ) -> DataFrame:
-    """Store the records of listed symbols apart from all others, and return both."""
-    spark = bar_records.sparkSession
-    kept, rejected = Table(spark, kept_folder), Table(spark, rejected_folder)
-    with cached(route_records(both_topics(bar_records, forecast_records), universe)) as routed:
-        kept.replace(routed.where(F.col("status") == "kept"))
-        rejected.replace(routed.where(F.col("status") != "kept"))
-    return kept.read().unionByName(rejected.read())
+    """Store the records of listed symbols apart from all others, and return both.
+
+    The table has the folders ``route=kept`` and ``route=rejected``, which are written in one pass
+    and without a shuffle.
+    """
+    routed = route_records(both_topics(bar_records, forecast_records), universe)
+    route = F.when(F.col("status") == "kept", "kept").otherwise("rejected")
+    stored = Table(routed.sparkSession, table, "route", rebalance=False)
+    stored.replace(routed.withColumn("route", route), also_clear=["kept", "rejected"])
+    return stored.read()

@@ -61,15 +61,21 @@ def forecast_view(forecasts: DataFrame, bar_seconds: int = settings.BAR_SECONDS)
     )
 
 
-def forecast_timeline(forecasts: DataFrame, bar_seconds: int = settings.BAR_SECONDS) -> DataFrame:
-    """One row per forecast value, drawn ``step`` bars after the forecast's time."""
-    points = forecasts.select("symbol", "event_ts", F.posexplode("forecast").alias("at", "value"))
+def forecast_timeline(
+    forecasts: DataFrame, bar_seconds: int = settings.BAR_SECONDS, anchor: str = "event_ts"
+) -> DataFrame:
+    """One row per forecast value, drawn ``step`` bars after the column ``anchor``.
+
+    Charts anchor on the forecast's own time, which leaves one empty slot after the last candle.
+    Anchoring on ``last_bar_ts`` puts every value on the bar that it predicts.
+    """
+    points = forecasts.select("*", F.posexplode("forecast").alias("at", "value"))
     step = F.col("at") + 1
     return points.select(
         "symbol",
         F.col("event_ts").alias("forecast_ts"),
         step.alias("step"),
-        add_seconds("event_ts", step * bar_seconds).alias("t"),
+        add_seconds(anchor, step * bar_seconds).alias("t"),
         F.col("value").alias("forecast_value"),
     )
 

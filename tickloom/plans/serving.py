@@ -17,7 +17,7 @@ def route_result_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar and forecast record reaches a listed symbol, and why not if it doesn't."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "routing")
     topics = data.messages("bar_records"), data.messages("forecast_records")
-    routed = ingest.route_results(*topics, data.universe(), f"{out}/kept", f"{out}/rejected")
+    routed = ingest.route_results(*topics, data.universe(), out)
     return routed.select("topic", "record_offset", "symbol", "status")
 
 

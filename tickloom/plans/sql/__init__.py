@@ -1,24 +1,33 @@
-"""DuckDB SQL that states, as plainly as possible, what each exact query returns.
+"""DuckDB SQL that states, as plainly as possible, what the ready-made queries return.
 
-``<query>.sql`` belongs to the query of that name; the tests compare the two. A first line such as
-``-- uses: closes`` puts ``steps/closes.sql``, and the steps that it uses, in front of a statement.
-The input tables must be registered under their names.
+``<query>.sql`` belongs to the exact query of that name. ``steps/`` holds what those statements
+share, and the exact figures against which estimates and fits are judged. A first line such as
+``-- uses: closes`` puts that step, and the steps that it uses, in front of a statement. The input
+tables must be registered under their names.
 """
 
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _USES = "-- uses:"
 
 
-def statements() -> dict[str, str]:
-    """The complete statement of every query that has one."""
-    found = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]
-    return {file.name.removesuffix(".sql"): with_steps(_text(file)) for file in sorted(found)}
+def exact_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    names = [file.name for file in files(__name__).iterdir()]
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def with_steps(text: str) -> str:
-    """``text`` as one statement, with the shared steps that it uses."""
+def statement(query: str) -> str:
+    """The complete statement of an exact query."""
+    return _with_steps(_read(f"{query}.sql"))
+
+
+def step(name: str) -> str:
+    """One of the steps as a complete statement."""
+    return _with_steps(_read(f"steps/{name}.sql"))
+
+
+def _with_steps(text: str) -> str:
     steps: dict[str, str] = {}
     _gather(text, steps)
     if not steps:
@@ -31,10 +40,10 @@ def _gather(text: str, steps: dict[str, str]) -> None:
     header = text.partition("\n")[0]
     if header.startswith(_USES):
         for name in header.removeprefix(_USES).replace(",", " ").split():
-            body = _text(files(__name__) / "steps" / f"{name}.sql")
+            body = _read(f"steps/{name}.sql")
             _gather(body, steps)
             steps.setdefault(name, body)
 
 
-def _text(file: Traversable) -> str:
-    return file.read_text(encoding="utf-8").strip()
+def _read(path: str) -> str:
+    return files(__name__).joinpath(path).read_text(encoding="utf-8").strip()

@@ -24,12 +24,23 @@ GRACE_WRITES = 10
 
 
 class Table:
-    """A table with one writer at a time, optionally divided by a date or integer column."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    """A table with one writer at a time, optionally divided by a date, a number or a plain word.
+
+    Rebalancing costs a shuffle, but gives small partitions one file each and splits large ones
+    over many tasks. Without it, every task writes a file to every partition that it meets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ):
         self._spark = spark
         self._root = Location(spark, path)
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._own_versions: dict[str, NewFolder] = {}
         self._recently_live: deque[set[str]] = deque(maxlen=GRACE_WRITES)
 
@@ -108,9 +119,9 @@ class Table:
         if self._partition_by is None:
             rows.write.mode("append").parquet(folder.path)
             return [""]
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        writer.mode("append").parquet(folder.path)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.partitionBy(self._partition_by).mode("append").parquet(folder.path)
         return folder.names(f"{self._partition_by}=*")
 
     def _release_own_versions(self, live: set[str]) -> None:

@@ -1,13 +1,13 @@
 """Streams that watch the running system: silent symbols and forecast errors."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import settings
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.joins import every_salt
-from tickloom.operators.results import usable_bars, usable_forecasts
+from tickloom.operators.results import RESULT_KEY, usable_bars, usable_forecasts
 from tickloom.streaming import runner
 from tickloom.streaming.bars import follow_ticks, with_lateness
 from tickloom.streaming.runner import Run
@@ -15,7 +15,6 @@ from tickloom.streaming.runner import Run
 SILENCE_SECONDS = 30
 # A forecast follows its bar by the lateness allowance and the time it takes to fit.
 SCORING_WAIT_SECONDS = 300
-_SCORING_SALTS = 4
 
 SILENCE_ALERT = (
     "symbol string, alert_ts timestamp, first_tick_ts timestamp, last_tick_ts timestamp, "
@@ -66,36 +65,42 @@ def start_forecast_scoring(
     table: str,
     run: Run,
     wait_seconds: int = SCORING_WAIT_SECONDS,
+    forecast_salts: int = 2,
+    bar_salts: int = 4,
 ) -> StreamingQuery:
     """Append the error of each forecast's first value against every revision of its bar.
 
     Either side may arrive first. A record waits for partners until both topics have moved
-    ``wait_seconds`` past its time. A bar's revisions are salted over several state partitions.
+    ``wait_seconds`` past its time.
+
+    The records of one symbol and time are spread over a grid of state partitions: a forecast takes
+    one of its ``forecast_salts`` rows and a bar one of its ``bar_salts`` columns, so each pair
+    meets in exactly one cell. The grid must not change while saved progress is in use.
     """
-    forecasts = usable_forecasts(
-        runner.follow_topic(spark, forecast_topic, run.part("forecast-source"))
-    )
+
+    def waiting(results: DataFrame, offset: str, value: Column) -> DataFrame:
+        expiring = runner.with_expiry(results, F.col("event_ts"), wait_seconds)
+        return expiring.select(*RESULT_KEY, "expiry", F.col("record_offset").alias(offset), value)
+
+    def one_salt(offset: str, salts: int) -> Column:
+        return F.pmod(F.hash(offset), F.lit(salts))
+
+    forecasts = runner.follow_topic(spark, forecast_topic, run.part("forecast-source"))
+    predicted = F.get("forecast", 0).alias("predicted")
     calls = (
-        runner.with_expiry(forecasts, F.col("event_ts"), wait_seconds)
-        .select(
-            "symbol",
-            "expiry",
-            every_salt(_SCORING_SALTS).alias("salt"),
-            F.col("record_offset").alias("forecast_offset"),
-            F.get("forecast", 0).alias("predicted"),
-        )
+        waiting(usable_forecasts(forecasts), "forecast_offset", predicted)
         .where(is_finite(F.col("predicted")))
+        .withColumn("row", one_salt("forecast_offset", forecast_salts))
+        .withColumn("column", every_salt(bar_salts))
+        .drop("event_ts")
     )
-    bars = usable_bars(runner.follow_topic(spark, bar_topic, run.part("bar-source")))
-    closes = runner.with_expiry(bars, F.col("event_ts"), wait_seconds).select(
-        "symbol",
-        "expiry",
-        F.pmod(F.hash("record_offset"), F.lit(_SCORING_SALTS)).alias("salt"),
-        F.col("record_offset").alias("bar_offset"),
-        "event_ts",
-        F.col("close").alias("actual"),
+    bars = runner.follow_topic(spark, bar_topic, run.part("bar-source"))
+    closes = (
+        waiting(usable_bars(bars), "bar_offset", F.col("close").alias("actual"))
+        .withColumn("row", every_salt(forecast_salts))
+        .withColumn("column", one_salt("bar_offset", bar_salts))
     )
-    scores = calls.join(closes, ["symbol", "expiry", "salt"]).select(
+    scores = calls.join(closes, ["symbol", "expiry", "row", "column"]).select(
         "forecast_offset",
         "bar_offset",
         "symbol",
