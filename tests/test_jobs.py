@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, bar, forecast, frame, ms, payload, rows_of, tick, topic, write
@@ -114,6 +115,31 @@ def test_the_commands_chain_from_frames_to_headlines(spark, tmp_path, capsys):
     assert "AAA - Close: 119.00 | Next Forecast: 114.00" in printed and "BBB" not in printed
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        "ingest-capped <trade_frames> @/out --symbols aaa --limit 9 --label first",
+        "distinct-trades <tick_records> @/out --progress @/p --drain",
+        "final-bars <tick_records> @/bars --progress @/p --drain;"
+        "features @/bars @/out --progress @/q --drain --lookback 5",
+        "tail <bar_records> <symbol_universe> @/out --progress @/p --drain --max-per-batch 2",
+        "silence-alerts <tick_records> @/out --progress @/p --drain",
+        "score-forecasts <forecast_records> <bar_records> @/out --progress @/p --drain",
+        "backfill <ticks> @/bars @/out --bar-seconds 2 --first-date 2023-12-21",
+        "upsert-bars <bar_records> @/out @/quarantine --progress @/p --drain",
+        "upsert-forecasts <forecast_records> <symbol_universe> @/out --progress @/p --drain",
+        "correct-bars <ticks> @/out",
+        "replay <trade_frames> <symbol_universe> @/stages --save @/out",
+    ],
+    ids=lambda commands: commands.split()[0],
+)
+def test_every_other_command_writes_rows(spark, tmp_path, awkward_dir, commands):
+    places = {"@": str(tmp_path), "<": f"{awkward_dir}/", ">": ".parquet"}
+    for command in commands.split(";"):
+        main([word.translate(str.maketrans(places)) for word in command.split()], spark)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) > 0
+
+
 def test_the_query_command_saves_to_a_new_folder_only(spark, tmp_path, awkward_dir):
     command = ["query", "top_movers", awkward_dir, "--save", str(tmp_path / "movers")]
     main(command, spark)

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tests.builders import at, bar, forecast, frame, payload, records, rows_of, tick, topic, write
 from tickloom import schemas
@@ -19,6 +20,7 @@ from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, Subscription
 from tickloom.streaming import bars, features, hub, ingest, monitors, serving
+from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.replay import by_arrival
 from tickloom.streaming.runner import Run, await_all
 
@@ -106,6 +108,15 @@ def test_live_bars_are_revised_until_the_watermark_closes_them(spark, source, ou
     assert open_bars == 2
 
 
+def test_dropped_ticks_are_logged(spark, source, out, run, caplog):
+    for second in (10, 0):
+        source.send(tick(second))
+        query = bars.start_live_bars(spark, source.path, out, run)
+        await_all(query)
+    ProgressLog().onQueryProgress(QueryProgressEvent(query.lastProgress))
+    assert "WARNING" in caplog.text and "1 in state, 1 dropped as late" in caplog.text
+
+
 def test_final_bars_and_features_are_written_once(spark, source, tmp_path, run, monkeypatch):
     table, folder = str(tmp_path / "bars"), str(tmp_path / "features")
     analysis = Analysis(bar_seconds=2, lookback=3, lateness_seconds=0)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,8 +20,9 @@ from tickloom.plans.catalog import QUERIES
 from tickloom.session import create_session
 from tickloom.settings import Analysis
 from tickloom.sources.tables import Table
-from tickloom.sources.topics import Subscription, open_topic
+from tickloom.sources.topics import Subscription
 from tickloom.streaming import bars, features, hub, ingest, monitors, serving
+from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.runner import Run, await_all
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -32,7 +34,7 @@ _COMMANDS: dict[str, tuple[Handler, list[str], Sequence[Options]]] = {}
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` if a session is given."""
     args = _parser().parse_args(argv)
-    result = args.handler(spark or create_session(args.master), args)
+    result = args.handler(spark or _logged_session(args.master), args)
     if result is None:
         return
     if args.symbols:
@@ -43,6 +45,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(args.rows, truncate=60)
 
 
+def _logged_session(master: str | None) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    spark = create_session(master)
+    spark.streams.addListener(ProgressLog())
+    return spark
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="tickloom", epilog="A topic is a folder or kafka://host:port[,host:port]/name."
@@ -214,11 +224,18 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(spark, args.archive, *tables, _analysis(args), args.first_date, args.last_date)
 
 
-@_command("upsert-bars bar_topic table quarantine")
+@_command("upsert-bars bar_topic table quarantine", _subscription_options)
 def _upsert_bars(spark: SparkSession, args: Namespace) -> None:
-    """Merge bar records into a table with one current row per bar."""
-    records = open_topic(spark, args.bar_topic).read()
-    upserts.CurrentBars(spark, args.table, args.quarantine).upsert(records)
+    """Merge new bar records into a table with one current row per bar."""
+    stored = upserts.CurrentBars(spark, args.table, args.quarantine)
+    await_all(serving.start_upserts(spark, args.bar_topic, stored.upsert, _run(args)))
+
+
+@_command("upsert-forecasts forecast_topic universe table", _subscription_options)
+def _upsert_forecasts(spark: SparkSession, args: Namespace) -> None:
+    """Merge new forecast records into a table with each listed symbol's latest."""
+    stored = upserts.LatestForecasts(spark, args.table, _universe(spark, args))
+    await_all(serving.start_upserts(spark, args.forecast_topic, stored.upsert, _run(args)))
 
 
 @_command("correct-bars archive table")

@@ -1,5 +1,6 @@
 """The analytics job in batch: from the tick archive to dated bar and forecast tables."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,9 @@ def backfill(
     """Rebuild the archive's dates, or those within the given ones, and return all forecasts.
 
     Both tables are divided by ``trade_date``, the UTC date on which a bar, or a window's last bar,
-    starts. A run replaces the dates for which it has ticks and leaves the others. Windows that
-    reach back over midnight take their earlier bars from the bar table.
+    starts. A run replaces the dates for which it has ticks and leaves the others, so name the
+    dates if the archive holds only strays of some. Windows that reach back over midnight take
+    their earlier bars from the bar table.
     """
     ticks = usable_ticks(spark.read.schema(schemas.TICK).parquet(archive))
     if first_date:
@@ -58,10 +60,10 @@ def _first_bar_ms(day: date, analysis: Analysis) -> int:
 
 def _bars_behind(bars: DataFrame, dates: list[date], analysis: Analysis) -> DataFrame:
     """The stored bars that windows ending on ``dates`` can hold."""
-    if not dates:
-        return bars.where(F.lit(False))
-    reach = (analysis.lookback - 1) * analysis.bar_seconds
-    start = _first_bar_ms(min(dates), analysis) // 1000 - reach
-    first_day = _EPOCH + timedelta(days=start // SECONDS_PER_DAY)
-    in_reach = F.col("event_ts") > F.timestamp_seconds(F.lit(start))
-    return bars.where(F.col("trade_date").between(first_day, max(dates)) & in_reach)
+    size = analysis.bar_seconds
+    reach = (analysis.lookback - 1) * size
+    days_back = range(math.ceil(reach / SECONDS_PER_DAY) + 1)
+    nearby = sorted({day - timedelta(days=back) for day in dates for back in days_back})
+    own_date = F.col("trade_date")
+    reaches_next_date = trade_date(add_seconds("event_ts", reach), size) > own_date
+    return bars.where(own_date.isin(nearby) & (own_date.isin(dates) | reaches_next_date))

@@ -1,5 +1,6 @@
 """Streams that follow the result topics for a dashboard."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,14 @@ def start_dashboard_views(
     return runner.start_batches(records, run, stored.refresh)
 
 
+def start_upserts(
+    spark: SparkSession, topic: str, upsert: Callable[[DataFrame], None], run: Run
+) -> StreamingQuery:
+    """Give each batch of new records to ``upsert``, which must be safe to repeat."""
+    records = runner.follow_topic(spark, topic, run)
+    return runner.start_batches(records, run, lambda batch, label: upsert(batch))
+
+
 def start_bar_tail(
     spark: SparkSession, bar_topic: str, universe: Universe, table: str, run: Run
 ) -> StreamingQuery:
