@@ -133,6 +133,12 @@ def test_there_are_as_many_regimes_as_distinct_points_up_to_three(spark, spreads
     assert is_close(rows_of(labelled, "regime", "spread", "centre_spread"), expected)
 
 
+def test_a_window_whose_deviation_overflows_does_not_move_the_regimes(spark):
+    closes = {"AAA": dict.fromkeys(range(30), 5), "BBB": dict(enumerate([1e300, 1e-300] * 15))}
+    centres = regimes.fit_regimes(regimes.window_shapes(series(spark, closes)))
+    assert rows_of(centres) == [(0, 0.0, 0.0)]
+
+
 def test_direction_features_never_see_the_future(spark):
     past = [tick(second / 2, 10.0 + second % 3, is_buyer_maker=second > 3) for second in range(8)]
 

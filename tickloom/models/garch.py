@@ -46,7 +46,8 @@ def fit_garch(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
             squares.alias("squares"),
         )
     )
-    # Totals are attached per block, so that the join below does not gather a symbol in one task.
+    # This window sees two numbers per block. Joining its totals by block, not by symbol, keeps a
+    # busy symbol's returns spread over many tasks.
     of_symbol = Window.partitionBy("symbol")
     count = F.sum("count").over(of_symbol)
     totals = blocks.select(
@@ -103,11 +104,11 @@ def _excess_after(excess: np.ndarray | None, block: dict) -> np.ndarray:
     return carried + np.array(block["excess"])
 
 
-def _block_losses(returns: np.ndarray, long_variance: float, entering: list | None) -> dict:
+def _block_losses(returns: np.ndarray, long_variance: float, entering: np.ndarray | None) -> dict:
     """For every candidate, the block's summed loss and the variance that follows the block."""
     squares = returns**2
     excess = np.zeros((len(returns) + 1, len(_DISTINCT_BETAS)))
-    excess[0] = entering or 0.0
+    excess[0] = 0.0 if entering is None else entering
     excess[1:] = (squares - long_variance)[:, None]
     # A discounted running sum by doubling: after each pass a row covers twice as many rows.
     reach = 1

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import settings
+from tickloom.functions.numbers import is_finite
 from tickloom.operators.features import rolling_features
 
 REGIMES = 3
@@ -15,6 +16,8 @@ TOLERANCE = 1e-3
 
 _CELL_WIDTH = 0.05
 _RESTARTS = 12
+# Only points that differ by mere rounding can keep the passes from settling.
+_MAX_PASSES = 50
 _SEED = 0
 
 Point = tuple[float, float]
@@ -49,11 +52,12 @@ def fit_regimes(shapes: DataFrame, regimes: int = REGIMES) -> DataFrame:
     data. Several restarts on the cell means find a good start cheaply and reproducibly; Lloyd's
     passes over all of ``shapes``, usually one or two, then make it exact.
     """
+    shapes = shapes.where(is_finite(F.col("spread") + F.col("trend")))
     cell = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in ("spread", "trend")]
     cells = shapes.groupBy(*cell).agg(F.avg("spread"), F.avg("trend"), F.count("*")).collect()
     summary = np.array([row[-3:] for row in sorted(cells)])
     centres = _best_start(summary[:, :2], summary[:, 2], regimes) if cells else []
-    while centres:
+    for _ in range(_MAX_PASSES if centres else 0):
         moved = _lloyd_pass(shapes, centres, regimes)
         if len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= TOLERANCE:
             break

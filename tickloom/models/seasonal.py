@@ -50,6 +50,7 @@ def seasonal_trend_forecast(
             F.element_at("points", -1).alias("last"),
         )
     )
+    # This window sees only each block's count and last bar, never its closes.
     of_symbol = Window.partitionBy("symbol")
     before = F.lag("last").over(of_symbol.orderBy("block"))
     context = blocks.select(
@@ -106,15 +107,14 @@ def _basis(seconds: np.ndarray) -> np.ndarray:
 
 
 def _block_moments(
-    closes: np.ndarray, seconds: list[int], close_before: float | None, second_before: int | None
+    closes: np.ndarray, seconds: np.ndarray, close_before: float | None, second_before: int | None
 ) -> np.ndarray:
     """One block's share of the normal equations, including the change that leads into it."""
     [closes] = without_bad_prints(closes[None], np.array([len(closes)]))
     if close_before is not None:
-        closes, seconds = np.append(close_before, closes), [second_before, *seconds]
-    times = np.array(seconds)
-    changes = np.diff(np.column_stack([_basis(times), np.log(closes)]), axis=0)
-    return (changes.T @ (changes / np.diff(times)[:, None]))[_UPPER]
+        closes, seconds = np.append(close_before, closes), np.append(second_before, seconds)
+    changes = np.diff(np.column_stack([_basis(seconds), np.log(closes)]), axis=0)
+    return (changes.T @ (changes / np.diff(seconds)[:, None]))[_UPPER]
 
 
 def _project(moments: np.ndarray, bars: int, last_second: int, horizon: int) -> list[dict]:

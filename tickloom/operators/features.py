@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import settings
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import add_seconds, bar_slot
 from tickloom.operators.scans import look_around, periods_ago
 
@@ -99,6 +100,5 @@ def log_returns(bars: DataFrame) -> DataFrame:
         lambda window: {"previous": periods_ago("close", 1, window)},
         behind=1,
     )
-    return paired.where(F.col("previous").isNotNull()).select(
-        "symbol", "event_ts", F.log(F.col("close") / F.col("previous")).alias("log_return")
-    )
+    log_return = F.log(F.col("close") / F.col("previous")).alias("log_return")
+    return paired.select("symbol", "event_ts", log_return).where(is_finite(F.col("log_return")))

@@ -7,7 +7,7 @@ They all take three steps:
 3. Each block is replayed alone from that state.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -34,21 +34,24 @@ def pack_blocks(series: DataFrame, value: str, block_seconds: int = BLOCK_SLOTS)
 def per_block(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` once per block.
 
-    The first argument is a list column and arrives as a NumPy array; the others arrive as plain
-    Python values. ``returns`` is the DDL type of the result, with dicts standing for structs.
+    Lists arrive as NumPy arrays, and everything else as plain Python values. ``returns`` is the
+    DDL type of the result, with dicts standing for structs.
     """
     ship_code_with_tasks()
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        lists = columns[0].to_numpy(zero_copy_only=False)
-        others = [column.to_pylist() for column in columns[1:]]
-        return pa.array([function(*block) for block in zip(lists, *others)], arrow_type)
+        return pa.array([function(*block) for block in zip(*map(_values, columns))], arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 
 
+def _values(column: pa.Array) -> Iterable[Any]:
+    is_list = pa.types.is_list(column.type)
+    return column.to_numpy(zero_copy_only=False) if is_list else column.to_pylist()
+
+
 def entering_states(
     summaries: DataFrame, advance: Callable[[Any, Any], Any], state_type: str
 ) -> DataFrame:
