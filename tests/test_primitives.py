@@ -73,7 +73,14 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, skewed, how):
     small = frame(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("none", None)])
     salted = Lookup(small, max_bytes=0).join(skewed, ["key"], how)
     assert_same(salted, skewed.join(small, "key", how))
-    assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
+def test_sifting_keeps_every_match_and_little_else(spark):
+    kept = Lookup(spark.range(0, 200_000, 10)).sift(spark.range(200_000), ["id"])
+    matches, total = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
+    assert matches == 20_000 and total < 20_500
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):

@@ -6,6 +6,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 32
+# The size of the sieve for a lookup that is too large to broadcast: half a million 64-bit words.
+_SIEVE_BITS = 1 << 25
 
 
 def partition_salt(salts: int) -> Column:
@@ -22,8 +24,8 @@ class Lookup:
     """The smaller side of a join, measured once.
 
     It is broadcast if it fits ``max_bytes``. Otherwise the join is a salted shuffle, so that a
-    hot key of the other side is still shared by many tasks. Measuring computes ``rows``;
-    materialise them first if that is costly.
+    hot key of the other side is still shared by many tasks, and rows that cannot match are mostly
+    sifted out before it. Measuring computes ``rows``; materialise them first if that is costly.
     """
 
     def __init__(self, rows: DataFrame, max_bytes: int = BROADCAST_BYTES):
@@ -37,10 +39,30 @@ class Lookup:
             raise ValueError(f"unsupported kind of join: {how}")
         if self._fits:
             return other.join(F.broadcast(self.rows), on, how)
+        if how in ("inner", "left_semi"):
+            other = self.sift(other, on)
         copies = self.rows.withColumn("_salt", every_salt(SALTS)).hint("merge")
         salted = other.withColumn("_salt", partition_salt(SALTS))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
+    def sift(self, other: DataFrame, on: list[str]) -> DataFrame:
+        """Every row of ``other`` that has a match and a few that don't, without shuffling it.
+
+        Each key sets one bit, chosen by its hash, in a bitmap of fixed size, which is broadcast.
+        """
+        if other.select(*on).dtypes != self.rows.select(*on).dtypes:
+            raise TypeError(f"{on} must have the same types on both sides to hash alike")
+        position = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_BITS))
+        word, bit = F.shiftright(position, 6).alias("_word"), position.bitwiseAND(63).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        sieve = self.rows.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+        return (
+            other.select("*", word)
+            .join(F.broadcast(sieve), "_word")
+            .where(F.getbit("_bits", bit) == 1)
+            .select(*other.columns)
+        )
+
 
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(16 * (len(rows.columns) + 1)).cast("bigint")

@@ -15,27 +15,26 @@ from tickloom.sources.scratch import materialise
 from tickloom.sources.topics import open_topic
 
 
-def by_arrival(records: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Equal deliveries in offset order: record i of n is in number ``ceil(deliveries * i / n)``."""
-    return _cut(records, "record_offset", deliveries)
+def by_arrival(records: DataFrame, count: int) -> list[DataFrame]:
+    """Equal deliveries in offset order: record i of n is in number ``ceil(count * i / n)``."""
+    # Counted from the end, the quantiles are the offsets with which the deliveries start.
+    backwards = records.select(F.bitwise_not("record_offset").alias("value"))
+    quantiles = exact_quantiles(backwards, [], "value", range(1, count + 1), out_of=count)
+    starts = sorted(~row.value for row in quantiles.collect()) or [0] * count
+    return _cut(records, "record_offset", starts[1:])
 
 
-def by_event_time(tick_records: DataFrame, deliveries: int) -> list[DataFrame]:
+def by_event_time(tick_records: DataFrame, count: int) -> list[DataFrame]:
     """About equal deliveries in event-time order, so that no tick is late."""
     time = F.zeroifnull("event_time").alias("event_time")
     timed = materialise(decode_tick_records(tick_records).select(*tick_records.columns, time))
-    return [delivery.drop("event_time") for delivery in _cut(timed, "event_time", deliveries)]
+    shares = [part / count for part in range(count)]
+    starts = timed.agg(F.percentile_approx("event_time", shares)).first()[0] or [0] * count
+    return [delivery.drop("event_time") for delivery in _cut(timed, "event_time", starts[1:])]
 
 
-def _cut(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    if count == 1:
-        return [rows]
-    # Counted from the end, the quantiles are the first positions of all deliveries but the first.
-    reversed_positions = rows.select(F.bitwise_not(position).alias("value"))
-    quantiles = exact_quantiles(reversed_positions, [], "value", range(1, count), out_of=count)
-    starts = sorted(~row.value for row in quantiles.collect()) or [0] * (count - 1)
-
-    reached: list[Column] = [F.col(position) >= start for start in starts]
+def _cut(rows: DataFrame, position: str, cuts: list[int]) -> list[DataFrame]:
+    reached: list[Column] = [F.col(position) >= cut for cut in cuts]
     bounds = zip([F.lit(True), *reached], [*reached, F.lit(False)])
     return [rows.where(this_one & ~next_one) for this_one, next_one in bounds]
 
