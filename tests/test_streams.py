@@ -1,6 +1,7 @@
 """Streams over time: late data, restarts, crashes and the release of state."""
 
 import json
+import os
 import subprocess
 import sys
 import time
@@ -108,6 +109,15 @@ def test_live_bars_are_revised_until_the_watermark_closes_them(spark, source, ou
     assert open_bars == 2
 
 
+def test_the_lateness_limit_holds_between_back_to_back_batches(spark, source, out, run):
+    for second in (10, 0):
+        source.send(tick(second))
+    os.utime(min(source.folder.iterdir()), (time.time() - 60,) * 2)
+    one_by_one = replace(run, subscription=Subscription(max_per_batch=1))
+    await_all(bars.start_live_bars(spark, source.path, out, one_by_one))
+    assert rows_of(results.usable_bars(FolderTopic(spark, out).read()), "event_ts") == [(at(11),)]
+
+
 def test_dropped_ticks_are_logged(spark, source, out, run, caplog):
     for second in (10, 0):
         source.send(tick(second))

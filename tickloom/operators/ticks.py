@@ -1,8 +1,5 @@
 """Ticks: validating them, and carrying them to and from keyed JSON records."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from tickloom.operators.ranking import top_rows
 
 def all_present(fields: list[str]) -> Column:
     """Whether none of ``fields`` is null, in a form that reaches a Parquet scan."""
-    return reduce(operator.and_, (F.col(field).isNotNull() for field in fields))
+    return F.expr(" and ".join(f"`{field}` is not null" for field in fields))
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:

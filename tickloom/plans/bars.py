@@ -38,7 +38,7 @@ def upsert_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bars after the bar topic has been merged into it in increments."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "current-bars")
     current = upserts.CurrentBars(spark, f"{out}/bars", f"{out}/quarantine")
-    for increment in upserts.offset_ranges(data.read("bar_records"), 2):
+    for increment in upserts.offset_ranges(data.read_spread("bar_records"), 2):
         current.upsert(increment)
     return current.table.read()
 

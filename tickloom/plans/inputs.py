@@ -40,8 +40,8 @@ class DataFolder:
     def read(self, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def messages(self, table: str) -> DataFrame:
-        """A table of JSON messages that are all about to be parsed."""
+    def read_spread(self, table: str) -> DataFrame:
+        """A table whose every row is about to be parsed from JSON or written as JSON."""
         rows = self.read(table)
         return spread(rows, Location(self._spark, self.path(table)), rows.columns[0])
 
@@ -62,8 +62,8 @@ class DataFolder:
 
     def published_bars(self) -> DataFrame:
         """The usable bar records, revisions included."""
-        return results.usable_bars(self.messages("bar_records"))
+        return results.usable_bars(self.read_spread("bar_records"))
 
     def published_forecasts(self, *, features: bool = False) -> DataFrame:
         """The usable forecast records, revisions included."""
-        return results.usable_forecasts(self.messages("forecast_records"), features=features)
+        return results.usable_forecasts(self.read_spread("forecast_records"), features=features)

@@ -91,7 +91,7 @@ def stream_hub_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "hub")
     ticks, bar_topic, forecast_topic = f"{out}/ticks", f"{out}/bars", f"{out}/forecasts"
     run = Run(f"{out}/progress", drain=True)
-    halves = by_event_time(data.messages("tick_records"), 2)
+    halves = by_event_time(data.read_spread("tick_records"), 2)
     replay(halves, ticks, lambda: run_hub(spark, ticks, bar_topic, forecast_topic, run))
 
     bar_totals = (

@@ -10,7 +10,7 @@ _SPLIT_BYTES = 4 << 20
 _WORTHWHILE_BYTES = 1 << 19
 
 
-def spread(rows: DataFrame, source: Location, unique_column: str) -> DataFrame:
+def spread(rows: DataFrame, source: Location, by: str) -> DataFrame:
     """Deal ``rows``, which are read from ``source``, to all cores if its scan would idle most.
 
     A few megabytes of compressed JSON are one scan task but seconds of parsing. Any large input
@@ -21,4 +21,4 @@ def spread(rows: DataFrame, source: Location, unique_column: str) -> DataFrame:
     tasks = max(files, size // _SPLIT_BYTES, 1)
     if 2 * tasks > cores or size // tasks < _WORTHWHILE_BYTES:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(cores, by)

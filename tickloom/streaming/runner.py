@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,8 +18,13 @@ from tickloom.sources.topics import Subscription, open_topic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Sessions are merged in each task before the shuffle, which otherwise sends a symbol to one task.
-_EVERYWHERE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_EVERYWHERE = {
+    # Merge sessions in each task before the shuffle, which otherwise sends a symbol to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # To allow chains of stateful steps, Spark judges lateness by the watermark of the batch before.
+    # Every stream here has one such step at most, and so can enforce the current watermark.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 # The state of a large backlog does not fit the heap.
 _ON_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -31,6 +37,8 @@ _ON_LOCAL_DISK = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Held while a stream starts, so that one thread does not take back the settings of another.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -150,11 +158,12 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
 @contextmanager
 def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies them when it starts."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in conf if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, conf[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
