@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, rows_of
 from tickloom.sources import scratch, tables
 from tickloom.sources.deliveries import DeliveryFolder
+from tickloom.sources.files import Location
+from tickloom.sources.spreading import spread
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
 
@@ -117,6 +119,17 @@ def test_kafka_rows_map_to_records_and_back(spark):
     assert rows_of(KafkaTopic.as_kafka_rows(records), "key", "value") == [(b"k", b"v")]
 
 
+@pytest.mark.parametrize(("size", "moved"), [(1 << 10, False), (2 << 20, True), (40 << 20, False)])
+def test_only_an_input_that_would_idle_cores_is_spread(spark, tmp_path, monkeypatch, size, moved):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for folder, length in (("delivery", size), ("_draft", 40 << 20)):
+        (tmp_path / folder).mkdir()
+        with open(tmp_path / folder / "part", "wb") as file:
+            file.truncate(length)
+    rows = frame(spark, ROW, [(1, 10)])
+    assert (spread(rows, Location(spark, tmp_path), "value") is not rows) == moved
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = scratch.materialise(frame(spark, ROW, [(1, 10)])).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +26,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The size of each file that Spark would read here. Writes in progress are hidden."""
+        pending = [self._path]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                if status.getPath().getName().startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status.getLen()
 
     def ensure_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -17,8 +17,10 @@ def spread(rows: DataFrame, source: Location, by: str) -> DataFrame:
     is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = source.files_and_bytes()
-    tasks = max(files, size // _SPLIT_BYTES, 1)
-    if 2 * tasks > cores or size // tasks < _WORTHWHILE_BYTES:
-        return rows
-    return rows.repartition(cores, by)
+    tasks = total = 0
+    for size in source.file_sizes():
+        tasks += max(1, size // _SPLIT_BYTES)
+        total += size
+        if 2 * tasks > cores:
+            return rows
+    return rows.repartition(cores, by) if total > tasks * _WORTHWHILE_BYTES else rows
