@@ -42,6 +42,8 @@ def test_a_backfill_replaces_its_dates_and_reaches_back_over_midnight(spark, tmp
     thinned = write(tmp_path / "thinned", schemas.TICK, [tick(2)])
     stored = backfill(spark, thinned, *tables, SHORT)
     assert rows_of(stored, "trade_date", "event_ts") == expected[:2]
+    assert backfill(spark, thinned, *tables, SHORT, EVE, DAY).isEmpty()
+    assert rows_of(Table(spark, tables[0]).read(), "event_ts") == [(at(3),)]
 
 
 def test_bar_increments_may_come_in_any_order_and_twice(spark, tmp_path):

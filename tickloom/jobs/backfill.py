@@ -30,8 +30,9 @@ def backfill(
 
     Both tables are divided by ``trade_date``, the UTC date on which a bar, or a window's last bar,
     starts. A run replaces the dates for which it has ticks and leaves the others, so name the
-    dates if the archive holds only strays of some. Windows that reach back over midnight take
-    their earlier bars from the bar table.
+    dates if the archive holds only strays of some. Between a given first and last date, a date
+    without ticks is emptied. Windows that reach back over midnight take their earlier bars from
+    the bar table; after changing a date's last bars, rebuild the next date too.
     """
     ticks = usable_ticks(spark.read.schema(schemas.TICK).parquet(archive))
     if first_date:
@@ -43,15 +44,20 @@ def backfill(
     size = analysis.bar_seconds
     bars = Table(spark, bar_table, "trade_date")
     dated_bars = ohlcv_bars(ticks, size).withColumn("trade_date", trade_date(bar_seconds=size))
-    dates = [date.fromisoformat(day) for day in bars.replace(dated_bars)]
+    named = _dates_between(first_date, last_date) if first_date and last_date else []
+    dates = [date.fromisoformat(day) for day in bars.replace(dated_bars, also_clear=named)]
 
     forecasts = Table(spark, forecast_table, "trade_date")
     windows = forecast_windows(_bars_behind(bars.read(), dates, analysis), analysis)
     dated = windows.withColumn("trade_date", trade_date(add_seconds("event_ts", -size), size))
-    forecasts.replace(dated.where(F.col("trade_date").isin(dates)), also_clear=dates)
+    forecasts.replace(dated.where(F.col("trade_date").isin(dates)), also_clear=dates + named)
     return forecasts.read()
 
 
+def _dates_between(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def _first_bar_ms(day: date, analysis: Analysis) -> int:
     """When the first bar that belongs to ``day`` starts."""
     midnight = (day - _EPOCH).days * SECONDS_PER_DAY

@@ -54,6 +54,7 @@ class LatestForecasts:
         self._universe = universe
 
     def upsert(self, records: DataFrame) -> None:
+        """Merge forecast records, keeping each symbol's greatest time and then highest offset."""
         listed = self._universe.keep_listed(results.usable_forecasts(records))
         arrivals = listed.select(*results.RESULT_KEY, "record_offset", "forecast")
         self.table.merge(arrivals, views.latest)

@@ -25,10 +25,12 @@ def trade_order() -> Column:
 
 
 def opening_price() -> Column:
+    """The aggregate ``open``: the price of a group's first trade."""
     return F.min(trade_order()).price.alias("open")
 
 
 def closing_price() -> Column:
+    """The aggregate ``close``: the price of a group's last trade."""
     return F.max(trade_order()).price.alias("close")
 
 

@@ -29,6 +29,7 @@ class DeliveryFolder:
         self.root.ensure_folder()
 
     def read(self) -> DataFrame:
+        """The rows of all deliveries, and of any other Parquet files in the folder."""
         return self._read(self.root)
 
     def read_newest(self) -> DataFrame:
@@ -37,10 +38,12 @@ class DeliveryFolder:
         return self._read(self.root / newest if newest else self.root)
 
     def read_stream(self, **options: object) -> DataFrame:
+        """The rows as a stream, with further ``options`` for Spark's file source."""
         reader = self._spark.readStream.schema(self._schema)
         return reader.options(recursiveFileLookup=True, **options).parquet(self.root.path)
 
     def holds(self, label: str) -> bool:
+        """Whether rows have been delivered under ``label``."""
         return self.root.last_name(f"{_NUMBERED}-{label}") is not None
 
     def append(self, rows: DataFrame, label: str) -> None:

@@ -45,6 +45,7 @@ class Table:
         self._recently_live: deque[set[str]] = deque(maxlen=GRACE_WRITES)
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self._index() is not None
 
     def read(self) -> DataFrame:

@@ -74,15 +74,19 @@ class FolderTopic:
         self._folder = DeliveryFolder(spark, path, schemas.RECORD)
 
     def create(self) -> None:
+        """Make the topic, so that readers can attach before anything is published."""
         self._folder.create()
 
     def read(self) -> DataFrame:
+        """All records published so far."""
         return self._folder.read()
 
     def follow(self, subscription: Subscription, progress: str) -> DataFrame:
+        """The records as a stream. A start at the end is remembered under ``progress``."""
         return follow_folder(self._folder, "record_offset", subscription, progress)
 
     def holds(self, label: str) -> bool:
+        """Whether records have been published under ``label``."""
         return self._folder.holds(label)
 
     def publish(self, records: DataFrame, label: str) -> None:
@@ -160,11 +164,13 @@ class KafkaTopic:
 
     @staticmethod
     def as_records(kafka_rows: DataFrame) -> DataFrame:
+        """The connector's columns under the names that every topic uses."""
         columns = kafka_rows.select("offset", "key", "value", "timestamp")
         return columns.toDF(*schemas.names(schemas.RECORD))
 
     @staticmethod
     def as_kafka_rows(records: DataFrame) -> DataFrame:
+        """The key and value for the connector. The broker assigns offset and time."""
         return records.select("record_key", "record_value").toDF("key", "value")
 
 

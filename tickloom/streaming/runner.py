@@ -59,6 +59,7 @@ class Run:
         return Run(f"{self.progress}/{name}", self.drain, self.interval_seconds, self.subscription)
 
     def trigger(self) -> dict[str, object]:
+        """The arguments for ``DataStreamWriter.trigger``."""
         if self.drain:
             return {"availableNow": True}
         return {"processingTime": f"{round(1000 * (self.interval_seconds or 0))} milliseconds"}
