@@ -1,13 +1,15 @@
 """Operators that work block by block, against loops over series that span many blocks."""
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from tests.builders import RETURNS, at, rows_of, series
+from tests.builders import RETURNS, at, frame, rows_of, series, tick
 from tests.compare import is_close
+from tickloom import schemas
 from tickloom.analytics.correlation import return_correlations
+from tickloom.analytics.quality import trade_id_gaps
 from tickloom.analytics.trends import exponential_average, price_move_events
 
 
@@ -52,6 +54,17 @@ def test_move_events_equal_a_walk_through_each_symbol(spark, closes):
     assert rows_of(price_move_events(series(spark, closes))) == expected
 
 
+def test_id_gaps_equal_those_of_the_sorted_ids_at_every_edge_of_a_word(spark):
+    near_zero = set(range(-130, 400)) - {-65, -64, -1, 63, 128, *range(192, 256), 257, 318}
+    ids = sorted({-(2**63), -(2**62), *near_zero, 2**63 - 3, 2**63 - 1})
+    ticks = frame(spark, schemas.TICK, [tick(time, trade_id=id) for id in ids for time in (1, 2)])
+    assert rows_of(trade_id_gaps(ticks)) == [
+        ("AAA", low + 1, high - 1, high - low - 1, at(2), at(1))
+        for low, high in pairwise(ids)
+        if high - low > 1
+    ]
+
+
 @pytest.mark.parametrize("tile_size", [256, 2])
 def test_correlations_equal_pairwise_ones_for_any_tiling(spark, tile_size):
     random = np.random.default_rng(6)

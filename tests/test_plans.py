@@ -43,7 +43,7 @@ def test_each_message_is_parsed_once(plan_of, name, topics):
 
 
 @pytest.mark.parametrize(
-    "name", ["max_drawdown", "trade_id_gaps", "exponential_average", "price_move_events"]
+    "name", ["max_drawdown", "window_coverage", "exponential_average", "price_move_events"]
 )
 def test_blockwise_scans_read_the_archive_once(plan_of, name):
     plan = plan_of(name)
@@ -51,5 +51,12 @@ def test_blockwise_scans_read_the_archive_once(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
+def test_ticks_are_sifted_before_their_one_shuffle_for_the_times_of_gaps(plan_of):
+    lines = plan_of("trade_id_gaps").splitlines()
+    [scan] = [n for n, line in enumerate(lines) if "FileScan" in line and "event_time" in line]
+    next_wide_step = next(line for line in lines[scan::-1] if re.search("Exchange|Join", line))
+    assert "BroadcastHashJoin [_word" in next_wide_step
+
+
 def test_each_window_is_fitted_once(plan_of):
     assert plan_of("arima_walk_forward").count("ArrowEvalPython") == 1

@@ -12,7 +12,7 @@ from tests.compare import assert_same
 from tickloom.functions.times import bar_slot
 from tickloom.operators import ranking, scans
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import Lookup
+from tickloom.operators.joins import Lookup, sift
 
 
 @pytest.fixture
@@ -78,7 +78,7 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, skewed, how):
 
 
 def test_sifting_keeps_every_match_and_little_else(spark):
-    kept = Lookup(spark.range(0, 200_000, 10)).sift(spark.range(200_000), ["id"])
+    kept = sift(spark.range(200_000), spark.range(0, 200_000, 10))
     matches, total = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
     assert matches == 20_000 and total < 20_500
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas, settings
-from tickloom.functions.numbers import floor_div
+from tickloom.functions.numbers import floor_div, set_bits, word_and_bit
 from tickloom.functions.times import bar_slot, from_epoch_ms, utc_date
+from tickloom.operators.joins import sift
 from tickloom.operators.scans import ID_BLOCKS, SECOND_BLOCKS, running_max
 from tickloom.sources.scratch import materialise
 
@@ -38,28 +39,60 @@ def trade_id_gaps(ticks: DataFrame) -> DataFrame:
     """The ranges of trade ids that were never captured, with the times on either side.
 
     Any tick with a symbol and an id proves that its trade was seen, however damaged the rest is.
+    The archive is scanned twice instead of being sorted: gaps are found in bitmaps of the ids, and
+    then only the ticks that may border one are shuffled for their times. The fewer the gaps, the
+    more that saves.
     """
-    seen = (
-        ticks.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-        .groupBy(F.upper("symbol").alias("symbol"), "trade_id")
-        .agg(F.min("event_time").alias("first_ms"), F.max("event_time").alias("last_ms"))
+    seen = ticks.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()).select(
+        F.upper("symbol").alias("symbol"), "trade_id", "event_time"
     )
-    previous = {"previous": F.struct("trade_id", "first_ms", "last_ms")}
-    first_missing = F.col("previous.trade_id") + 1
+    gaps = materialise(_id_gaps(seen))
+    borders = gaps.select("symbol", F.explode(F.array("before", "after")).alias("trade_id"))
+    times = (
+        sift(seen, borders)
+        .groupBy("symbol", "trade_id")
+        .agg(F.array(F.min("event_time"), F.max("event_time")))
+    )
+    first_missing = F.col("before") + 1
     return (
-        running_max(seen, ["symbol"], F.col("trade_id"), previous, ID_BLOCKS)
-        .where(first_missing < F.col("trade_id"))
+        gaps.join(times.toDF("symbol", "before", "before_ms"), ["symbol", "before"])
+        .join(times.toDF("symbol", "after", "after_ms"), ["symbol", "after"])
         .select(
             "symbol",
             first_missing.alias("first_missing"),
-            (F.col("trade_id") - 1).alias("last_missing"),
-            F.try_subtract("trade_id", first_missing).alias("missing"),
-            from_epoch_ms(F.col("previous.last_ms")).alias("before_ts"),
-            from_epoch_ms(F.col("first_ms")).alias("after_ts"),
+            (F.col("after") - 1).alias("last_missing"),
+            F.try_subtract("after", first_missing).alias("missing"),
+            from_epoch_ms(F.array_max("before_ms")).alias("before_ts"),
+            from_epoch_ms(F.array_min("after_ms")).alias("after_ts"),
         )
     )
 
 
+def _id_gaps(seen: DataFrame) -> DataFrame:
+    """The ids ``before`` and ``after`` each gap. Ids are packed 64 to a word on the map side."""
+    word, bit = word_and_bit(F.col("trade_id"))
+    words = seen.groupBy("symbol", word.alias("word")).agg(set_bits(bit).alias("bits"))
+
+    bits = F.col("bits")
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    run_ends = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
+    edges = (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(run_starts.bitwiseOR(run_ends), "bit") == 1)
+        .select(
+            "symbol",
+            (F.col("word") * 64 + F.col("bit")).alias("after"),
+            (F.getbit(run_starts, "bit") == 1).alias("starts_run"),
+        )
+    )
+    after = F.col("after")
+    return (
+        running_max(edges, ["symbol"], after, {"before": after}, ID_BLOCKS)
+        .where(F.col("starts_run") & (F.col("before") + 1 < after))
+        .select("symbol", "before", "after")
+    )
+
+
 def window_coverage(
     bars: DataFrame, lookback: int = settings.LOOKBACK, bar_seconds: int = settings.BAR_SECONDS
 ) -> DataFrame:

@@ -15,6 +15,16 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def word_and_bit(position: Column) -> tuple[Column, Column]:
+    """Where an integer lies in a bitmap of 64-bit words."""
+    return F.shiftright(position, 6), position.bitwiseAND(63).cast("int")
+
+
+def set_bits(bit: Column) -> Column:
+    """The aggregate that gives a 64-bit word in which each row's ``bit`` is set."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tickloom.functions.numbers import set_bits, word_and_bit
+
 BROADCAST_BYTES = 32 << 20
 SALTS = 32
-# The size of the sieve for a lookup that is too large to broadcast: half a million 64-bit words.
+# Half a million 64-bit words, which bounds what sift() broadcasts.
 _SIEVE_BITS = 1 << 25
 
 
@@ -40,28 +42,28 @@ class Lookup:
         if self._fits:
             return other.join(F.broadcast(self.rows), on, how)
         if how in ("inner", "left_semi"):
-            other = self.sift(other, on)
+            other = sift(other, self.rows.select(*on))
         copies = self.rows.withColumn("_salt", every_salt(SALTS)).hint("merge")
         salted = other.withColumn("_salt", partition_salt(SALTS))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
-    def sift(self, other: DataFrame, on: list[str]) -> DataFrame:
-        """Every row of ``other`` that has a match and a few that don't, without shuffling it.
-
-        Each key sets one bit, chosen by its hash, in a bitmap of fixed size, which is broadcast.
-        """
-        if other.select(*on).dtypes != self.rows.select(*on).dtypes:
-            raise TypeError(f"{on} must have the same types on both sides to hash alike")
-        position = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_BITS))
-        word, bit = F.shiftright(position, 6).alias("_word"), position.bitwiseAND(63).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        sieve = self.rows.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
-        return (
-            other.select("*", word)
-            .join(F.broadcast(sieve), "_word")
-            .where(F.getbit("_bits", bit) == 1)
-            .select(*other.columns)
-        )
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that match a row of ``keys``, and a few others, without shuffling them.
+
+    Each key sets one bit, chosen by its hash, in a bitmap of fixed size, which is broadcast. More
+    keys only let more of the other rows through: about 3% at a million keys.
+    """
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        raise TypeError(f"{keys.columns} must have the same types on both sides to hash alike")
+    word, bit = word_and_bit(F.pmod(F.xxhash64(*keys.columns), F.lit(_SIEVE_BITS)))
+    sieve = keys.groupBy(word.alias("_word")).agg(set_bits(bit).alias("_bits"))
+    return (
+        rows.withColumn("_word", word)
+        .join(F.broadcast(sieve), "_word")
+        .where(F.getbit("_bits", bit) == 1)
+        .select(*rows.columns)
+    )
 
 
 def _row_bytes(rows: DataFrame) -> Column:
