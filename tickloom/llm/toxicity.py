@@ -165,7 +165,7 @@ def train_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     dimensions: int = 8,
-    steps: int = 300,
+    steps: int = 100,
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
