@@ -21,10 +21,11 @@ from tickloom.session import ship_code_with_tasks
 from tickloom.sources.scratch import materialise
 
 SAMPLE_ROWS = 40_000
-SAMPLE_BYTES = 32 << 20
+SAMPLE_BYTES = 16 << 20
 _SUBWORD_BITS = 21
 _NGRAM_LENGTHS = range(3, 7)
 _PORTION_BYTES = 4 << 20
+_STANDARD_ERRORS = 2.5
 
 
 class _Counts(NamedTuple):
@@ -215,8 +216,8 @@ def _fit(bags: _Bags, toxic: np.ndarray, dimensions: int, steps: int) -> Toxicit
     embeddings = np.zeros((len(subwords), dimensions))
     weights = np.random.default_rng(0).normal(size=(dimensions, 2))
     bias = np.log([len(toxic) - toxic.sum() + 1.0, toxic.sum() + 0.5])
-    pace = (evidence[subwords, None] / evidence.max()) ** 2
-    optimisers = [_Adam(embeddings, 2 * pace), _Adam(weights, 0.02), _Adam(bias, 0.05)]
+    pace = evidence[subwords, None] / evidence.max()
+    optimisers = [_Adam(embeddings, 4 * pace), _Adam(weights, 0.02), _Adam(bias, 0.05)]
     signs = np.array([-1.0, 1.0])
     for _ in range(steps):
         errors = _softmax(bags.means(_margin(embeddings @ weights)) + _margin(bias)) - toxic
@@ -228,7 +229,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, dimensions: int, steps: int) -> Toxicit
 
 
 def _evidence(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
-    """How far each subword's log ratio between the classes lies beyond twice its standard error.
+    """How far each subword's log ratio between the classes lies beyond what chance explains.
 
     A few words make a long text toxic, and plain descent would sooner memorise all its other words.
     Each embedding therefore learns at a pace set by its evidence.
@@ -242,7 +243,7 @@ def _evidence(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
         return np.zeros(1 << _SUBWORD_BITS)
     clean, marked = (count + share for count, share in zip(counts, totals / totals.sum()))
     ratio = np.log(marked / totals[1] * totals[0] / clean)
-    return np.maximum(np.abs(ratio) - 2 * np.sqrt(1 / clean + 1 / marked), 0)
+    return np.maximum(np.abs(ratio) - _STANDARD_ERRORS * np.sqrt(1 / clean + 1 / marked), 0)
 
 
 class _Adam:
