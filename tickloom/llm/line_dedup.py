@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.messages import once
-from tickloom.llm.skew import salted_join
+from tickloom.llm.skew import Salting
 from tickloom.sources.scratch import materialise
 
 _ROW = ["doc_id", "text_hash"]
@@ -134,11 +134,11 @@ def _repeated_runs(fingerprints: DataFrame, window: int) -> DataFrame:
 def _after_earliest(positions: DataFrame, key: str, *carried: str) -> DataFrame:
     """All positions of each key but the first, with that one as ``earliest``."""
     position = F.struct(*_ROW, "line", *carried)
+    salting = Salting(positions.sparkSession, "doc_id", "line")
     firsts = (
         positions.groupBy(key)
-        .agg(F.min(position).alias("earliest"), F.count("*").alias("positions"))
+        .agg(F.min(position).alias("earliest"), F.count("*").alias("positions"), salting.salts())
         .where(F.col("positions") > 1)
         .drop("positions")
     )
-    joined = salted_join(positions, firsts, key, ["doc_id", "line"])
-    return joined.where(position > F.col("earliest"))
+    return salting.join(positions, firsts, key).where(position > F.col("earliest"))

@@ -1,11 +1,31 @@
 """Joining back what was aggregated by a key that may hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import task_count
 
 
+class Salting:
+    """Shares the rows of every key among all tasks, by the hash of the columns ``spread_by``.
+
+    The aggregation notes which salts a key really has, and its result is copied only for those. A
+    hot key thus reaches every task, while the mass of rare keys is not multiplied.
+    """
+
+    def __init__(self, spark: SparkSession, *spread_by: str):
+        self._salt = F.pmod(F.xxhash64(*spread_by), F.lit(task_count(spark))).cast("int")
+
+    def salts(self) -> Column:
+        """The aggregate ``salts``, which ``join`` needs beside the others."""
+        return F.collect_set(self._salt).alias("salts")
+
+    def join(self, rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """``rows.join(totals, key, how)``, inner or left."""
+        copies = totals.withColumn("_salt", F.explode("salts")).drop("salts")
+        return rows.withColumn("_salt", self._salt).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str, spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
