@@ -19,15 +19,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.llm import arrays
-from tickloom.llm.skew import salted_join
 from tickloom.session import ship_code_with_tasks, task_count
 from tickloom.sources.scratch import materialise
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 _SCORES_AT_ONCE = 1 << 21
 # Below this squared length, every inner product and every bound on one fits a 64-bit integer.
 _MAX_SQUARED_NORM = 2.0**60
@@ -69,24 +70,27 @@ def top_k_search(
     # Of equal vectors only the first k can be an answer, or one more if the query is among them.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     contenders = _usable(rows).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    lists = _ScoreLists(_usable(queries), contenders, slices, block_rows)
+    asking = materialise(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+    lists = _ScoreLists(materialise(contenders), asking.count(), slices, block_rows)
 
-    nominees = materialise(_best(lists.look_up(lists.heads(max(head, k))), k))
-    entries = lists.entries_from(_floors(nominees))
+    nominees = lists.look_up(asking, lists.heads(asking, head, k))
+    last = F.min("score").alias("floor"), F.max_by("vec_id", "rank").alias("floor_id")
+    floors = _best(nominees, k).groupBy("query_id").agg(*last)
+
+    entries = lists.entries_from(asking.join(floors, "query_id"))
+    missing, score = slices - F.count("*"), F.sum("score")
     reported = materialise(
         entries.groupBy("query_id", "vec_id").agg(
-            F.sum("score").alias("score"), (slices - F.count("*")).alias("missing")
+            score.alias("score"),
+            (missing == 0).alias("complete"),
+            (score + missing * floor_div(F.max("floor"), slices)).alias("at_most"),
         )
     )
 
-    known = _best(_together(nominees, reported.where("missing = 0")), k)
-    bounds = _floors(nominees).join(_floors(known).toDF("query_id", "raised", "_"), "query_id")
-    at_most = F.col("score") + F.col("missing") * _even_share(F.col("floor"), slices)
-    partial = salted_join(reported.where("missing > 0"), bounds, "query_id", ["vec_id"])
-    resolved = lists.look_up(partial.where(at_most >= F.col("raised")))
-    return _best(_together(known, _best(resolved, k)), k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    known = reported.where("complete").select("query_id", "vec_id", "score")
+    raised = _best(known, k).where(F.col("rank") == k).selectExpr("query_id", "score as floor")
+    resolved = lists.look_up(asking.join(raised, "query_id", "left"), reported.where("not complete"))
+    return _best(known.union(resolved), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -96,56 +100,40 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _best(scored: DataFrame, count: int, *within: str) -> DataFrame:
-    order = Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "vec_id")
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
-def _together(one: DataFrame, other: DataFrame) -> DataFrame:
-    columns = ["query_id", "vec_id", "score"]
-    return one.select(*columns).union(other.select(*columns)).distinct()
-
-
-def _floors(best: DataFrame) -> DataFrame:
-    """Each query's last answer so far, which any further answer must equal or beat."""
-    return best.groupBy("query_id").agg(
-        F.min("score").alias("floor"), F.max_by("vec_id", "rank").alias("floor_id")
-    )
-
-
-def _even_share(total: Column, parts: int) -> Column:
-    return F.call_function("div", total - F.pmod(total, F.lit(parts)), F.lit(parts))
-
-
 class _ScoreLists:
-    """The three ways to consult the lists of all queries: by head, by cutoff and by id."""
+    """The three ways to consult the queries' lists: by head, by cutoff and by id."""
 
-    def __init__(self, queries: DataFrame, rows: DataFrame, slices: int, block_rows: int):
+    def __init__(self, rows: DataFrame, query_count: int, slices: int, block_rows: int):
         ship_code_with_tasks()
-        self._queries = materialise(queries.withColumnRenamed("vec_id", "query_id"))
-        self._rows = materialise(rows)
-        row_count, dimensions = self._rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+        row_count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._slices, self._width = slices, arrays.ceil_div(dimensions or 1, slices)
         self._blocks = {
-            "query_block": self._queries.count() // block_rows + 1,
+            "query_block": query_count // block_rows + 1,
             "row_block": row_count // block_rows + 1,
             "slice": slices,
         }
+        self._rows = rows.select("*", self._block("row_block"), self._every("query_block"))
 
-    def heads(self, depth: int) -> DataFrame:
-        """The first ``depth`` entries of every list."""
+    def heads(self, queries: DataFrame, total: int, at_least: int) -> DataFrame:
+        """About ``total`` entries from the top of every list, and ``at_least`` from each block."""
+        # One more than asked for, since the query's own row may be among them.
+        depth = max(total // self._blocks["row_block"], at_least) + 1
 
         def highest(scores: np.ndarray, *_) -> np.ndarray:
-            # One more than asked for, since the query's own row may be among them.
-            rest = max(scores.shape[1] - depth - 1, 0)
+            rest = max(scores.shape[1] - depth, 0)
             chosen = np.zeros(scores.shape, bool)
             np.put_along_axis(chosen, np.argpartition(scores, rest)[:, rest:], True, axis=1)
             return chosen
 
-        return _best(self._scan(self._queries, highest), depth, "slice")
+        return self._scan(queries, highest)
 
-    def entries_from(self, floors: DataFrame) -> DataFrame:
-        """The entries above an even share of the floor, and those on it that could win the tie."""
+    def entries_from(self, queries: DataFrame) -> DataFrame:
+        """The entries above an even share of ``floor``, and those on it that could win the tie."""
         slices = self._slices
 
         def sufficient(scores: np.ndarray, queries: pa.Table, ids: np.ndarray) -> np.ndarray:
@@ -153,34 +141,35 @@ class _ScoreLists:
             may_tie = (remainder == 0) & (ids <= queries["floor_id"].to_numpy()[:, None])
             return scores + may_tie > cutoff
 
-        return self._scan(self._queries.join(floors, "query_id"), sufficient)
-
-    def look_up(self, pairs: DataFrame) -> DataFrame:
-        """The whole score of each distinct ``query_id`` and ``vec_id``."""
-        width = self._width * self._slices
-
-        def score(queries: pa.Table, rows: pa.Table) -> pa.Table:
-            rows, wanted = rows.sort_by("vec_id"), arrays.elements(queries["wanted"])
-            askers = arrays.owners(arrays.lengths_of(queries["wanted"]))
-            found = np.searchsorted(rows["vec_id"].to_numpy(), wanted)
+        return self._scan(queries, sufficient)
+
+    def look_up(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The whole score of each distinct pair, unless ``at_most`` is below its query's floor."""
+        width, bounded = self._width * self._slices, "at_most" in pairs.columns
+
+        def score(requests: pa.Table, rows: pa.Table) -> pa.Table:
+            queries = requests.filter(requests["vec_id"].is_null()).sort_by("query_id")
+            pairs, rows = requests.filter(requests["vec_id"].is_valid()), rows.sort_by("vec_id")
+            askers = np.searchsorted(queries["query_id"].to_numpy(), pairs["query_id"].to_numpy())
+            wanted = askers << 32 | np.searchsorted(rows["vec_id"], pairs["vec_id"].to_numpy())
+            if bounded:
+                short = pc.less(pairs["at_most"], queries["floor"].take(askers))
+                wanted = wanted[~short.fill_null(False).to_numpy()]
+            askers, found = np.divmod(np.unique(wanted), 1 << 32)
             left, right = _matrix(queries, width), _matrix(rows, width)
-            scores = np.zeros(len(wanted), np.int64)
-            for part in arrays.portions(np.full(len(wanted), width), _SCORES_AT_ONCE):
+            scores = np.zeros(len(found), np.int64)
+            for part in arrays.portions(np.full(len(found), width), _SCORES_AT_ONCE):
                 scores[part] = np.einsum("ij,ij->i", left[askers[part]], right[found[part]])
-            return pa.table(
-                {"query_id": queries["query_id"].take(askers), "vec_id": wanted, "score": scores}
-            )
+            ids = queries["query_id"].take(askers), rows["vec_id"].take(found)
+            return pa.table([*ids, scores], ["query_id", "vec_id", "score"])
 
-        requests = pairs.groupBy("query_id", self._block("row_block", "vec_id")).agg(
-            F.collect_set("vec_id").alias("wanted")
-        )
-        asking = requests.join(self._queries, "query_id")
-        asking = asking.select("*", self._block("query_block", "query_id"))
-        return _on_tiles(asking, self._tiled_rows(), _TILE, score, _SCORED)
+        placed = pairs.select("*", self._block("query_block"), self._block("row_block"))
+        requests = self._tiled(queries).unionByName(placed, allowMissingColumns=True)
+        return _on_tiles(requests.drop("score", "complete"), self._rows, _TILE, score, _SCORED)
 
     def _scan(self, queries: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
         """The entries that ``choose(scores, queries, ids)`` marks in each block of each list."""
-        width = self._width
+        width, carried = self._width, queries.drop("vector").schema
 
         def entries(queries: pa.Table, rows: pa.Table) -> pa.Table:
             ids, matrix, found = rows["vec_id"].to_numpy(), _matrix(rows, width), []
@@ -191,7 +180,7 @@ class _ScoreLists:
                 others = some["query_id"].to_numpy()[:, None] != ids
                 askers, places = np.nonzero(choose(scores, some, ids) & others)
                 found.append(
-                    some.select(["query_id", "slice"])
+                    some.select(carried.names)
                     .take(askers)
                     .append_column("vec_id", pa.array(ids[places]))
                     .append_column("score", pa.array(scores[askers, places]))
@@ -202,15 +191,16 @@ class _ScoreLists:
             own = F.slice("vector", F.col("slice") * width + 1, width)
             return vectors.select("*", self._every("slice")).withColumn("vector", own)
 
-        tiled = queries.select("*", self._block("query_block", "query_id"), self._every("row_block"))
-        sides = sliced(tiled), sliced(self._tiled_rows())
-        return _on_tiles(*sides, [*_TILE, "slice"], entries, f"{_SCORED}, slice int")
+        sides = sliced(self._tiled(queries)), sliced(self._rows)
+        schema = f"{carried.toDDL()}, vec_id long, score long"
+        return _on_tiles(*sides, [*_TILE, "slice"], entries, schema)
 
-    def _tiled_rows(self) -> DataFrame:
-        return self._rows.select("*", self._block("row_block", "vec_id"), self._every("query_block"))
+    def _tiled(self, queries: DataFrame) -> DataFrame:
+        return queries.select("*", self._block("query_block"), self._every("row_block"))
 
-    def _block(self, name: str, by: str) -> Column:
-        return F.pmod(F.hash(by), F.lit(self._blocks[name])).alias(name)
+    def _block(self, name: str) -> Column:
+        by = "query_id" if name == "query_block" else "vec_id"
+        return F.pmod(F.xxhash64(by), F.lit(self._blocks[name])).cast("int").alias(name)
 
     def _every(self, name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(self._blocks[name] - 1))).alias(name)
