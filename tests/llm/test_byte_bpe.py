@@ -1,5 +1,6 @@
 import os
 import random
+import unicodedata
 
 import pytest
 import tiktoken
@@ -16,7 +17,9 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file):
     alphabet = [*"aeinst'  \n\t\r0189.,-=", *"\x00\x1c\x1f\x85\xa0 ▁́é中٣²\U0001f600"]
     texts = ["".join(rng.choices(alphabet, k=80)) for _ in range(300)]
     texts += ["<|endoftext|> <unk> <s>", "it's  they'LL   \n\n x ", "=" * 999]
-    texts.append("".join(f"{chr(code)}'s " for code in range(0x3000)))
+    # The two regex engines follow different versions of Unicode, and agree on what both have.
+    assigned = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    texts.append("'s ".join(assigned))
     rows = mixed_corpus() + list(enumerate(texts))
 
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file))

@@ -89,7 +89,8 @@ class BytePairCodec:
         """The ids of a whole text, each match of the pattern encoded on its own.
 
         A null text has no ids. There are no special tokens: their names are ordinary text. Bytes
-        that are not UTF-8 are read as U+FFFD.
+        that are not UTF-8 are read as U+FFFD. Which characters are letters or digits depends on the
+        Unicode version of ``regex``, so pin that package where the newest scripts matter.
         """
         model, pattern = self._model, self._pattern
 
