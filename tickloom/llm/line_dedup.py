@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.messages import once
+from tickloom.llm.carried import carried, unwrapped, wrapped
 from tickloom.llm.skew import Salting
 from tickloom.sources.scratch import materialise
 
@@ -32,8 +33,9 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = rows.where(F.col("doc_id").isNotNull()).select(*_ROW, "row.text")
+    rows = docs.select(wrapped(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
+    text = carried(docs, "text")
+    texts = rows.where(F.col("doc_id").isNotNull()).select(*_ROW, text.alias("text"))
     repeats = _repeated_runs(materialise(_fingerprints(texts, min_lines)), min_lines)
     runs = repeats.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
@@ -42,18 +44,18 @@ def remove_repeated_lines(
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     new_text = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    row = F.col("row").withField("text", F.coalesce(new_text, "row.text"))
+    changes = {"text": F.coalesce(new_text, text)}
     if count_as:
-        row = row.withField(count_as, F.zeroifnull(F.array_size("deleted")))
+        changes[count_as] = F.zeroifnull(F.array_size("deleted"))
     edits = (
         rows.join(runs, _ROW, "left")
-        .withColumn("lines", F.when(F.col("runs").isNotNull(), F.split("row.text", "\n")))
+        .withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(text, "\n")))
         .withColumn("filled", once(F.array_compact(F.transform("lines", _number_unless_blank))))
         .withColumn("deleted", F.array_distinct(F.flatten(F.transform("runs", line_numbers))))
     )
     if drop_emptied:
         edits = edits.where(~F.array_size(F.array_except("filled", "deleted")).eqNullSafe(0))
-    return edits.select(F.inline(F.array(row)))
+    return edits.select(*unwrapped(docs, changes))
 
 
 def _trimmed(line: Column) -> Column:

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.carried import carried, unwrapped, wrapped
 from tickloom.session import task_count
 
 _RANGES_PER_TASK = 16
@@ -19,28 +20,27 @@ def with_next(rows: DataFrame, order: str, *columns: str) -> DataFrame:
     """
     place = F.col(order).cast("bigint")
     starts = _range_starts(rows.select(place.alias("place")))
-    own = F.struct(F.col("range").alias("range"), F.lit(False).alias("lent"))
-    lent = F.struct(F.pmod(F.col("range") - 1, len(starts)).alias("range"), F.lit(True).alias("lent"))
     bounds = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
     outside = -1 - F.pmod(F.hash(*columns), F.lit(len(starts)))
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        place.alias("place"),
-        F.when(place.isNull(), outside).otherwise(_last_up_to(bounds, starts, place)).alias("range"),
-    )
-    is_start = F.col("place") == F.get(bounds, "range")
+    home = F.when(place.isNull(), outside).otherwise(_last_up_to(bounds, len(starts), place))
+
+    own = F.struct(F.col("home").alias("range"), F.lit(False).alias("lent"))
+    before = F.pmod(F.col("home") - 1, len(starts))
+    lent = F.struct(before.alias("range"), F.lit(True).alias("lent"))
+    is_start = F.col("place") == F.get(bounds, "home")
     copies = F.when(is_start, F.array(own, lent)).otherwise(F.array(own))
 
-    values = [F.col("row")[name].alias(name) for name in columns]
-    following = F.lead(F.struct(*values)).over(
-        Window.partitionBy("range").orderBy("lent", "place", *values)
-    )
-    row = F.col("row").withField("next", F.when(F.col("place").isNotNull(), F.col("following")))
+    values = F.struct(*(carried(rows, name).alias(name) for name in columns))
+    in_range = Window.partitionBy("range").orderBy("lent", "place", "values")
+    # Shuffling first keeps the values, which only repeat other columns, out of the shuffle.
     return (
-        placed.select("row", "place", F.inline(copies))
-        .withColumn("following", following)
+        rows.select(wrapped(rows), place.alias("place"), home.alias("home"))
+        .select("row", "place", F.inline(copies))
+        .repartition(task_count(rows.sparkSession), "range")
+        .withColumn("values", values)
+        .withColumn("next", F.lead("values").over(in_range))
         .where(~F.col("lent"))
-        .select(F.inline(F.array(row)))
+        .select(*unwrapped(rows, {"next": F.when(F.col("place").isNotNull(), F.col("next"))}))
     )
 
 
@@ -52,9 +52,9 @@ def _range_starts(places: DataFrame) -> list[int]:
     return sorted({least or 0, *(row.place for row in sample.collect())})
 
 
-def _last_up_to(bounds: Column, starts: list[int], place: Column) -> Column:
+def _last_up_to(bounds: Column, count: int, place: Column) -> Column:
     """A binary search for the last of the sorted ``bounds`` that does not exceed ``place``."""
-    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
     return F.aggregate(
         steps,
         F.lit(0),

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.carried import unwrapped, wrapped
 from tickloom.session import ship_code_with_tasks, task_count
 from tickloom.sources.scratch import materialise
 
@@ -58,13 +59,11 @@ def with_shards(
     plan = spark.createDataFrame(pa.Table.from_pandas(ranges[["range", "shard", "first_slot"]]))
 
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return (
-        rows.select(F.struct("*").alias("row"), key.alias("key"))
+        rows.select(wrapped(rows), key.alias("key"))
         .withColumn("range", _range_of(splitters))
         .join(F.broadcast(plan), "range")
-        .withColumn("slot", slot)
-        .select(F.inline(F.array(row)))
+        .select(*unwrapped(rows, {"shard": F.col("shard"), "slot": slot}))
     )
 
 
