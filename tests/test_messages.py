@@ -66,7 +66,8 @@ def test_bad_frames_use_up_the_allowance_of_a_capped_run(spark):
 def test_only_one_whole_object_has_fields(spark):
     whole = json.dumps(tick(0))
     cut_off = [whole[:length] for length in range(len(whole))]
-    extended = [whole + tail for tail in ("x", "}", "]", whole, f",{whole}", ",null")]
+    tails = ["x", "}", "]", whole, f",{whole}", ",null", ",null] junk", ',{"_seal":0}] junk']
+    extended = [whole + tail for tail in tails]
     others = [None, "null", "17", f"[{whole}]", whole.replace('"', "'")]
     decoded = ticks.decode_tick_records(topic(spark, [f" {whole}\n", *cut_off, *extended, *others]))
     assert rows_of(decoded.where("readable or symbol is not null"), "record_offset") == [(0,)]
@@ -96,6 +97,24 @@ def test_every_record_is_either_a_tick_or_rejected_with_its_reason(spark):
     ]
 
 
+def test_a_symbol_must_be_a_json_string(spark):
+    symbols = ["123", "true", 123, True, {"a": 1}, ["AAA"], 1.5, None]
+    records = topic(spark, [tick(0, symbol=symbol) for symbol in symbols])
+    assert rows_of(ticks.ticks_from_records(records), "symbol") == [("123",), ("true",)]
+    rejected = rows_of(ticks.rejected_tick_records(records), "reason", "bad_fields")
+    assert rejected == [("invalid", "symbol")] * 6
+
+
+def test_nan_is_json_only_in_quotes(spark):
+    quoted = json.dumps(forecast(0, ["NaN"], note='a "NaN" \\ Inf' * 2000))
+    bare = [json.dumps(forecast(0, [value])) for value in (math.nan, math.inf, -math.inf)]
+    records = topic(spark, [quoted, *bare])
+    assert rows_of(results.usable_forecasts(records), "record_offset") == [(0,)]
+    universe = Universe(frame(spark, schemas.SYMBOL_UNIVERSE, [(1, "AAA")]))
+    statuses = rows_of(results.route_records(records, universe), "status")
+    assert statuses == [("kept",), *[("unreadable",)] * 3]
+
+
 def test_a_probe_message_is_inspected_but_is_no_tick(spark):
     probe = topic(spark, [{"price": 50000, "quantity": 0.1, "timestamp": 1234}])
     inspected = ticks.inspect_records(probe).withColumn("ms", F.unix_millis("event_ts"))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Outside its strings, JSON has no capital N or I, and so neither NaN nor Infinity.
+_ONLY_JSON_WORDS = r'(?s)\A(?:[^"NI]++|"(?:[^"\\]++|\\.)*+")*+\z'
+
 
 def once(value: Column) -> Column:
     """``value``, computed once per row however many later filters use it.
@@ -23,12 +26,24 @@ def with_message(
     ``"NaN"`` and ``"Infinity"`` for doubles.
     """
     # from_json stops after the first value and accepts whatever follows it. Inside a list, the
-    # parser reaches the closing null only if the object was followed by nothing.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    # parser reaches the seal, which no text can spell itself, only if nothing followed the object.
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", options)
-    message = F.when(F.size("_values") == 2, F.get("_values", 0))
-    return rows.withColumn("_values", once(parsed)).withColumn("message", message).drop("_values")
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, _seal bigint>>", options)
+    if allow_nan:
+        # The option that admits the quoted spellings admits the bare ones too.
+        suspect = text.contains("NaN") | text.contains("Inf") | text.contains("INF")
+        parsed = F.when(~suspect | text.rlike(_ONLY_JSON_WORDS), parsed)
+    sealed = (F.size("_values") == 2) & (F.get("_values", 1)["_seal"] == seal)
+    message = F.when(sealed, F.get("_values", 0).dropFields("_seal"))
+    with_values = rows.withColumn("_values", once(parsed))
+    return with_values.withColumn("message", once(message)).drop("_values")
+
+
+def json_string(value: Column) -> Column:
+    """The text of a field that was read as ``variant``; null if it has any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def to_message(fields: list[str]) -> Column:

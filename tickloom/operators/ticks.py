@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas, settings
-from tickloom.functions.messages import to_message, with_message
+from tickloom.functions.messages import json_string, once, to_message, with_message
 from tickloom.functions.times import from_epoch_ms, is_epoch_ms
 from tickloom.operators.ranking import top_rows
 
@@ -30,10 +30,14 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def decode_tick_records(records: DataFrame) -> DataFrame:
-    """Add the eight tick fields to every record, and whether it is ``readable`` as an object."""
-    decoded = with_message(records, F.col("record_value").cast("string"), schemas.TICK)
+    """Add the eight tick fields to every record, and whether it is ``readable`` as an object.
+
+    A field of another JSON type is null, and so is a symbol that is not a string.
+    """
+    decoded = with_message(records, F.col("record_value").cast("string"), schemas.TICK_MESSAGE)
     readable = F.col("message").isNotNull().alias("readable")
-    return decoded.select(*records.columns, "message.*", readable)
+    fields = decoded.select(*records.columns, "message.*", readable)
+    return fields.withColumn("symbol", once(json_string(F.col("symbol"))))
 
 
 def ticks_from_records(records: DataFrame) -> DataFrame:

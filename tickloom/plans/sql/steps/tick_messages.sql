@@ -2,7 +2,9 @@ WITH parsed AS (
     SELECT *, if(json_valid(decode(record_value)), decode(record_value), NULL) AS j
     FROM tick_records
 )
-SELECT * EXCLUDE (j), coalesce(json_type(j) = 'OBJECT', false) AS readable, j ->> 'symbol' AS symbol,
+SELECT * EXCLUDE (j), coalesce(json_type(j) = 'OBJECT', false) AS readable,
+       if(json_type(j, 'symbol') = 'VARCHAR', j ->> 'symbol', NULL) AS symbol,
+       j ->> 'symbol' AS symbol_text,
        try_cast((j -> 'price')::VARCHAR AS DOUBLE) AS price,
        try_cast((j -> 'quantity')::VARCHAR AS DOUBLE) AS quantity,
        if(json_type(j, 'event_time') LIKE '%INT', try_cast(j ->> 'event_time' AS BIGINT), NULL) AS event_time,

@@ -3,6 +3,8 @@
 # Tables.
 TRADE_FRAME = "frame_id bigint, subscription string, received_at timestamp, payload string"
 RECORD = "record_offset bigint, record_key binary, record_value binary, broker_ts timestamp"
+QUARANTINED_RECORD = f"{RECORD}, reason string, bad_fields string"
+ROUTED_RECORD = f"topic string, {RECORD}, symbol string, status string"
 PRICE_HISTORY = "history_id bigint, symbol string, event_ts timestamp, past_values array<double>"
 SYMBOL_UNIVERSE = "list_pos bigint, symbol string"
 VIEW_REQUEST = (
@@ -26,6 +28,8 @@ TICK = (
 
 # JSON messages. Times are read as text because only text that names its zone is accepted.
 EXCHANGE_TRADE = "s string, p string, q string, E bigint, T bigint, t bigint, m boolean"
+# A string field would take a number or an object for its text. A variant keeps the JSON type.
+TICK_MESSAGE = TICK.replace("symbol string", "symbol variant")
 SHORT_TICK = "symbol string, price double, quantity double, timestamp bigint"
 SYMBOL_MESSAGE = "symbol string"
 BAR_MESSAGE = (
@@ -47,3 +51,4 @@ TRADE_FIELDS = [name for name in TICK_FIELDS if name != "ingest_time"]
 PRICE_FIELDS = ["open", "high", "low", "close"]
 BAR_FIELDS = names(BAR)
 FORECAST_FIELDS = ["symbol", "event_ts", "past_30", "sma_30", "vol_30", "forecast"]
+PUBLISHED_FORECAST_FIELDS = [*FORECAST_FIELDS, "forecast_status"]
