@@ -58,6 +58,16 @@ def test_row_numbers_and_top_rows_equal_a_window_over_the_whole_group(skewed):
     assert rows_of(top) == rows_of(plain.where("n <= 1700"))
 
 
+@pytest.mark.parametrize("block_rows", [1000, 20])
+def test_rows_are_numbered_alike_in_ordinary_and_in_hot_blocks(spark, block_rows):
+    times = {"a": [*range(-25, 25), *[7] * 60], "b": [3, 900]}
+    rows = [(key, time) for key, own in times.items() for time in own]
+    table = frame(spark, "key string, time bigint", rows)
+    numbered = ranking.number_in_blocks(table, ["key"], ["time"], "n", 10, block_rows)
+    expected = [(key, t, n) for key, own in times.items() for n, t in enumerate(sorted(own), 1)]
+    assert rows_of(numbered) == expected
+
+
 def test_quantiles_stay_exact_when_they_take_several_passes(skewed):
     quantiles = ranking.exact_quantiles(skewed, ["key"], "value", [1, 50, 80, 100], sortable_rows=8)
     expected = []

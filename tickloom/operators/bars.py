@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tickloom import settings
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import period_end
-from tickloom.operators.ranking import number_rows
+from tickloom.operators.ranking import number_in_blocks
 
 CANDLE_SECONDS = (60, 300, 3600, 86_400)
 TRADES_PER_BAR = 100
+_BLOCK_MS = 600_000
 
 
 def trade_order() -> Column:
@@ -44,6 +45,31 @@ def _ohlcv() -> list[Column]:
     ]
 
 
+def mergeable_aggregates() -> list[Column]:
+    """What some of a bar's ticks contribute to it, in a form that ``merge_parts`` can add up."""
+    return [
+        F.count("*").alias("trades"),
+        F.min(trade_order()).alias("first"),
+        F.max(trade_order()).alias("last"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.sum("quantity").alias("vol"),
+    ]
+
+
+def merge_parts(parts: DataFrame, *aggregates: Column) -> DataFrame:
+    """The bars of ``ohlcv_bars``, and further ``aggregates``, from their mergeable parts."""
+    return parts.groupBy("symbol", "event_ts").agg(
+        F.min("first").price.alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("last").price.alias("close"),
+        F.sum("vol").alias("vol"),
+        F.sum("trades").alias("trades"),
+        *aggregates,
+    )
+
+
 def per_bar(ticks: DataFrame, bar_seconds: int, *aggregates: Column) -> DataFrame:
     """``symbol``, ``event_ts`` and ``aggregates`` for each symbol and period that has a tick.
 
@@ -98,7 +124,8 @@ def _coarsen(bars: DataFrame, bar_seconds: Column) -> DataFrame:
 def trade_count_bars(ticks: DataFrame, trades: int = TRADES_PER_BAR) -> DataFrame:
     """Bars of ``trades`` ticks each, numbered from 1 per symbol. The last may be smaller."""
     order = ["event_time", "trade_id", "price", "quantity"]
-    numbered = number_rows(ticks.select("symbol", *order), ["symbol"], order, "place")
+    needed = ticks.select("symbol", *order)
+    numbered = number_in_blocks(needed, ["symbol"], order, "place", _BLOCK_MS)
     bar_no = floor_div(F.col("place") - 1, trades) + 1
     return numbered.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.count("*").cast("int").alias("trades"),

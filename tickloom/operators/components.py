@@ -7,7 +7,8 @@ shrink geometrically, and a node's neighbours are only ever reduced to their min
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import materialise
+from tickloom.session import task_count
+from tickloom.sources.scratch import Stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,28 +18,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = edges.where("node != root")
+    edges, stage = edges.where("node != root"), Stage()
     while True:
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = stage.advance(_small_star(_large_star(edges)))
         if _only_stars(edges):
             return edges
 
 
-def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every edge at the least neighbour of its lower end."""
-    hops = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = edges.join(hops, "root", "left")
+    """Point every edge at the least neighbour of its lower end.
+
+    A large share of all edges may have one lower end. They are salted, and each end's hop is copied
+    for the salts that its edges have.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node"), task_count(edges.sparkSession)))
+    ends = edges.toDF("root", "least").unionByName(salted.drop("node"), allowMissingColumns=True)
+    hops = (
+        ends.groupBy("root")
+        .agg(F.min("least").alias("least"), F.collect_set("salt").alias("salts"))
+        .where(F.col("least").isNotNull())
+        .select("root", "least", F.explode("salts").alias("salt"))
+    )
+    moved = salted.join(hops, ["root", "salt"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and all its lower neighbours, at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_roots(edges), "node")
+    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import clamp, floor_div
 from tickloom.operators.joins import Lookup, partition_salt
 from tickloom.session import task_count
-from tickloom.sources.scratch import materialise
+from tickloom.sources.scratch import Stage, materialise
 
 HISTOGRAM_CELLS = 4096
 SORTABLE_ROWS = 100_000
+BLOCK_ROWS = 2_000_000
 # Half the greatest double: the difference of two such numbers is still finite.
 _HALF_RANGE = 8e307
 
@@ -69,6 +70,38 @@ def number_rows(rows: DataFrame, keys: list[str], order: list[str], place: str)
     )
 
 
+def number_in_blocks(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    place: str,
+    block_length: int,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """``number_rows`` in a single shuffle, for an ``order`` that starts with an integer.
+
+    That integer is cut into blocks. A row's number is its place in its block plus the count of all
+    earlier blocks. Only blocks of more than ``block_rows`` rows take the longer way.
+    """
+    group = [*keys, "_block"]
+    blocked = rows.withColumn("_block", floor_div(F.col(order[0]), block_length))
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("count")
+    sizes = materialise(blocked.groupBy(*group).count().withColumn("_earlier", earlier))
+    is_hot = F.col("count") > block_rows
+
+    def numbered(ordinary: DataFrame) -> DataFrame:
+        inner = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return ordinary.withColumn("_inner", inner).join(sizes, group)
+
+    hot = Lookup(sizes.where(is_hot))
+    if hot.count:
+        split = number_rows(hot.join(blocked, group), group, order, "_inner")
+        placed = numbered(hot.join(blocked, group, "left_anti")).unionByName(split)
+    else:
+        placed = numbered(blocked)
+    return placed.select(*rows.columns, (F.col("_earlier") + F.col("_inner")).alias(place))
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: list[str],
@@ -96,8 +129,9 @@ def exact_quantiles(
     )
     candidates = values.withColumn("part", each_part)
     too_wide = (F.col("size") > sortable_rows) & (F.col("low") < F.col("high"))
+    stage = Stage()
     while True:
-        intervals = materialise(intervals)
+        intervals = stage.advance(intervals)
         inside = Lookup(intervals).join(candidates, target).where("value between low and high")
         if intervals.where(too_wide).isEmpty():
             found = _narrow(inside, target, F.col("value"))

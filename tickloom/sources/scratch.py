@@ -22,12 +22,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty, shared folder that lasts until the application ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
     shared = Location(spark, _shared_folder(spark))
     folder = NewFolder(shared, f"tickloom-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty, shared folder that lasts until the application ends."""
+    return _new_folder(spark, purpose).path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -36,10 +40,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts lineage and fixes values that depend on partitioning. Unlike ``checkpoint()``, it
     leaves later steps with column pruning, pushed filters and true sizes for planning joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Stage().advance(rows)
+
+
+class Stage:
+    """The scratch table of a loop. Each state may be made from the one before, which it frees."""
+
+    def __init__(self) -> None:
+        self._folder: NewFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the new state and return it."""
+        folder = _new_folder(rows.sparkSession, "stage")
+        rows.write.mode("append").parquet(folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
