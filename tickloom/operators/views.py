@@ -94,7 +94,7 @@ def data_availability(universe: Universe, bars: DataFrame, forecasts: DataFrame)
         F.zeroifnull("forecast_count").alias("forecast_count"),
         F.col("bar_count").isNotNull().alias("has_data"),
         "last_arrival_ts",
-        F.lit(not arrivals.isEmpty()).alias("any_data"),
+        (F.count("bar_count").over(Window.partitionBy()) > 0).alias("any_data"),
     )
 
 

@@ -65,17 +65,18 @@ def start_forecast_scoring(
     table: str,
     run: Run,
     wait_seconds: int = SCORING_WAIT_SECONDS,
-    forecast_salts: int = 2,
-    bar_salts: int = 4,
+    forecast_salts: int = 1,
+    bar_salts: int = 1,
 ) -> StreamingQuery:
     """Append the error of each forecast's first value against every revision of its bar.
 
     Either side may arrive first. A record waits for partners until both topics have moved
     ``wait_seconds`` past its time.
 
-    The records of one symbol and time are spread over a grid of state partitions: a forecast takes
-    one of its ``forecast_salts`` rows and a bar one of its ``bar_salts`` columns, so each pair
-    meets in exactly one cell. The grid must not change while saved progress is in use.
+    A symbol and time normally has few records. For a feed that floods one, spread them over a grid
+    of state partitions: a forecast takes one of ``forecast_salts`` rows and a bar one of
+    ``bar_salts`` columns, so each pair meets in exactly one cell, at the price of that many copies
+    in the state. The grid must not change while saved progress is in use.
     """
 
     def waiting(results: DataFrame, offset: str, value: Column) -> DataFrame:
