@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom import settings
+from tickloom import schemas, settings
 from tickloom.operators.frames import first_frames, normalise_frames, trade_records
 from tickloom.operators.results import both_topics, route_records
 from tickloom.operators.symbols import Universe
 from tickloom.operators.ticks import encode_ticks, rejected_tick_records
-from tickloom.sources.tables import Table, store
+from tickloom.sources.deliveries import DeliveryFolder
+from tickloom.sources.scratch import cached
 from tickloom.sources.topics import open_topic
 
 
@@ -35,21 +36,27 @@ def republish_ticks(ticks: DataFrame, tick_topic: str, *, label: str) -> None:
     open_topic(ticks.sparkSession, tick_topic).publish(encode_ticks(ticks), label)
 
 
-def quarantine_ticks(records: DataFrame, quarantine: str) -> DataFrame:
-    """Store every tick record that can reach no bar, unchanged and with the reason."""
-    return store(rejected_tick_records(records), quarantine)
+def quarantine_ticks(records: DataFrame, quarantine: str, *, label: str) -> DataFrame:
+    """Add every tick record that can reach no bar, with the reason, and return the quarantine."""
+    folder = DeliveryFolder(records.sparkSession, quarantine, schemas.QUARANTINED_RECORD)
+    folder.append(rejected_tick_records(records), label)
+    return folder.read()
 
 
 def route_results(
-    bar_records: DataFrame, forecast_records: DataFrame, universe: Universe, table: str
+    bar_records: DataFrame,
+    forecast_records: DataFrame,
+    universe: Universe,
+    output: str,
+    *,
+    label: str,
 ) -> DataFrame:
-    """Store the records of listed symbols apart from all others, and return both.
-
-    The table has the folders ``route=kept`` and ``route=rejected``, which are written in one pass
-    and without a shuffle.
-    """
-    routed = route_records(both_topics(bar_records, forecast_records), universe)
-    route = F.when(F.col("status") == "kept", "kept").otherwise("rejected")
-    stored = Table(routed.sparkSession, table, "route", rebalance=False)
-    stored.replace(routed.withColumn("route", route), also_clear=["kept", "rejected"])
-    return stored.read()
+    """Add the records of listed symbols to ``kept`` and all others to ``rejected``; return both."""
+    kept, rejected = (
+        DeliveryFolder(bar_records.sparkSession, f"{output}/{name}", schemas.ROUTED_RECORD)
+        for name in ("kept", "rejected")
+    )
+    with cached(route_records(both_topics(bar_records, forecast_records), universe)) as routed:
+        kept.append(routed.where(F.col("status") == "kept"), label)
+        rejected.append(routed.where(F.col("status") != "kept"), label)
+    return kept.read().union(rejected.read())

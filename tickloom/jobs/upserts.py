@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas, settings
 from tickloom.functions.times import trade_date, utc_date
 from tickloom.operators import results, views
-from tickloom.operators.bars import per_bar, trade_order
+from tickloom.operators.bars import mergeable_aggregates, per_bar
 from tickloom.operators.symbols import Universe
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
@@ -39,11 +39,11 @@ class CurrentBars:
             unusable = assessed.where(is_unusable).select(
                 *records.columns, utc_date("broker_ts").alias("arrival_date")
             )
-            self.quarantine.merge(unusable, DataFrame.distinct)
+            self.quarantine.merge(unusable, DataFrame.distinct, ["record_offset"])
             bars = results.keep_usable(assessed).select(
                 *schemas.BAR_FIELDS, "record_offset", utc_date("event_ts").alias("bar_date")
             )
-            self.table.merge(bars, results.last_revisions)
+            self.table.merge(bars, results.last_revisions, results.RESULT_KEY)
 
 
 class LatestForecasts:
@@ -87,7 +87,7 @@ class CorrectableBars:
             return _with_prices(bars.groupBy("event_ts", "symbol", "trade_date").agg(*parts))
 
         with cached(_one_part(ticks.where(self._is_late), "late")) as corrections:
-            self.table.merge(corrections, fullest_parts)
+            self.table.merge(corrections, fullest_parts, results.RESULT_KEY)
 
     def corrections(self) -> DataFrame:
         """The bars that late ticks changed or created, each with its close before that."""
@@ -105,16 +105,8 @@ class CorrectableBars:
 
 def _one_part(ticks: DataFrame, name: str) -> DataFrame:
     """Bars in which only the part ``name`` is filled. Parts compare by their number of trades."""
-    part = F.struct(
-        F.count("*").alias("trades"),
-        F.min(trade_order()).alias("first"),
-        F.max(trade_order()).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("quantity").alias("vol"),
-    )
     parts = [F.when(F.lit(each == name), F.col("part")).alias(each) for each in ("on_time", "late")]
-    bars = per_bar(ticks, 1, part.alias("part"))
+    bars = per_bar(ticks, 1, F.struct(*mergeable_aggregates()).alias("part"))
     return bars.select("symbol", "event_ts", *parts, trade_date().alias("trade_date"))
 
 

@@ -49,7 +49,12 @@ class Lookup:
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All ``rows`` that match a row of ``keys``, and a few others, without shuffling them.
+    """All ``rows`` that match a row of ``keys``, and a few others, without shuffling them."""
+    return sift_apart(rows, keys)[0]
+
+
+def sift_apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys``, and those that surely do not.
 
     Each key sets one bit, chosen by its hash, in a bitmap of fixed size, which is broadcast. More
     keys only let more of the other rows through: about 3% at a million keys.
@@ -58,12 +63,10 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
         raise TypeError(f"{keys.columns} must have the same types on both sides to hash alike")
     word, bit = word_and_bit(F.pmod(F.xxhash64(*keys.columns), F.lit(_SIEVE_BITS)))
     sieve = keys.groupBy(word.alias("_word")).agg(set_bits(bit).alias("_bits"))
-    return (
-        rows.withColumn("_word", word)
-        .join(F.broadcast(sieve), "_word")
-        .where(F.getbit("_bits", bit) == 1)
-        .select(*rows.columns)
-    )
+    hashed = rows.select(F.struct("*").alias("_row"), word.alias("_word"), bit.alias("_bit"))
+    looked_up = hashed.join(F.broadcast(sieve), "_word", "left")
+    passes = (F.getbit("_bits", "_bit") == 1).eqNullSafe(True)
+    return looked_up.where(passes).select("_row.*"), looked_up.where(~passes).select("_row.*")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -57,13 +57,13 @@ def inspect_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick records that describe a trade, as typed rows with event and ingest timestamps."""
-    return ticks.timestamped_ticks(DataFolder(spark, data_dir).read_spread("tick_records"))
+    return ticks.timestamped_ticks(DataFolder(spark, data_dir).read("tick_records"))
 
 
 def quarantine_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick record that can reach no bar, with the reason and the fields at fault."""
-    records = DataFolder(spark, data_dir).read_spread("tick_records")
-    stored = ingest.quarantine_ticks(records, scratch_folder(spark, "quarantine"))
+    records = DataFolder(spark, data_dir).read("tick_records")
+    stored = ingest.quarantine_ticks(records, scratch_folder(spark, "quarantine"), label="topic")
     raw_value = F.col("record_value").cast("string").alias("raw_value")
     return stored.select("record_offset", "reason", "bad_fields", raw_value)
 
@@ -71,7 +71,7 @@ def quarantine_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive republished as keyed JSON, each record beside the tick that it decodes to."""
     data, topic = DataFolder(spark, data_dir), scratch_folder(spark, "ticks")
-    ingest.republish_ticks(data.read_spread("ticks"), topic, label="archive")
+    ingest.republish_ticks(data.read("ticks"), topic, label="archive")
     return _published_ticks(spark, topic).select("record_key", "record_value", *TICK_FIELDS)
 
 

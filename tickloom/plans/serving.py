@@ -16,8 +16,8 @@ from tickloom.streaming.runner import Run, await_all
 def route_result_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar and forecast record reaches a listed symbol, and why not if it doesn't."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "routing")
-    topics = data.read_spread("bar_records"), data.read_spread("forecast_records")
-    routed = ingest.route_results(*topics, data.universe(), out)
+    topics = data.read("bar_records"), data.read("forecast_records")
+    routed = ingest.route_results(*topics, data.universe(), out, label="stored-topics")
     return routed.select("topic", "record_offset", "symbol", "status")
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.files import Location, NewFolder
 
-_NUMBER_DIGITS = 12
-_NUMBERED = "[0-9]" * _NUMBER_DIGITS
+_LABEL = "_label"
 
 
 class DeliveryFolder:
@@ -17,12 +16,17 @@ class DeliveryFolder:
 
     A delivery becomes visible all at once, by renaming, and a label is delivered at most once.
     That makes appending from ``foreachBatch`` safe when a micro-batch is run again.
+
+    Deliveries are numbered without gaps and labels leave a marker each, so a writer only asks
+    whether a few names exist. It never lists the folder, however long that has grown.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self.root = Location(spark, path)
         self._schema = schema
+        self._markers = self.root / "_labels"
+        self._seen = 0
 
     def create(self) -> None:
         """Make the folder, so that readers can attach before the first delivery."""
@@ -34,8 +38,7 @@ class DeliveryFolder:
 
     def read_newest(self) -> DataFrame:
         """The newest delivery, or whatever the folder holds if it has received none."""
-        newest = self.root.last_name(f"{_NUMBERED}-*")
-        return self._read(self.root / newest if newest else self.root)
+        return self._read(self._delivery(self._count()) if self._count() else self.root)
 
     def read_stream(self, **options: object) -> DataFrame:
         """The rows as a stream, with further ``options`` for Spark's file source."""
@@ -44,7 +47,7 @@ class DeliveryFolder:
 
     def holds(self, label: str) -> bool:
         """Whether rows have been delivered under ``label``."""
-        return self.root.last_name(f"{_NUMBERED}-{label}") is not None
+        return (self._markers / label).exists() or label == self._newest_label()
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Deliver ``rows``, unless there are none or ``label`` has been delivered before.
@@ -52,8 +55,8 @@ class DeliveryFolder:
         The rows are computed in any case, because a stateful stream saves its state only when
         its micro-batch is consumed.
         """
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        if not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"a label is a word that may hold '.' and '-', not {label!r}")
         draft = NewFolder(self.root, f"_draft-{uuid.uuid4().hex}")
         try:
             # A partition's folder is only made for a row, which reveals an empty delivery for free.
@@ -61,12 +64,32 @@ class DeliveryFolder:
             writer.mode("append").parquet(draft.path)
             written = draft / "delivery=rows"
             if written.exists() and not self.holds(label):
-                newest = self.root.last_name(f"{_NUMBERED}-*") or "0"
-                number = int(newest[:_NUMBER_DIGITS]) + 1
-                written.rename_to(self.root / f"{number:0{_NUMBER_DIGITS}d}-{label}")
+                # The newest delivery is its own marker, so one rename commits rows and label.
+                if previous := self._newest_label():
+                    (self._markers / previous).ensure_folder()
+                (written / _LABEL).create_text(label)
+                written.rename_to(self._delivery(self._count() + 1))
         finally:
             draft.remove()
 
+    def _delivery(self, number: int) -> Location:
+        return self.root / f"{number:012d}"
+
+    def _count(self) -> int:
+        """The number of the newest delivery, by doubling and halving steps from the last seen."""
+        step = 1
+        while step:
+            if self._delivery(self._seen + step).exists():
+                self._seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._seen
+
+    def _newest_label(self) -> str | None:
+        count = self._count()
+        return (self._delivery(count) / _LABEL).read_text() if count else None
+
     def _read(self, folder: Location) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(folder.path)

@@ -4,18 +4,22 @@ Overwriting Parquet in place deletes the old rows before the new ones are safe,
 what it overwrites. Here every write goes to a new ``version=N`` folder and takes effect when a
 small index, which names the current version of each partition, appears in it. An interrupted
 write changes nothing, and partitions that a write does not touch are not copied.
+
+The versions lie in ``_versions``, which Spark does not look into. Reading a table's folder as plain
+Parquet therefore finds nothing, instead of every version's copy of a row.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.joins import sift_apart
 from tickloom.sources.files import Location, NewFolder
 
 _INDEX = "_index.json"
@@ -26,21 +30,14 @@ GRACE_WRITES = 10
 class Table:
     """A table with one writer at a time, optionally divided by a date, a number or a plain word.
 
-    Rebalancing costs a shuffle, but gives small partitions one file each and splits large ones
-    over many tasks. Without it, every task writes a file to every partition that it meets.
+    New rows are rebalanced, which gives small partitions one file each and splits large ones over
+    many tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        rebalance: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
-        self._root = Location(spark, path)
+        self._root = Location(spark, path) / "_versions"
         self._partition_by = partition_by
-        self._rebalance = rebalance
         self._own_versions: dict[str, NewFolder] = {}
         self._recently_live: deque[set[str]] = deque(maxlen=GRACE_WRITES)
 
@@ -61,17 +58,20 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame, also_clear: Iterable[object] = ()) -> list[str]:
+    def replace(
+        self, rows: DataFrame, also_clear: Iterable[object] = (), keep: DataFrame | None = None
+    ) -> list[str]:
         """Replace the partitions that occur in ``rows``, or all of an undivided table.
 
         The partitions in ``also_clear`` are replaced even if ``rows`` has nothing for them.
+        ``keep`` holds stored rows of the replaced partitions, which are copied without a shuffle.
         Returns the values of the partitions written, as text.
         """
         index = self._index() or {"partition_by": self._partition_by, "parts": {}}
         if index["partition_by"] != self._partition_by:
             raise ValueError(f"{self._root.path} is divided by {index['partition_by']}")
         version, folder = self._new_version()
-        written = self._write(rows, folder)
+        written = self._write(rows, keep, folder)
 
         cleared = {f"{self._partition_by}={value}" for value in also_clear}
         parts = {part: home for part, home in index["parts"].items() if part not in cleared}
@@ -82,16 +82,27 @@ class Table:
         self._release_own_versions({version, *parts.values()})
         return [part.partition("=")[2] for part in written if part]
 
-    def merge(self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: rewrite the partitions that ``increment`` touches as ``combine(old + new)``."""
-        rows = increment
-        if self.exists():
-            stored = self.read()
-            if self._partition_by:
-                touched = increment.select(self._partition_by).distinct().collect()
-                stored = stored.where(F.col(self._partition_by).isin([row[0] for row in touched]))
-            rows = stored.select(*increment.columns).unionByName(increment)
-        self.replace(combine(rows))
+    def merge(
+        self,
+        increment: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
+    ) -> None:
+        """Rewrite the partitions that ``increment`` touches as ``combine(old + new)``.
+
+        If ``combine`` works per ``keys``, name them: the old rows of other keys then pass it by.
+        """
+        if not self.exists():
+            self.replace(combine(increment))
+            return
+        affected, others = self._affected_by(increment, keys)
+        self.replace(combine(affected.select(*increment.columns).union(increment)), keep=others)
+
+    def upsert(self, increment: DataFrame, keys: Sequence[str]) -> None:
+        """Put the rows of ``increment`` in the place of any stored rows with their ``keys``."""
+        affected, others = self._affected_by(increment, keys)
+        unchanged = affected.join(increment, list(keys), "left_anti")
+        self.replace(increment.unionByName(unchanged), keep=others)
 
     def unused_versions(self) -> list[str]:
         """Folders that no new reader needs. Those of earlier runs are left to housekeeping."""
@@ -102,6 +113,16 @@ class Table:
         older = [version for version in self._root.names("version=*") if version < current]
         return [(self._root / version).path for version in older if version not in live]
 
+    def _affected_by(
+        self, increment: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Of the touched partitions, the rows that may have the increment's keys, and the rest."""
+        stored = self.read()
+        if self._partition_by:
+            touched = increment.select(self._partition_by).distinct().collect()
+            stored = stored.where(F.col(self._partition_by).isin([row[0] for row in touched]))
+        return sift_apart(stored, increment.select(*keys)) if keys else (stored, None)
+
     def _current_version(self) -> str | None:
         newest_first = reversed(self._root.names("version=*"))
         return next((name for name in newest_first if (self._root / name / _INDEX).exists()), None)
@@ -116,14 +137,14 @@ class Table:
         self._own_versions[version] = NewFolder(self._root, version)
         return version, self._own_versions[version]
 
-    def _write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        if self._partition_by is None:
-            rows.write.mode("append").parquet(folder.path)
-            return [""]
-        if self._rebalance:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.partitionBy(self._partition_by).mode("append").parquet(folder.path)
-        return folder.names(f"{self._partition_by}=*")
+    def _write(self, rows: DataFrame, keep: DataFrame | None, folder: NewFolder) -> list[str]:
+        division = [self._partition_by] if self._partition_by else []
+        if division:
+            rows = rows.hint("rebalance", *division)
+        if keep is not None:
+            rows = rows.unionByName(keep)
+        rows.write.partitionBy(division).mode("append").parquet(folder.path)
+        return folder.names(f"{self._partition_by}=*") if division else [""]
 
     def _release_own_versions(self, live: set[str]) -> None:
         self._recently_live.append(live)
