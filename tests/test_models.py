@@ -14,6 +14,7 @@ from tickloom.models import direction, regimes
 from tickloom.models.arima import forecast_batch
 from tickloom.models.autoregression import fit_autoregression
 from tickloom.models.garch import fit_garch
+from tickloom.models.outliers import without_bad_prints
 from tickloom.models.seasonal import seasonal_trend_forecast
 from tickloom.operators import forecasting
 
@@ -62,7 +63,31 @@ def test_arima_ignores_bad_prints_but_follows_a_new_level():
     line = 100 + 0.01 * np.arange(31)
     misprinted, shifted = line[:30].copy(), np.where(np.arange(30) < 18, 100.0, 150.0)
     misprinted[[0, 11, 12, 28]] = 900.0, 0.0, -100.0, 5.0
-    assert fit([misprinted, shifted], horizon=1)[0].ravel() == pytest.approx([100.3, 150], abs=0.02)
+    cleaned = without_bad_prints(np.array([misprinted, shifted]), np.full(2, 30))
+    assert fit(cleaned, horizon=1)[0].ravel() == pytest.approx([100.3, 150], abs=0.02)
+
+
+def test_a_repeating_pulse_is_fitted_unedited_unless_cleaning_is_asked_for(spark):
+    pulses = [100.0, 100.0, 100.0, 105.0, 100.0] * 6
+    rows = frame(spark, "past_30 array<double>", [(pulses,)])
+    [(unedited,)], [(cleaned,)] = (
+        rows_of(forecasting.with_arima_forecast(rows, clean=clean), "forecast")
+        for clean in (False, True)
+    )
+    assert unedited == pytest.approx(fit([pulses])[0][0]) and cleaned == [100.0] * 30
+    assert np.mean(unedited) == pytest.approx(101, abs=0.1)
+
+
+def test_padding_does_not_change_a_forecast():
+    walks = np.random.default_rng(3).normal(size=(50, 33)).cumsum(axis=1)
+    padded, _ = forecast_batch(np.pad(walks, ((0, 0), (31, 0))), np.full(50, 33), 30)
+    assert padded == pytest.approx(fit(walks)[0])
+
+
+def test_regimes_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_lloyd_pass", lambda _, old, __: [(x + 1, y) for x, y in old])
+    with pytest.raises(RuntimeError, match="not settled"):
+        regimes.fit_regimes(frame(spark, "spread double, trend double", [(0.0, 0.0)]))
 
 
 def test_both_forecasters_answer_unfit_histories_alike(spark):
@@ -91,8 +116,9 @@ def test_a_solver_error_fails_only_the_row_that_caused_it(monkeypatch):
 
     monkeypatch.setattr(forecasting, "forecast_batch", fragile)
     flat = np.arange(1.0, 6.0)[:, None].repeat(32, axis=1)
-    forecasts, _ = forecasting._fit_isolated(flat, np.full(5, 32), 1)
+    forecasts, _, errors = forecasting._fit_isolated(flat, np.full(5, 32), 1)
     assert is_close(forecasts.ravel().tolist(), [1.0, 2.0, math.nan, 4.0, 5.0])
+    assert [error is None for error in errors] == [True, True, False, True, True]
 
 
 def test_garch_recovers_the_parameters_of_a_known_process(spark):

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import SECONDS_PER_DAY, add_seconds, trade_date
+from tickloom.functions.times import SECONDS_PER_DAY, add_seconds, period_end, trade_date
+from tickloom.jobs.fit_log import FitLog
 from tickloom.operators.bars import ohlcv_bars
 from tickloom.operators.forecasting import forecast_windows
+from tickloom.operators.symbols import chosen_ticks, is_chosen, select_symbols
 from tickloom.operators.ticks import usable_ticks
 from tickloom.settings import Analysis
 from tickloom.sources.tables import Table
@@ -25,6 +27,7 @@ def backfill(
     analysis: Analysis = Analysis(),
     first_date: date | None = None,
     last_date: date | None = None,
+    fit_log: str | None = None,
 ) -> DataFrame:
     """Rebuild the archive's dates, or those within the given ones, and return all forecasts.
 
@@ -33,8 +36,12 @@ def backfill(
     dates if the archive holds only strays of some. Between a given first and last date, a date
     without ticks is emptied. Windows that reach back over midnight take their earlier bars from
     the bar table; after changing a date's last bars, rebuild the next date too.
+
+    A run for chosen symbols replaces only their rows. Failed fits go to ``fit_log``, by default
+    ``_logs/failed-fits`` in the forecast table.
     """
     ticks = usable_ticks(spark.read.schema(schemas.TICK).parquet(archive))
+    ticks = chosen_ticks(ticks, analysis.symbols)
     if first_date:
         ticks = ticks.where(F.col("event_time") >= _first_bar_ms(first_date, analysis))
     if last_date:
@@ -45,15 +52,36 @@ def backfill(
     bars = Table(spark, bar_table, "trade_date")
     dated_bars = ohlcv_bars(ticks, size).withColumn("trade_date", trade_date(bar_seconds=size))
     named = _dates_between(first_date, last_date) if first_date and last_date else []
-    dates = [date.fromisoformat(day) for day in bars.replace(dated_bars, also_clear=named)]
+    if analysis.symbols is not None:
+        days = ticks.select(trade_date(period_end(F.col("event_time"), size), size)).distinct()
+        named += [day for [day] in days.collect()]
+    dates = _replace(bars, dated_bars, named, analysis)
 
     forecasts = Table(spark, forecast_table, "trade_date")
-    windows = forecast_windows(_bars_behind(bars.read(), dates, analysis), analysis)
-    dated = windows.withColumn("trade_date", trade_date(add_seconds("event_ts", -size), size))
-    forecasts.replace(dated.where(F.col("trade_date").isin(dates)), also_clear=dates + named)
+    own_bars = select_symbols(_bars_behind(bars.read(), dates, analysis), analysis.symbols)
+    rebuilt = F.col("trade_date").isin(dates) & is_chosen("symbol", analysis.symbols)
+    fitted = as_stored(forecast_windows(own_bars, analysis), size).where(rebuilt)
+    _replace(forecasts, fitted, dates + named, analysis)
+    log = FitLog(spark, fit_log or f"{forecast_table}/_logs/failed-fits")
+    log.record_unless_known(forecasts.read().where(rebuilt))
     return forecasts.read()
 
 
+def as_stored(fitted: DataFrame, bar_seconds: int) -> DataFrame:
+    """Forecast windows as rows of the forecast table."""
+    day = trade_date(add_seconds("event_ts", -bar_seconds), bar_seconds)
+    return fitted.select(*schemas.PUBLISHED_FORECAST_FIELDS, "message", day.alias("trade_date"))
+
+
+def _replace(table: Table, rows: DataFrame, dates: list[date], analysis: Analysis) -> list[date]:
+    """Replace ``dates`` and those of ``rows``, but not the rows of symbols that were not chosen."""
+    others = None
+    if analysis.symbols is not None and table.exists():
+        on_dates = table.read().where(F.col("trade_date").isin(dates))
+        others = on_dates.where(~is_chosen("symbol", analysis.symbols))
+    return [date.fromisoformat(day) for day in table.replace(rows, also_clear=dates, keep=others)]
+
+
 def _dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.operators import results
-from tickloom.operators.bars import ohlcv_bars
-from tickloom.operators.forecasting import forecast_windows
-from tickloom.operators.symbols import Universe
+from tickloom.operators.bars import merge_parts, mergeable_aggregates, per_bar
+from tickloom.operators.features import changed_features, near_changes
+from tickloom.operators.forecasting import forecast_features
+from tickloom.operators.symbols import Universe, select_symbols
 from tickloom.operators.ticks import ticks_from_records
 from tickloom.settings import Analysis
+from tickloom.sources.deliveries import DeliveryFolder
+from tickloom.sources.files import Location
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import store
 from tickloom.sources.topics import FolderTopic
@@ -27,7 +31,8 @@ def replay_feed(
 
     The stages share only the topics ``ticks``, ``bars`` and ``forecasts`` under ``output``. Bad
     frames go to ``quarantine``, and the results of symbols that are not listed to ``unlisted``.
-    A second run publishes nothing unless frames were added, and then it publishes revisions.
+    A second run publishes nothing unless frames were added, and then only the bars and windows that
+    those touch.
     """
     run = Run(f"{output}/progress", drain=True)
     await_all(start_ingest(spark, frames, f"{output}/ticks", f"{output}/quarantine", run))
@@ -35,25 +40,54 @@ def replay_feed(
     ticks, bars, forecasts = (
         FolderTopic(spark, f"{output}/{name}") for name in ("ticks", "bars", "forecasts")
     )
-    _analyse(ticks, bars, forecasts, analysis)
+    _analyse(ticks, bars, forecasts, Location(spark, output) / "analysis", analysis)
 
     summary = store(_summarise(bars.read(), forecasts.read()), f"{output}/summary")
     unlisted = universe.mark_listed(summary).where(~F.col("listed")).drop("listed")
     store(unlisted, f"{output}/unlisted")
-    return universe.symbols.join(summary, "symbol", "left").fillna(0, ["bars"])
+    listed = select_symbols(universe.symbols, analysis.symbols)
+    return listed.join(summary, "symbol", "left").fillna(0, ["bars"])
 
 
 def _analyse(
-    ticks: FolderTopic, bars: FolderTopic, forecasts: FolderTopic, analysis: Analysis
+    ticks: FolderTopic,
+    bars: FolderTopic,
+    forecasts: FolderTopic,
+    state: Location,
+    analysis: Analysis,
 ) -> None:
     """Publish in batch: the feed has ended, so its last bars need not wait for a watermark."""
-    label = f"ticks-before.{ticks.next_offset()}"
-    if bars.holds(label) and forecasts.holds(label):
+    end, done = ticks.next_offset(), state / "published-before"
+    published = max(map(int, done.names("*")), default=None)
+    if published == end:
         return
-    trades = ticks_from_records(ticks.read()).withColumn("symbol", F.upper("symbol"))
-    with cached(ohlcv_bars(trades, analysis.bar_seconds)) as built:
-        bars.publish(results.encode_results(built), label)
-        forecasts.publish(results.encode_results(forecast_windows(built, analysis)), label)
+    label, window = f"ticks-before.{end}", (analysis.lookback, analysis.bar_seconds)
+    is_new = F.lit(True) if published is None else F.col("before") > published
+    parts = near_changes(_bar_parts(ticks, end, state / "parts", analysis), is_new, *window)
+    with cached(merge_parts(parts, F.max("before").alias("before"))) as built:
+        bars.publish(results.encode_results(built.where(is_new).drop("before")), label)
+        fitted = forecast_features(changed_features(built, is_new, *window), analysis)
+        sent = fitted.select(*schemas.PUBLISHED_FORECAST_FIELDS)
+        forecasts.publish(results.encode_results(sent), label)
+    (done / str(end)).ensure_folder()
+
+
+def _bar_parts(ticks: FolderTopic, end: int, place: Location, analysis: Analysis) -> DataFrame:
+    """What each run's ticks, those ``before`` an offset, add to their bars. None is read twice."""
+
+    def parts_of(records: DataFrame) -> DataFrame:
+        trades = select_symbols(ticks_from_records(records), analysis.symbols)
+        upper = trades.withColumn("symbol", F.upper("symbol"))
+        parts = per_bar(upper, analysis.bar_seconds, *mergeable_aggregates())
+        return parts.withColumn("before", F.lit(end).cast("bigint"))
+
+    records = ticks.read()
+    folder = DeliveryFolder(place.spark, place.path, parts_of(records).schema.toDDL())
+    folder.create()
+    if last := folder.read_newest().first():
+        records = records.where(F.col("record_offset") >= last.before)
+    folder.append(parts_of(records), f"ticks-before.{end}")
+    return folder.read()
 
 
 def _summarise(bar_records: DataFrame, forecast_records: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The order is chosen as in Hyndman and Khandakar (2008): KPSS tests decide how often to difference,
 and a stepwise search minimises AICc. Candidates are estimated by the three regressions of Hannan
-and Rissanen (1982), which need no iterative optimiser and so run on all rows together. Bad prints
-are treated as additive outliers and taken out first.
+and Rissanen (1982), which need no iterative optimiser and so run on all rows together.
 
 Every matrix has one history per row, aligned to the right and padded with zeros. Rows never mix,
 so a history gets the same forecast in any batch.
@@ -11,8 +10,6 @@ so a history gets the same forecast in any batch.
 
 import numpy as np
 
-from tickloom.models.outliers import without_bad_prints
-
 MAX_DIFFERENCES = 2
 MAX_TERMS = 5
 KPSS_CRITICAL_VALUE = 0.463  # level stationarity at the 5% level
@@ -35,7 +32,7 @@ def forecast_batch(
     """The next ``horizon`` values and the order (p, d, q) of each row; not finite on failure."""
     with np.errstate(all="ignore"):
         last = histories[:, -1:]
-        offsets = _keep_last(without_bad_prints(histories, lengths) - last, lengths)
+        offsets = _keep_last(histories - last, lengths)
         scale = np.abs(offsets).max(axis=1, keepdims=True)
         levels = np.nan_to_num(offsets / scale)
 
@@ -86,7 +83,7 @@ def _search(series: np.ndarray, n: np.ndarray, d: np.ndarray) -> dict[str, np.nd
     has_mean = [d == 0, d <= 1]
     means = [np.where(wanted, series.sum(axis=1) / n, 0.0) for wanted in has_mean]
     centred = [_keep_last(series - mean[:, None], n) for mean in means]
-    rough_shocks = [_long_ar_residuals(values) for values in centred]
+    rough_shocks = [_long_ar_residuals(values, n) for values in centred]
 
     best = {
         "score": np.full(count, np.inf),
@@ -119,8 +116,11 @@ def _aicc(error: np.ndarray, n: np.ndarray, parameters: np.ndarray) -> np.ndarra
     return n * np.log(error / n + NOISE_FLOOR) + 2 * parameters * n / (n - parameters - 1)
 
 
-def _long_ar_residuals(series: np.ndarray) -> np.ndarray:
-    design = _lags(series, min(16, int(np.sqrt(series.shape[1]))), series, 0)
+def _long_ar_residuals(series: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Each row is regressed on as many lags as the square root of its own length."""
+    lags = min(16, int(np.sqrt(series.shape[1])))
+    design = _lags(series, lags, series, 0)
+    design[np.arange(1, lags + 1) ** 2 > n[:, None]] = 0.0
     return series - _combine(_regress(design, series), design)
 
 

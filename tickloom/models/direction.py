@@ -78,14 +78,17 @@ def split_by_time(
     return examples.where(is_training), examples.where(~is_training)
 
 
-def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit a lightly regularised logistic regression."""
+def train_classifier(examples: DataFrame, max_iterations: int = 200) -> PipelineModel:
+    """Fit a lightly regularised logistic regression, and raise if that does not converge."""
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=1e-3, maxIter=max_iterations, tol=1e-4),
     ]
     labelled = examples.withColumn("label", F.col("went_up").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
+    model = Pipeline(stages=stages).fit(labelled)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the classifier has not converged after {max_iterations} iterations")
+    return model
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -56,18 +56,24 @@ def fit_regimes(shapes: DataFrame, regimes: int = REGIMES) -> DataFrame:
     cell = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in ("spread", "trend")]
     cells = shapes.groupBy(*cell).agg(F.avg("spread"), F.avg("trend"), F.count("*")).collect()
     summary = np.array([row[-3:] for row in sorted(cells)])
-    centres = _best_start(summary[:, :2], summary[:, 2], regimes) if cells else []
-    for _ in range(_MAX_PASSES if centres else 0):
-        moved = _lloyd_pass(shapes, centres, regimes)
-        if len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= TOLERANCE:
-            break
-        centres = moved
+    centres = []
+    if cells:
+        centres = _settled(shapes, _best_start(summary[:, :2], summary[:, 2], regimes), regimes)
 
     rows = F.array(*_centre_structs(sorted(centres)))
     typed = rows.cast("array<struct<regime int, centre_spread double, centre_trend double>>")
     return shapes.sparkSession.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 
+def _settled(shapes: DataFrame, centres: list[Point], regimes: int) -> list[Point]:
+    for _ in range(_MAX_PASSES):
+        moved = _lloyd_pass(shapes, centres, regimes)
+        if len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= TOLERANCE:
+            return centres
+        centres = moved
+    raise RuntimeError(f"the regimes have not settled after {_MAX_PASSES} passes")
+
+
 def label_regimes(shapes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``regime`` and the position of each window's nearest centre."""
     points = [(row.centre_spread, row.centre_trend) for row in sorted(centres.collect())]

@@ -32,12 +32,17 @@ _UPPER = np.triu_indices(_TERMS + 1)
 
 
 def seasonal_trend_forecast(
-    bars: DataFrame, horizon: int = settings.HORIZON, min_bars: int = MIN_BARS
+    bars: DataFrame,
+    horizon: int = settings.HORIZON,
+    min_bars: int = MIN_BARS,
+    *,
+    clean: bool = True,
 ) -> DataFrame:
     """The next ``horizon`` seconds of each symbol with at least ``min_bars`` positive closes.
 
     ``forecast_value`` is ``last_close * exp(trend + seasonal)``; ``lower`` and ``upper`` enclose
-    95% of the random walk. ``bars`` is the length of the history.
+    95% of the random walk. ``bars`` is the length of the history. With ``clean``, the fit sees the
+    closes ``without_bad_prints``.
     """
     seconds = F.transform("points", lambda point: F.unix_seconds(point["event_ts"]))
     blocks = materialise(
@@ -61,10 +66,12 @@ def seasonal_trend_forecast(
         F.sum("count").over(of_symbol).alias("bars"),
     ).where(F.col("bars") >= min_bars)
 
-    moments = per_block(_block_moments, "array<double>")
+    moments = per_block(_block_moments, "array<double>")(
+        "closes", "seconds", "close_before", "second_before", F.lit(clean)
+    )
     totals = (
         blocks.join(context, ["symbol", "block"])
-        .withColumn("moments", once(moments("closes", "seconds", "close_before", "second_before")))
+        .withColumn("moments", once(moments))
         .select("symbol", F.posexplode("moments").alias("cell", "moment"))
         .groupBy("symbol", "cell")
         .agg(F.sum("moment").alias("moment"))
@@ -107,10 +114,15 @@ def _basis(seconds: np.ndarray) -> np.ndarray:
 
 
 def _block_moments(
-    closes: np.ndarray, seconds: np.ndarray, close_before: float | None, second_before: int | None
+    closes: np.ndarray,
+    seconds: np.ndarray,
+    close_before: float | None,
+    second_before: int | None,
+    clean: bool,
 ) -> np.ndarray:
     """One block's share of the normal equations, including the change that leads into it."""
-    [closes] = without_bad_prints(closes[None], np.array([len(closes)]))
+    if clean:
+        [closes] = without_bad_prints(closes[None], np.array([len(closes)]))
     if close_before is not None:
         closes, seconds = np.append(close_before, closes), np.append(second_before, seconds)
     changes = np.diff(np.column_stack([_basis(seconds), np.log(closes)]), axis=0)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import settings
-from tickloom.functions.numbers import is_finite
+from tickloom.functions.numbers import floor_div, is_finite
 from tickloom.functions.times import add_seconds, bar_slot
+from tickloom.operators.joins import sift
 from tickloom.operators.scans import look_around, periods_ago
 
 MAX_FILLED_GAP = 5
@@ -59,6 +60,25 @@ def rolling_features(
     return complete_windows(bars, aggregates, lookback, bar_seconds)
 
 
+def near_changes(bars: DataFrame, changed: Column, lookback: int, bar_seconds: int) -> DataFrame:
+    """The rows that can share a window with a ``changed`` one, and few others; unshuffled."""
+    stretch = F.col("_stretch")
+    placed = bars.withColumn("_stretch", floor_div(bar_slot(bar_seconds), lookback))
+    around = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("_stretch")
+    return sift(placed, placed.where(changed).select("symbol", around)).drop("_stretch")
+
+
+def changed_features(
+    bars: DataFrame, changed: Column, lookback: int, bar_seconds: int, **extra: Column
+) -> DataFrame:
+    """``rolling_features``, and ``extra`` aggregates, of the windows with a ``changed`` bar."""
+    aggregates = {"past_30": F.collect_list("close"), **_moments(), **extra}
+    windows = complete_windows(
+        bars, {**aggregates, "_changed": F.bool_or(changed)}, lookback, bar_seconds
+    )
+    return windows.where("_changed").drop("_changed")
+
+
 def fill_gaps(
     bars: DataFrame, max_gap: int = MAX_FILLED_GAP, bar_seconds: int = settings.BAR_SECONDS
 ) -> DataFrame:

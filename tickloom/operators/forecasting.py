@@ -1,7 +1,8 @@
 """Price forecasts: one independent model per history, fitted in parallel over all rows.
 
 A history that cannot be fitted never stops a job. A null history gives an empty forecast; one
-that is too short, is not finite or defeats the model gives a forecast of NaNs.
+that is too short, is not finite or defeats the model gives a forecast of NaNs. Its status and a
+message tell why.
 """
 
 import math
@@ -16,15 +17,21 @@ from tickloom import settings
 from tickloom.functions.messages import once
 from tickloom.functions.numbers import all_finite
 from tickloom.models.arima import forecast_batch
+from tickloom.models.outliers import without_bad_prints
 from tickloom.operators.bars import closing_bars
 from tickloom.operators.features import rolling_features
 from tickloom.schemas import FORECAST_FIELDS
 from tickloom.session import ship_code_with_tasks, task_count
 from tickloom.settings import Analysis
 
-_FIT = "struct<forecast array<double>, p int, d int, q int>"
+_FIT = "struct<forecast array<double>, p int, d int, q int, error string>"
 # Values fitted together: enough to amortise NumPy's overhead, few enough to stay in the CPU cache.
 _VALUES_PER_CHUNK = 1 << 16
+_REFUSALS = {
+    "missing": "the history is null",
+    "short": f"the history has fewer than {settings.MIN_HISTORY} values",
+    "not_finite": "the history holds a null, NaN or infinite value",
+}
 
 
 def history_status(history: Column) -> Column:
@@ -55,9 +62,19 @@ def drift_forecast(history: Column, horizon: int = settings.HORIZON) -> Column:
 
 
 def with_arima_forecast(
-    rows: DataFrame, history: str = "past_30", horizon: int = settings.HORIZON
+    rows: DataFrame,
+    history: str = "past_30",
+    horizon: int = settings.HORIZON,
+    *,
+    clean: bool = True,
 ) -> DataFrame:
-    """Add ``forecast``, ``input_status`` and ``arima_order`` (p, d, q; null without a fit).
+    """Add ``forecast``, ``arima_order`` (p, d, q; null without a fit) and how the fit went.
+
+    ``input_status`` is the ``history_status``. ``forecast_status`` is the same, or ``failed`` if a
+    usable history got no finite forecast. Unless it is ``ok``, ``message`` names the cause.
+
+    With ``clean`` the model sees the history ``without_bad_prints``. That suits closes from a raw
+    feed, where one stray trade would dominate the fit. Turn it off where the spikes are real.
 
     Fitting costs far more than its input weighs, so the rows are first dealt evenly to all tasks
     instead of being partitioned by size or by symbol.
@@ -67,11 +84,12 @@ def with_arima_forecast(
     ship_code_with_tasks()
 
     def fit(histories: pa.Array) -> pa.Array:
-        return _fit_histories(histories, horizon)
+        return _fit_histories(histories, horizon, clean)
 
     values = F.col(history)
     fitted = F.arrow_udf(fit, _FIT)(F.when(F.col("input_status") == "ok", values))
-    forecast = F.col("_fit.forecast")
+    forecast, status, error = F.col("_fit.forecast"), F.col("input_status"), F.col("_fit.error")
+    refusal = F.map_from_arrays(F.lit(list(_REFUSALS)), F.lit(list(_REFUSALS.values())))[status]
     return (
         rows.repartition(task_count(rows.sparkSession))
         .withColumn("input_status", history_status(values))
@@ -79,14 +97,16 @@ def with_arima_forecast(
         .withColumns(
             {
                 "forecast": F.coalesce(forecast, _no_forecast(values, horizon)),
-                "arima_order": F.when(forecast.isNotNull(), F.col("_fit").dropFields("forecast")),
+                "arima_order": F.when(forecast.isNotNull(), F.struct("_fit.p", "_fit.d", "_fit.q")),
+                "forecast_status": F.when(error.isNull(), status).otherwise("failed"),
+                "message": F.coalesce(error, refusal),
             }
         )
         .drop("_fit")
     )
 
 
-def _fit_histories(histories: pa.Array, horizon: int) -> pa.Array:
+def _fit_histories(histories: pa.Array, horizon: int, clean: bool) -> pa.Array:
     """Fit an Arrow batch of histories, grouped into matrices of similar length."""
     lengths = pc.list_value_length(histories).fill_null(0).to_numpy().astype(np.int64)
     values = pc.list_flatten(histories).to_numpy(zero_copy_only=False)
@@ -95,6 +115,7 @@ def _fit_histories(histories: pa.Array, horizon: int) -> pa.Array:
 
     forecasts = np.full((len(lengths), horizon), np.nan)
     orders = np.zeros((len(lengths), 3), np.int32)
+    errors = np.full(len(lengths), None)
     for width in np.unique(widths[widths > 0]):
         group = np.flatnonzero(widths == width)
         chunks = min(len(group), math.ceil(len(group) * int(width) / _VALUES_PER_CHUNK))
@@ -102,40 +123,51 @@ def _fit_histories(histories: pa.Array, horizon: int) -> pa.Array:
             back = np.arange(width, 0, -1)
             padded = values.take(ends[rows, None] - back, mode="clip")
             padded[back > lengths[rows, None]] = 0.0
-            forecasts[rows], orders[rows] = _fit_isolated(padded, lengths[rows], horizon)
+            if clean:
+                with np.errstate(over="ignore"):
+                    padded = without_bad_prints(padded, lengths[rows])
+            fits = _fit_isolated(padded, lengths[rows], horizon)
+            forecasts[rows], orders[rows], errors[rows] = fits
 
     failed = pa.array(~np.isfinite(forecasts).all(axis=1))
     offsets = pa.array(np.arange(len(lengths) + 1, dtype=np.int32) * horizon)
     lists = pa.ListArray.from_arrays(offsets, pa.array(forecasts.ravel()), mask=failed)
-    return pa.StructArray.from_arrays([lists, *orders.T], ["forecast", "p", "d", "q"])
+    fields = [lists, *orders.T, pa.array(errors, pa.string())]
+    return pa.StructArray.from_arrays(fields, ["forecast", "p", "d", "q", "error"])
 
 
 def _fit_isolated(
     padded: np.ndarray, lengths: np.ndarray, horizon: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fit a matrix. If the solver gives up, halve it until only the guilty rows fail."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forecasts, orders and errors. If the solver gives up, halve until only guilty rows fail."""
     try:
-        return forecast_batch(padded, lengths, horizon)
-    except np.linalg.LinAlgError:
+        forecasts, orders = forecast_batch(padded, lengths, horizon)
+    except np.linalg.LinAlgError as error:
         if len(padded) == 1:
-            return np.full((1, horizon), np.nan), np.zeros((1, 3), int)
+            cause = np.array([f"the solver gave up: {error}"], object)
+            return np.full((1, horizon), np.nan), np.zeros((1, 3), int), cause
         halves = zip(np.array_split(padded, 2), np.array_split(lengths, 2))
-        forecasts, orders = zip(*(_fit_isolated(*half, horizon) for half in halves))
-        return np.vstack(forecasts), np.vstack(orders)
+        return tuple(map(np.concatenate, zip(*(_fit_isolated(*half, horizon) for half in halves))))
+    finite = np.isfinite(forecasts).all(axis=1)
+    return forecasts, orders, np.where(finite, None, "the fitted model's forecast is not finite")
 
 
 def forecast_windows(bars: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
-    """Features and an ARIMA forecast for every complete window of ``bars``, as published."""
+    """Features and an ARIMA forecast for every complete window of ``bars``."""
     features = rolling_features(bars, analysis.lookback, analysis.bar_seconds)
-    return with_arima_forecast(features, horizon=analysis.horizon).select(*FORECAST_FIELDS)
+    return forecast_features(features, analysis)
+
+
+def forecast_features(features: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
+    """``with_arima_forecast`` for windows, as ``analysis`` asks for it."""
+    return with_arima_forecast(features, horizon=analysis.horizon, clean=analysis.clean)
 
 
 def forecast_newest_windows(bars: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
     """As ``forecast_windows``, but only each symbol's newest complete window is fitted."""
     features = rolling_features(bars, analysis.lookback, analysis.bar_seconds)
     newest = features.groupBy("symbol").agg(F.max_by(F.struct("*"), "event_ts").alias("window"))
-    fitted = with_arima_forecast(newest.select("window.*"), horizon=analysis.horizon)
-    return fitted.select(*FORECAST_FIELDS)
+    return forecast_features(newest.select("window.*"), analysis).select(*FORECAST_FIELDS)
 
 
 def baseline_windows(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import settings
@@ -32,6 +32,20 @@ def default_symbols(entries: DataFrame, count: int = settings.DEFAULT_SYMBOL_COU
     return [entry.symbol for entry in entries.orderBy("list_pos").take(count)]
 
 
-def select_symbols(rows: DataFrame, symbols: Iterable[str]) -> DataFrame:
+def is_chosen(symbol: Column | str, symbols: Iterable[str] | None) -> Column:
+    """Whether ``symbol`` is one of ``symbols``, in any letter case. None chooses every symbol."""
+    if symbols is None:
+        return F.lit(True)
+    return F.upper(symbol).isin([F.upper(F.lit(chosen)) for chosen in symbols])
+
+
+def select_symbols(rows: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
     """The rows of the chosen symbols, in any letter case."""
-    return rows.where(F.upper("symbol").isin([F.upper(F.lit(symbol)) for symbol in symbols]))
+    return rows.where(is_chosen("symbol", symbols))
+
+
+def chosen_ticks(ticks: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
+    """The ticks of the chosen symbols, under their upper-case names. None changes nothing."""
+    if symbols is None:
+        return ticks
+    return select_symbols(ticks, symbols).withColumn("symbol", F.upper("symbol"))

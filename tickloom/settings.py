@@ -15,6 +15,7 @@ REFRESH_SECONDS = 10
 DEFAULT_SYMBOL_COUNT = 2
 FIRST_TRADES = 50
 FRAMES_PER_RUN = 1500
+CATCH_UP_FRAMES = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,17 @@ class Analysis:
     """How ticks become bars, features and forecasts.
 
     The feature columns keep their published names (``past_30``, ``sma_30``, ``vol_30``) for any
-    ``lookback``, so that subscribers need only one schema.
+    ``lookback``, so that subscribers need only one schema. With ``symbols``, the ticks of all other
+    symbols are dropped before any work is done, and those of a chosen one count in any letter case.
+    With ``clean``, forecasts ignore isolated bad prints; bars and features always show them.
     """
 
     bar_seconds: int = BAR_SECONDS
     lookback: int = LOOKBACK
     horizon: int = HORIZON
     lateness_seconds: int = LATENESS_SECONDS
+    symbols: tuple[str, ...] | None = None
+    clean: bool = True
 
     def __post_init__(self) -> None:
         least = {"bar_seconds": 1, "lookback": 2, "horizon": 1, "lateness_seconds": 0}

@@ -8,6 +8,7 @@ from tickloom import schemas
 from tickloom.functions.times import trade_date
 from tickloom.operators.bars import ohlcv_bars
 from tickloom.operators.results import encode_results
+from tickloom.operators.symbols import chosen_ticks
 from tickloom.operators.ticks import ticks_from_records, usable_ticks
 from tickloom.settings import Analysis
 from tickloom.sources.deliveries import DeliveryFolder
@@ -33,6 +34,11 @@ def with_lateness(ticks: DataFrame, seconds: int) -> DataFrame:
     return timed.withWatermark("event_ts", f"{seconds} seconds")
 
 
+def analysed_ticks(ticks: DataFrame, analysis: Analysis) -> DataFrame:
+    """The ticks of the chosen symbols, which alone move the watermark."""
+    return with_lateness(chosen_ticks(ticks, analysis.symbols), analysis.lateness_seconds)
+
+
 def start_live_bars(
     spark: SparkSession, tick_topic: str, bar_topic: str, run: Run, analysis: Analysis = Analysis()
 ) -> StreamingQuery:
@@ -40,7 +46,7 @@ def start_live_bars(
 
     When the watermark passes a bar's end its state is released, and later ticks for it are dropped.
     """
-    ticks = with_lateness(follow_ticks(spark, tick_topic, run), analysis.lateness_seconds)
+    ticks = analysed_ticks(follow_ticks(spark, tick_topic, run), analysis)
     records = encode_results(ohlcv_bars(ticks, analysis.bar_seconds))
     return runner.start_publishing(records, bar_topic, run, mode="update")
 
@@ -49,7 +55,7 @@ def start_final_bars(
     ticks: DataFrame, table: str, run: Run, analysis: Analysis = Analysis()
 ) -> StreamingQuery:
     """Append each bar of a tick stream to a table divided by date, once it can no longer change."""
-    bars = ohlcv_bars(with_lateness(ticks, analysis.lateness_seconds), analysis.bar_seconds)
+    bars = ohlcv_bars(analysed_ticks(ticks, analysis), analysis.bar_seconds)
     dated = bars.withColumn("trade_date", trade_date(bar_seconds=analysis.bar_seconds))
     return runner.start_appending(dated, table, run, "trade_date")
 

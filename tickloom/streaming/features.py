@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import schemas
+from tickloom import schemas, settings
 from tickloom.functions.times import bar_slot
+from tickloom.jobs.fit_log import FitLog
 from tickloom.operators.bars import closing_bars
 from tickloom.operators.features import rolling_features
-from tickloom.operators.forecasting import forecast_windows
+from tickloom.operators.forecasting import forecast_windows, with_arima_forecast
 from tickloom.operators.results import encode_results
+from tickloom.operators.symbols import select_symbols
 from tickloom.settings import Analysis
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
-from tickloom.sources.topics import open_topic
+from tickloom.sources.topics import follow_folder, open_topic
 from tickloom.streaming import runner
-from tickloom.streaming.bars import follow_final_bars, follow_ticks, with_lateness
+from tickloom.streaming.bars import analysed_ticks, follow_final_bars, follow_ticks
 from tickloom.streaming.runner import Run
 
 
@@ -69,7 +71,8 @@ def start_features(
     def write(bars: DataFrame, label: str) -> None:
         folder.append(rolling_features(bars, analysis.lookback, analysis.bar_seconds), label)
 
-    return _start_windows(follow_final_bars(spark, bar_table), run, analysis, write)
+    bars = select_symbols(follow_final_bars(spark, bar_table), analysis.symbols)
+    return _start_windows(bars, run, analysis, write)
 
 
 def start_forecasts(
@@ -78,17 +81,47 @@ def start_forecasts(
     forecast_topic: str,
     run: Run,
     analysis: Analysis = Analysis(),
+    fit_log: str | None = None,
 ) -> StreamingQuery:
     """Publish features and a forecast for each complete window, as soon as its last bar is final.
 
     Waiting for final bars costs the lateness allowance, and in return no revision of a bar is ever
-    counted as a further bar.
+    counted as a further bar. Failed fits go to ``fit_log``, by default beside the progress.
     """
-    topic = open_topic(spark, forecast_topic)
+    topic, log = open_topic(spark, forecast_topic), _fit_log(spark, fit_log, run)
     topic.create()
 
     def publish(bars: DataFrame, label: str) -> None:
-        topic.publish(encode_results(forecast_windows(bars, analysis)), label)
+        with cached(forecast_windows(bars, analysis)) as fitted:
+            topic.publish(encode_results(fitted.select(*schemas.PUBLISHED_FORECAST_FIELDS)), label)
+            log.record(fitted, label)
 
-    ticks = with_lateness(follow_ticks(spark, tick_topic, run), analysis.lateness_seconds)
+    ticks = analysed_ticks(follow_ticks(spark, tick_topic, run), analysis)
     return _start_windows(closing_bars(ticks, analysis.bar_seconds), run, analysis, publish)
+
+
+def start_history_forecasts(
+    spark: SparkSession,
+    histories: str,
+    forecast_topic: str,
+    run: Run,
+    fit_log: str | None = None,
+    horizon: int = settings.HORIZON,
+) -> StreamingQuery:
+    """Follow a folder of price histories and publish each one's forecast, fitted to it unedited."""
+    topic, log = open_topic(spark, forecast_topic), _fit_log(spark, fit_log, run)
+    topic.create()
+
+    def publish(batch: DataFrame, label: str) -> None:
+        with cached(with_arima_forecast(batch, "past_values", horizon, clean=False)) as fitted:
+            sent = fitted.select("history_id", "symbol", "event_ts", "forecast", "forecast_status")
+            topic.publish(encode_results(sent), label)
+            log.record(fitted, label, "past_values")
+
+    folder = DeliveryFolder(spark, histories, schemas.PRICE_HISTORY)
+    arrivals = follow_folder(folder, "history_id", run.subscription, run.progress)
+    return runner.start_batches(arrivals, run, publish)
+
+
+def _fit_log(spark: SparkSession, path: str | None, run: Run) -> FitLog:
+    return FitLog(spark, path or f"{run.progress}/failed-fits")

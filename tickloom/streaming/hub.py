@@ -16,15 +16,17 @@ def start_hub(
     forecast_topic: str,
     run: Run,
     analysis: Analysis = Analysis(),
+    fit_log: str | None = None,
 ) -> list[StreamingQuery]:
     """Start both outputs. Each has its own progress, so slow fits never hold back a bar.
 
     To go on after the source has deleted unread records, give ``run`` a subscription with
     ``fail_on_data_loss=False``.
     """
+    bars, forecasts = run.part("bars"), run.part("forecasts")
     return start_together(
-        lambda: start_live_bars(spark, tick_topic, bar_topic, run.part("bars"), analysis),
-        lambda: start_forecasts(spark, tick_topic, forecast_topic, run.part("forecasts"), analysis),
+        lambda: start_live_bars(spark, tick_topic, bar_topic, bars, analysis),
+        lambda: start_forecasts(spark, tick_topic, forecast_topic, forecasts, analysis, fit_log),
     )
 
 
@@ -35,6 +37,7 @@ def run_hub(
     forecast_topic: str,
     run: Run,
     analysis: Analysis = Analysis(),
+    fit_log: str | None = None,
 ) -> None:
     """Run both outputs until they have ended. If either fails, the other is stopped."""
-    await_all(*start_hub(spark, tick_topic, bar_topic, forecast_topic, run, analysis))
+    await_all(*start_hub(spark, tick_topic, bar_topic, forecast_topic, run, analysis, fit_log))

@@ -1,6 +1,6 @@
 """Streams that follow the result topics for a dashboard."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas, settings
 from tickloom.operators import results, views
-from tickloom.operators.symbols import Universe
+from tickloom.operators.symbols import Universe, select_symbols
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
 from tickloom.streaming.runner import Run
 
-REJECTED_RECORD = f"topic string, {schemas.RECORD}, symbol string, status string"
 TAILED_BAR = (
     "record_offset bigint, symbol string, t timestamp, open double, high double, low double, "
     "close double"
@@ -28,7 +27,8 @@ class DashboardViews:
     """The stored views: recent ``bars`` and ``forecasts``, ``headlines`` and ``rejected`` records.
 
     A view is the newest of its old rows and the new records, and the highest offset wins, so
-    neither a repeated batch nor the way the stream is cut into batches can change it.
+    neither a repeated batch nor the way the stream is cut into batches can change it. With
+    ``symbols``, only those are served; the records of others are neither kept nor rejected.
     """
 
     def __init__(
@@ -38,12 +38,16 @@ class DashboardViews:
         universe: Universe,
         bars_kept: int = settings.BARS_KEPT,
         forecasts_kept: int = settings.FORECASTS_KEPT,
+        symbols: Sequence[str] | None = None,
     ):
         self.bars = Table(spark, f"{folder}/bars")
         self.forecasts = Table(spark, f"{folder}/forecasts")
         self.headlines = Table(spark, f"{folder}/headlines")
-        self.rejected = DeliveryFolder(spark, f"{folder}/rejected", REJECTED_RECORD)
+        self.rejected = DeliveryFolder(spark, f"{folder}/rejected", schemas.ROUTED_RECORD)
+        if symbols is not None:
+            universe = Universe(select_symbols(universe.symbols, symbols))
         self._universe = universe
+        self._symbols = symbols
         self._bars_kept = bars_kept
         self._forecasts_kept = forecasts_kept
 
@@ -58,13 +62,14 @@ class DashboardViews:
         """Fold in a batch of records from both topics (see ``results.both_topics``)."""
         bars = results.assess_bars(records.where("topic = 'bars'"))
         forecasts = results.assess_forecasts(records.where("topic = 'forecasts'"))
-        assessed = self._universe.mark_listed(bars.unionByName(forecasts, allowMissingColumns=True))
+        together = bars.unionByName(forecasts, allowMissingColumns=True)
+        assessed = self._universe.mark_listed(select_symbols(together, self._symbols))
         routing = results.routing_status()
         status = F.when((routing == "kept") & ~F.col("usable"), "unusable").otherwise(routing)
 
         is_kept = F.col("status") == "kept"
         with cached(results.raw_only_if(assessed.withColumn("status", status), ~is_kept)) as routed:
-            rejected = routed.where(~is_kept).select(*schemas.names(REJECTED_RECORD))
+            rejected = routed.where(~is_kept).select(*schemas.names(schemas.ROUTED_RECORD))
             self.rejected.append(rejected, label)
             for view, topic, payload, limit in (
                 (self.bars, "bars", schemas.PRICE_FIELDS, self._bars_kept),
