@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tickloom.plans.catalog import QUERIES
+from tickloom.plans.inputs import Selection
 
 
 @pytest.fixture
 def plan_of(spark, awkward_dir):
-    def final_plan(name):
-        result = QUERIES[name](spark, awkward_dir)
+    def final_plan(name, symbols=None):
+        result = QUERIES[name](spark, Selection(awkward_dir, symbols))
         result.collect()
         plan = result._jdf.queryExecution().executedPlan().toString()
         return plan.partition("== Initial Plan ==")[0]
@@ -60,3 +61,15 @@ def test_ticks_are_sifted_before_their_one_shuffle_for_the_times_of_gaps(plan_of
 
 def test_each_window_is_fitted_once(plan_of):
     assert plan_of("arima_walk_forward").count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["rolling_features", "feed_health", "bar_revision_stats"])
+def test_chosen_symbols_are_filtered_below_the_first_shuffle(plan_of, name):
+    assert "AAA" in plan_of(name, symbols=("aaa",)).rpartition("Exchange ")[2]
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["ohlcv_bars"](session, awkward_dir)
+    assert session.conf.getAll == before

@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
 from tickloom.sources import scratch, tables
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.files import Location
-from tickloom.sources.spreading import spread
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
 
@@ -40,6 +40,33 @@ def test_an_interrupted_write_changes_nothing_and_can_be_repeated(spark, tmp_pat
     assert rows_of(table.read()) == [(1, 11)]
 
 
+def test_a_plain_read_of_a_rewritten_table_fails_instead_of_doubling_rows(spark, tmp_path):
+    for _ in range(2):
+        tables.store(frame(spark, ROW, [(1, 10)]), tmp_path, "day")
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_merge_combines_only_its_keys_and_shuffles_no_other_row(spark, tmp_path, monkeypatch):
+    table, seen = Table(spark, tmp_path, "day"), {}
+    table.replace(frame(spark, ROW, [(1, value) for value in range(50)] + [(2, 0)]))
+    replace = table.replace
+
+    def combine(rows):
+        seen["combined"] = rows_of(rows)
+        return rows.distinct()
+
+    def watched_replace(rows, keep):
+        seen["plan"] = keep._jdf.queryExecution().executedPlan().toString()
+        return replace(rows, keep=keep)
+
+    monkeypatch.setattr(table, "replace", watched_replace)
+    table.merge(frame(spark, ROW, [(1, 7), (1, 50)]), combine, ["value"])
+    assert seen["combined"] == [(1, 7), (1, 7), (1, 50)]
+    assert "Exchange" not in seen["plan"].partition("FileScan")[0]
+    assert rows_of(table.read()) == [(1, value) for value in range(51)] + [(2, 0)]
+
+
 def test_an_empty_table_keeps_its_schema_and_its_division(spark, tmp_path):
     empty = frame(spark, ROW, [])
     stored = tables.store(empty, tmp_path, "day")
@@ -50,13 +77,14 @@ def test_an_empty_table_keeps_its_schema_and_its_division(spark, tmp_path):
 
 def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "GRACE_WRITES", 2)
-    (tmp_path / "notes.txt").write_text("not the table's")
     tables.store(frame(spark, ROW, [(1, 0)]), tmp_path)
+    versions = tmp_path / "_versions"
+    (versions / "notes.txt").write_text("not the table's")
     table = Table(spark, tmp_path)
     for value in range(4):
         table.replace(frame(spark, ROW, [(1, value)]))
     kept = [f"version={number:09d}" for number in (1, 4, 5)]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", *kept]
+    assert sorted(path.name for path in versions.iterdir()) == ["notes.txt", *kept]
     assert [Path(path).name for path in table.unused_versions()] == kept[:2]
 
 
@@ -71,6 +99,22 @@ def test_a_label_is_delivered_once_and_a_failed_delivery_not_at_all(spark, tmp_p
     assert not folder.holds("empty")
 
 
+def test_a_publish_does_not_list_earlier_deliveries(spark, tmp_path, monkeypatch):
+    record = frame(spark, "record_key string, record_value string", [("k", "{}")])
+    FolderTopic(spark, tmp_path).publish(record, "first")
+    for number in range(2, 1001):
+        (tmp_path / f"{number:012d}").symlink_to(tmp_path / f"{1:012d}")
+    asked, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: asked.append(place) or exists(place))
+    monkeypatch.setattr(Location, "_matches", lambda *_: pytest.fail("a folder was listed"))
+
+    topic = FolderTopic(spark, tmp_path)
+    for label in ("second", "first", "second"):
+        topic.publish(record, label)
+    assert len(asked) < 80
+    assert max(path.name for path in tmp_path.glob("0*")) == f"{1001:012d}"
+
+
 def test_offsets_are_unique_and_rise_from_delivery_to_delivery(spark, tmp_path):
     for label in "ab":
         records = frame(spark, "record_key string, record_value string", [(label, "{}")] * 50)
@@ -114,20 +158,19 @@ def test_a_kafka_address_becomes_connector_options(spark):
 
 def test_kafka_rows_map_to_records_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = KafkaTopic.as_records(frame(spark, schema, [(b"k", b"v", 3, 17, at(0))]))
-    assert rows_of(records, "record_offset", "broker_ts") == [(17, at(0))]
-    assert rows_of(KafkaTopic.as_kafka_rows(records), "key", "value") == [(b"k", b"v")]
-
-
-@pytest.mark.parametrize(("size", "moved"), [(1 << 10, False), (2 << 20, True), (40 << 20, False)])
-def test_only_an_input_that_would_idle_cores_is_spread(spark, tmp_path, monkeypatch, size, moved):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    for folder, length in (("delivery", size), ("_draft", 40 << 20)):
-        (tmp_path / folder).mkdir()
-        with open(tmp_path / folder / "part", "wb") as file:
-            file.truncate(length)
-    rows = frame(spark, ROW, [(1, 10)])
-    assert (spread(rows, Location(spark, tmp_path), "value") is not rows) == moved
+    sent = [(b"k", b"v", 3, 17, at(0)), (b"k", b"v", 4, 17, at(1)), (b"k", b"v", 3, 18, at(2))]
+    records = KafkaTopic.as_records(frame(spark, schema, sent))
+    offsets, times = zip(*rows_of(records, "record_offset", "broker_ts"))
+    assert len(set(offsets)) == 3 and times == (at(0), at(1), at(2))
+    assert rows_of(KafkaTopic.as_kafka_rows(records), "key", "value") == [(b"k", b"v")] * 3
+
+
+def test_a_loop_frees_each_state_once_the_next_is_stored(spark):
+    stage = scratch.Stage()
+    first = stage.advance(frame(spark, ROW, [(1, 10)]))
+    second = stage.advance(first.withColumn("value", F.col("value") + 1))
+    assert rows_of(second) == [(1, 11)]
+    assert not any(Location(spark, file).exists() for file in first.inputFiles())
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -13,14 +13,17 @@ from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tests.builders import at, bar, forecast, frame, payload, records, rows_of, tick, topic, write
 from tickloom import schemas
+from tickloom.jobs.fit_log import FitLog
 from tickloom.operators import results
+from tickloom.operators.bars import ohlcv_bars
 from tickloom.operators.symbols import Universe
 from tickloom.operators.ticks import ticks_from_records
 from tickloom.settings import Analysis
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, Subscription
-from tickloom.streaming import bars, features, hub, ingest, monitors, serving
+from tickloom.streaming import bars, features, hub, ingest, monitors, runner, serving
+from tickloom.streaming.catch_up import catch_up
 from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.replay import by_arrival
 from tickloom.streaming.runner import Run, await_all
@@ -113,11 +116,93 @@ def test_the_lateness_limit_holds_between_back_to_back_batches(spark, source, ou
     for second in (10, 0):
         source.send(tick(second))
     os.utime(min(source.folder.iterdir()), (time.time() - 60,) * 2)
-    one_by_one = replace(run, subscription=Subscription(max_per_batch=1))
-    await_all(bars.start_live_bars(spark, source.path, out, one_by_one))
+    folder = DeliveryFolder(spark, source.path, schemas.RECORD)
+    one_by_one = folder.read_stream(maxFilesPerTrigger=1)
+    built = ohlcv_bars(bars.analysed_ticks(ticks_from_records(one_by_one), Analysis()))
+    await_all(runner.start_publishing(results.encode_results(built), out, run, mode="update"))
     assert rows_of(results.usable_bars(FolderTopic(spark, out).read()), "event_ts") == [(at(11),)]
 
 
+def test_a_folder_topic_is_never_cut_into_batches_by_files(spark, source, out, run):
+    limited = replace(run, subscription=Subscription(max_per_batch=1))
+    with pytest.raises(ValueError, match="catch-up"):
+        bars.start_live_bars(spark, source.path, out, limited)
+
+
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """Works off 40 frames a second apart, in three files that each span the whole time."""
+    feed = tmp_path / "the feed"
+    frames = [(7 * n, "AAA", at(n), payload(tick(n, 100.0 + n))) for n in range(40)]
+    for file in (2, 0, 1):
+        write(feed, schemas.TRADE_FRAME, [*frames[file::3], (100 + file, "AAA", at(0), "ping")])
+    ticks, quarantine, bar_topic, progress = (str(tmp_path / name) for name in "tqbp")
+
+    def work_off(limit):
+        catch_up(spark, str(feed), ticks, quarantine, bar_topic, progress, limit)
+        published = results.usable_bars(FolderTopic(spark, bar_topic).read())
+        assert rows_of(published, "close", "trades") == [(100 + n, 1) for n in range(40)]
+        assert ingest.frame_folder(spark, quarantine).read().count() == 3
+        return [len(list(tmp_path.glob(f"{name}/0*"))) for name in "tb"]
+
+    return work_off
+
+
+@pytest.mark.parametrize(("limit", "batches"), [(1000, 1), (11, 4)])
+def test_every_batch_limit_gives_the_same_bars(backlog, limit, batches):
+    assert backlog(limit) == [batches, batches]
+
+
+def test_catching_up_resumes_with_the_first_unfinished_batch(backlog, monkeypatch):
+    with crash_once_after(monkeypatch, FolderTopic, "next_offset"):
+        backlog(15)
+    assert backlog(1000) == [3, 3]
+
+
+def test_state_in_rocksdb_survives_a_restart(spark, source, out, run, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda session: False)
+    for price in (1.0, 2.0):
+        source.send(tick(price / 10, price))
+        query = bars.start_live_bars(spark, source.path, out, run)
+        await_all(query)
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    published = results.usable_bars(FolderTopic(spark, out).read())
+    assert rows_of(published, "trades", "open", "close") == [(1, 1.0, 1.0), (2, 1.0, 2.0)]
+
+
+def test_each_failed_fit_is_logged_once_across_a_crash(spark, tmp_path, run, monkeypatch, caplog):
+    series = [None, [1.0], [None] * 12, [1e308, -1e308] * 6, [5.0] * 12]
+    histories = [(number, "AAA", None, values) for number, values in enumerate(series)]
+    folder, topic_path, log = (str(tmp_path / name) for name in ("histories", "topic", "log"))
+
+    def arrive(rows):
+        write(tmp_path / "histories", schemas.PRICE_HISTORY, rows)
+        await_all(features.start_history_forecasts(spark, folder, topic_path, run, log))
+
+    with crash_once_after(monkeypatch, FitLog, "record"):
+        arrive(histories[:2])
+    arrive(histories[2:])
+
+    statuses = ["missing", "short", "not_finite", "failed", "ok"]
+    logged = FitLog(spark, log).read().where("message != ''")
+    found = rows_of(logged, "history_id", "forecast_status", "history")
+    assert found == list(zip(range(4), statuses, series))
+    sent = [json.loads(row[2]) for row in rows_of(FolderTopic(spark, topic_path).read())]
+    assert sorted((m["history_id"], m["forecast_status"]) for m in sent) == [*enumerate(statuses)]
+    assert "3 fits, 2 failed" in caplog.text
+
+
+def test_only_chosen_symbols_move_the_watermark_and_are_fitted(spark, source, out, run):
+    analysis = Analysis(lookback=3, lateness_seconds=0, symbols=("aaa",))
+    for ticks in ([tick(0), tick(900, symbol="BBB")], [tick(1, symbol="Aaa"), tick(2), tick(3)]):
+        source.send(*ticks)
+        hub.run_hub(spark, source.path, f"{out}/bars", f"{out}/f", run, analysis, f"{out}/log")
+    published = results.decode_bars(FolderTopic(spark, f"{out}/bars").read())
+    assert rows_of(published, "symbol", "event_ts") == [("AAA", at(n)) for n in range(1, 5)]
+    logged = FitLog(spark, f"{out}/log").read()
+    assert rows_of(logged, "symbol", "event_ts", "forecast_status") == [("AAA", at(4), "short")]
+
+
 def test_dropped_ticks_are_logged(spark, source, out, run, caplog):
     for second in (10, 0):
         source.send(tick(second))
@@ -235,13 +320,15 @@ def test_a_spell_survives_a_restart_and_a_pause_of_exactly_the_limit(spark, sour
     assert open_spells == 1
 
 
-def test_scoring_pairs_in_either_order_and_then_forgets(spark, source, tmp_path, out, run):
+@pytest.mark.parametrize("grid", [{}, {"forecast_salts": 2, "bar_salts": 4}])
+def test_scoring_pairs_in_either_order_and_then_forgets(spark, source, tmp_path, out, run, grid):
     forecasts = Producer(tmp_path / "forecasts")
+    topics = forecasts.path, source.path
     waiting = []
     for bar_second, forecast_second in ((1, 2), (2, 1), (900, 901)):
         source.send(bar(bar_second, 10.0))
         forecasts.send(forecast(forecast_second, [10.0 + forecast_second]))
-        query = monitors.start_forecast_scoring(spark, forecasts.path, source.path, out, run)
+        query = monitors.start_forecast_scoring(spark, *topics, out, run, **grid)
         waiting.append(drain(query))
     assert rows_of(spark.read.parquet(out), "event_ts", "abs_error") == [(at(1), 1), (at(2), 2)]
     assert waiting[0] == waiting[2] < waiting[1]

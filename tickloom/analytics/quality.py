@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas, settings
 from tickloom.functions.numbers import floor_div, set_bits, word_and_bit
-from tickloom.functions.times import bar_slot, from_epoch_ms, utc_date
+from tickloom.functions.times import bar_slot, from_epoch_ms, period_end, utc_date
+from tickloom.operators.frames import normalise_frames
 from tickloom.operators.joins import sift
 from tickloom.operators.scans import ID_BLOCKS, SECOND_BLOCKS, running_max
+from tickloom.operators.ticks import usable_ticks
 from tickloom.sources.scratch import materialise
 
 ALLOWANCES_SECONDS = (0, 1, 5, 30, 120)
@@ -132,22 +134,15 @@ def lateness_tradeoff(
     ``ticks`` carries ``record_offset``, the order of arrival. A tick is late if its second ended
     at least the allowance before the newest event time of any symbol that had arrived before it.
     """
-    arrivals = materialise(ticks.select("record_offset", "symbol", "event_time"))
-    time = F.col("event_time")
-    fronts = running_max(arrivals, [], F.col("record_offset"), {"front": time}, ID_BLOCKS)
-
-    second = floor_div(time, 1000)
-    overdue_ms = F.col("front") - (second + 1) * 1000
     late = [
         F.struct(
             F.lit(seconds).alias("allowance_seconds"),
-            F.count_if(overdue_ms >= seconds * 1000).alias("late"),
+            F.count_if(F.col("overdue_ms") >= seconds * 1000).alias("late"),
         )
         for seconds in allowances
     ]
-    bars = fronts.groupBy("symbol", second).agg(
-        F.count("*").alias("ticks"), F.array(*late).alias("outcomes")
-    )
+    per_bar = _with_overdue_ms(ticks).groupBy("symbol", "event_ts")
+    bars = per_bar.agg(F.count("*").alias("ticks"), F.array(*late).alias("outcomes"))
     return (
         bars.select("symbol", "ticks", F.inline("outcomes"))
         .groupBy("symbol", "allowance_seconds")
@@ -160,6 +155,24 @@ def lateness_tradeoff(
     )
 
 
+def fed_and_overdue(frames: DataFrame, allowance: int = settings.LATENESS_SECONDS) -> DataFrame:
+    """Per bar, the trades that the feed holds, and how many of them a live job may drop as late."""
+    trades = usable_ticks(normalise_frames(frames)).withColumnRenamed("frame_id", "record_offset")
+    overdue = F.count_if(F.col("overdue_ms") >= allowance * 1000)
+    per_bar = _with_overdue_ms(trades).groupBy("symbol", "event_ts")
+    return per_bar.agg(F.count("*").alias("fed"), overdue.alias("overdue"))
+
+
+def _with_overdue_ms(ticks: DataFrame) -> DataFrame:
+    """Each tick's bar, and how far the newest tick that arrived before it lay past its end."""
+    arrivals = materialise(ticks.select("record_offset", "symbol", "event_time"))
+    time = F.col("event_time")
+    fronts = running_max(arrivals, [], F.col("record_offset"), {"front": time}, ID_BLOCKS)
+    end = period_end(time, 1)
+    overdue_ms = F.col("front") - F.unix_millis(end)
+    return fronts.select("symbol", end.alias("event_ts"), overdue_ms.alias("overdue_ms"))
+
+
 def bar_revision_stats(bar_records: DataFrame) -> DataFrame:
     """Per symbol, how often its usable bar records revise or merely repeat the one before.
 

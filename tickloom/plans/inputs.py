@@ -1,16 +1,17 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators import results
 from tickloom.operators.bars import closing_bars
 from tickloom.operators.features import log_returns
-from tickloom.operators.symbols import Universe
+from tickloom.operators.symbols import Universe, is_chosen
 from tickloom.operators.ticks import usable_ticks
-from tickloom.session import tune_local
-from tickloom.sources.files import Location
-from tickloom.sources.spreading import spread
+from tickloom.sources.scratch import scratch_folder
 
 SCHEMAS = {
     "trade_frames": schemas.TRADE_FRAME,
@@ -24,26 +25,37 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Part of a data folder. A query takes it in place of the path, and sees only these symbols."""
+
+    folder: str
+    symbols: tuple[str, ...] | None = None
+
+
 class DataFolder:
     """A folder of input tables, and the first steps that many queries share.
 
     A table may be one Parquet file or a folder of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = tune_local(spark)
-        self._folder = str(folder).rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str | Selection):
+        selection = folder if isinstance(folder, Selection) else Selection(folder)
+        self._spark = spark
+        self._folder = str(selection.folder).rstrip("/")
+        self._symbols = selection.symbols
 
     def path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        """Where a job finds the table. That of a selection is a copy of the chosen rows."""
+        if self._symbols is None:
+            return f"{self._folder}/{table}.parquet"
+        copy = scratch_folder(self._spark, "selection")
+        self.read(table).write.mode("append").parquet(copy)
+        return copy
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-
-    def read_spread(self, table: str) -> DataFrame:
-        """A table whose every row is about to be parsed from JSON or written as JSON."""
-        rows = self.read(table)
-        return spread(rows, Location(self._spark, self.path(table)), rows.columns[0])
+        rows = self._spark.read.schema(SCHEMAS[table]).parquet(f"{self._folder}/{table}.parquet")
+        return rows if self._symbols is None else _only(rows, self._symbols)
 
     def universe(self) -> Universe:
         return Universe(self.read("symbol_universe"))
@@ -62,8 +74,17 @@ class DataFolder:
 
     def published_bars(self) -> DataFrame:
         """The usable bar records, revisions included."""
-        return results.usable_bars(self.read_spread("bar_records"))
+        return results.usable_bars(self.read("bar_records"))
 
     def published_forecasts(self, *, features: bool = False) -> DataFrame:
         """The usable forecast records, revisions included."""
-        return results.usable_forecasts(self.read_spread("forecast_records"), features=features)
+        return results.usable_forecasts(self.read("forecast_records"), features=features)
+
+
+def _only(rows: DataFrame, symbols: tuple[str, ...]) -> DataFrame:
+    if "symbols" in rows.columns:
+        return rows.withColumn("symbols", F.filter("symbols", lambda one: is_chosen(one, symbols)))
+    if "record_value" in rows.columns:
+        named = F.get_json_object(F.col("record_value").cast("string"), "$.symbol")
+        return rows.where(is_chosen(named, symbols))
+    return rows.where(is_chosen("symbol" if "symbol" in rows.columns else "subscription", symbols))

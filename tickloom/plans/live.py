@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom import settings
+from tickloom.analytics.quality import fed_and_overdue
+from tickloom.functions.times import add_seconds
+from tickloom.jobs.fit_log import FitLog
 from tickloom.operators.results import RESULT_KEY, decode_bars, decode_forecasts, last_revisions
+from tickloom.operators.symbols import default_symbols
 from tickloom.plans.inputs import DataFolder
 from tickloom.schemas import BAR_FIELDS, FORECAST_FIELDS
+from tickloom.settings import Analysis
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import open_topic
-from tickloom.streaming import bars, features, monitors
+from tickloom.streaming import bars, features, monitors, serving
+from tickloom.streaming.catch_up import catch_up
 from tickloom.streaming.hub import run_hub
 from tickloom.streaming.replay import by_arrival, by_event_time, replay
 from tickloom.streaming.runner import Run, await_all
@@ -91,7 +98,7 @@ def stream_hub_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "hub")
     ticks, bar_topic, forecast_topic = f"{out}/ticks", f"{out}/bars", f"{out}/forecasts"
     run = Run(f"{out}/progress", drain=True)
-    halves = by_event_time(data.read_spread("tick_records"), 2)
+    halves = by_event_time(data.read("tick_records"), 2)
     replay(halves, ticks, lambda: run_hub(spark, ticks, bar_topic, forecast_topic, run))
 
     bar_totals = (
@@ -115,6 +122,53 @@ def stream_hub_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_chosen_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar, with its forecast, when analytics and serving run for the first two symbols."""
+    data, out = DataFolder(spark, data_dir), scratch_folder(spark, "chosen-symbols")
+    symbols = tuple(default_symbols(data.read("symbol_universe")))
+    topics, run = (f"{out}/bars", f"{out}/forecasts"), Run(f"{out}/progress", drain=True)
+    run_hub(spark, data.path("tick_records"), *topics, run, Analysis(symbols=symbols))
+    views = serving.DashboardViews(spark, f"{out}/views", data.universe(), symbols=symbols)
+    await_all(serving.start_dashboard_views(spark, *topics, views, run.part("views")))
+
+    published = last_revisions(_published_bars(spark, topics[0]))
+    shown = views.bars.read() if views.bars.exists() else published.limit(0)
+    outlooks = decode_forecasts(open_topic(spark, topics[1]).read(), features=True).select(
+        "symbol",
+        add_seconds("event_ts", -1).alias("event_ts"),
+        "sma_30",
+        F.get("forecast", 0).alias("next_forecast"),
+    )
+    return (
+        published.select(*RESULT_KEY, "close", "vol")
+        .join(shown.select(*RESULT_KEY, F.lit(True).alias("in_view")), RESULT_KEY, "left")
+        .join(outlooks, RESULT_KEY, "left")
+        .fillna(False, ["in_view"])
+    )
+
+
+def stream_fit_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the streamed histories that got no forecast, each with its status and cause."""
+    data, out = DataFolder(spark, data_dir), scratch_folder(spark, "fit-failures")
+    log, run = f"{out}/failed-fits", Run(f"{out}/progress", drain=True)
+    histories = data.path("price_histories")
+    await_all(features.start_history_forecasts(spark, histories, f"{out}/forecasts", run, log))
+    return FitLog(spark, log).read().drop("history")
+
+
+def stream_feed_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the trades fed, overdue and kept when the feed is worked off in limited batches."""
+    data, out = DataFolder(spark, data_dir), scratch_folder(spark, "catch-up")
+    frames, topic = data.read("trade_frames"), f"{out}/bars"
+    limit = min(max(frames.count() // _DELIVERIES, 1), settings.CATCH_UP_FRAMES)
+    places = f"{out}/ticks", f"{out}/quarantine", topic, f"{out}/progress"
+    catch_up(spark, data.path("trade_frames"), *places, batch_limit=limit)
+
+    current = last_revisions(_published_bars(spark, topic))
+    kept = current.select(*RESULT_KEY, F.col("trades").alias("kept"))
+    return fed_and_overdue(frames).join(kept, RESULT_KEY, "left").fillna(0, ["kept"])
+
+
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every spell of trading that is followed by over 30 seconds of silence."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "alerts")

@@ -28,7 +28,7 @@ def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks and bars that each symbol could lose under five lateness allowances."""
-    records = DataFolder(spark, data_dir).read_spread("tick_records")
+    records = DataFolder(spark, data_dir).read("tick_records")
     return quality.lateness_tradeoff(ticks_from_records(records))
 
 
@@ -39,7 +39,7 @@ def bar_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames, bad frames, delays and the longest stall per subscription and day."""
-    frames = DataFolder(spark, data_dir).read_spread("trade_frames")
+    frames = DataFolder(spark, data_dir).read("trade_frames")
     return quality.feed_health(normalise_frames(frames))
 
 

@@ -22,7 +22,7 @@ def create_session(master: str | None = None, conf: dict[str, str] | None = None
     )
     if master:
         builder = builder.master(master)
-    return tune_local(builder.getOrCreate())
+    return _tune_local(builder.getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -30,7 +30,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
-def tune_local(spark: SparkSession) -> SparkSession:
+def _tune_local(spark: SparkSession) -> SparkSession:
     """Fit a single-machine session to its machine, leaving every explicit setting alone."""
     if is_local(spark):
         defaults = {

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.files import Location
-from tickloom.sources.spreading import spread
 
 # Kafka producer settings: acknowledged by all replicas, retried without doubling, lightly batched.
 PRODUCER_OPTIONS = {
@@ -27,6 +26,8 @@ PRODUCER_OPTIONS = {
 
 # The low bits of a folder topic's offsets name the task that wrote the record.
 _TASK_BITS = 22
+# Those of a Kafka topic's offsets name the partition, since each has offsets of its own.
+_PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Subscription:
 
     ``starting`` applies to the first start only; a restart resumes from saved progress.
     ``fail_on_data_loss=False`` goes on when unread records have been deleted. ``max_per_batch``
-    limits a micro-batch to that many Kafka records or files; without it a backlog is taken in one
+    limits a batch to that many records, in order of arrival; without it a backlog is taken in one
     batch, so that none of it counts as late.
     """
 
@@ -46,16 +47,24 @@ class Subscription:
     def __post_init__(self) -> None:
         if self.starting not in ("earliest", "latest"):
             raise ValueError(f"starting must be 'earliest' or 'latest', not {self.starting!r}")
+        if self.max_per_batch is not None and self.max_per_batch < 1:
+            raise ValueError(f"max_per_batch must be at least 1, not {self.max_per_batch}")
 
 
 def follow_folder(
     folder: DeliveryFolder, position: str, subscription: Subscription, progress: str
 ) -> DataFrame:
-    """Stream a folder whose column ``position`` rises in order of arrival."""
-    options: dict[str, object] = {"ignoreMissingFiles": not subscription.fail_on_data_loss}
+    """Stream a folder whose column ``position`` rises in order of arrival.
+
+    Spark can limit such a stream only by files, which are in no order of time: the first would move
+    the watermark past the others, and their rows would be dropped. A limit is therefore refused.
+    """
     if subscription.max_per_batch:
-        options["maxFilesPerTrigger"] = subscription.max_per_batch
-    rows = spread(folder.read_stream(**options), folder.root, position)
+        raise ValueError(
+            f"{folder.root.path} is a folder, which cannot be followed in limited batches; "
+            "use a Kafka topic, or work off the backlog with catch-up"
+        )
+    rows = folder.read_stream(ignoreMissingFiles=not subscription.fail_on_data_loss)
     if subscription.starting == "earliest":
         return rows
 
@@ -85,10 +94,6 @@ class FolderTopic:
         """The records as a stream. A start at the end is remembered under ``progress``."""
         return follow_folder(self._folder, "record_offset", subscription, progress)
 
-    def holds(self, label: str) -> bool:
-        """Whether records have been published under ``label``."""
-        return self._folder.holds(label)
-
     def publish(self, records: DataFrame, label: str) -> None:
         """Append records. They get an offset and a broker time unless they bring their own."""
         self.create()
@@ -165,7 +170,8 @@ class KafkaTopic:
     @staticmethod
     def as_records(kafka_rows: DataFrame) -> DataFrame:
         """The connector's columns under the names that every topic uses."""
-        columns = kafka_rows.select("offset", "key", "value", "timestamp")
+        offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+        columns = kafka_rows.select(offset, "key", "value", "timestamp")
         return columns.toDF(*schemas.names(schemas.RECORD))
 
     @staticmethod

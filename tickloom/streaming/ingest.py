@@ -1,5 +1,6 @@
 """Streams at the entrance: frames to ticks, removal of repeats, and inspection."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tickloom.sources.deliveries import DeliveryFolder
 from tickloom.sources.scratch import cached
 from tickloom.sources.topics import follow_folder, open_topic
 from tickloom.streaming import runner
+from tickloom.streaming.portions import start_in_portions
 from tickloom.streaming.runner import Run
 
 INSPECTED_RECORD = (
@@ -27,24 +29,34 @@ def frame_folder(spark: SparkSession, path: str) -> DeliveryFolder:
 
 
 def start_ingest(
-    spark: SparkSession, frames: str, tick_topic: str, quarantine: str, run: Run
+    spark: SparkSession,
+    frames: str,
+    tick_topic: str,
+    quarantine: str,
+    run: Run,
+    wait_for_readers: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Publish each frame that holds a trade as a tick, and set every other frame aside unchanged.
 
     The quarantine has the schema of the source, so it can be fed back in after a repair.
+    ``wait_for_readers`` is called before each batch, and lets them hold ingest back.
     """
     ticks, rejects = open_topic(spark, tick_topic), frame_folder(spark, quarantine)
     ticks.create()
     rejects.create()
 
     def publish(batch: DataFrame, label: str) -> None:
+        wait_for_readers()
         is_bad = ~F.col("is_trade")
         lean = normalise_frames(batch).withColumn("payload", F.when(is_bad, F.col("payload")))
         with cached(lean) as normalised:
             ticks.publish(trade_records(normalised), label)
             rejects.append(normalised.where(is_bad).select(*batch.columns), label)
 
-    feed = follow_folder(frame_folder(spark, frames), "frame_id", run.subscription, run.progress)
+    folder = frame_folder(spark, frames)
+    if run.subscription.max_per_batch:
+        return start_in_portions(folder, "frame_id", run, publish)
+    feed = follow_folder(folder, "frame_id", run.subscription, run.progress)
     return runner.start_batches(feed, run, publish)
 
 
