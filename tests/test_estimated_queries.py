@@ -3,13 +3,18 @@
 import json
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests.compare import assert_same, is_close
+from tickloom.models.arima import forecast_batch
+from tickloom.models.outliers import without_bad_prints
+from tickloom.operators.forecasting import with_arima_forecast
 from tickloom.plans.catalog import QUERIES
-from tickloom.plans.sql import step
+from tickloom.plans.sql import statement, step
 from tickloom.schemas import TICK_FIELDS
 
 
@@ -48,6 +53,26 @@ def assert_sound_forecasts(histories, forecasts):
     assert np.mean(near) >= 0.95
 
 
+def assert_nearly_as_good_as_no_change(result, closes):
+    following = keyed(closes, "symbol", "event_ts")
+    errors = [
+        abs(np.array([row["forecast"][0], row["past_30"][-1]]) / following[key]["close"] - 1)
+        for key, row in keyed(result, "symbol", "event_ts").items()
+        if key in following and following[key]["close"] > 0
+    ]
+    model, no_change = np.median(errors, axis=0)
+    assert model <= 1.5 * no_change
+
+
+def assert_first_forecasts(found: dict, closes: dict):
+    """Each value is the first forecast from the 30 closes that end with its symbol and time."""
+    second = timedelta(seconds=1)
+    histories = np.array([[closes[s, t - n * second] for n in range(29, -1, -1)] for s, t in found])
+    lengths = np.full(len(found), 30)
+    expected, _ = forecast_batch(without_bad_prints(histories, lengths), lengths, 1)
+    assert list(found.values()) == pytest.approx(expected[:, 0], rel=1e-6)
+
+
 def test_republished_ticks_decode_to_the_archive(run, truth):
     result = run("encode_tick_records")
     assert_same(result.drop(["record_value"]), truth("keyed_ticks"))
@@ -60,15 +85,7 @@ def test_backfill_forecasts_every_complete_window(run, truth):
     result = run("backfill_forecasts")
     assert_same(result.drop(["forecast"]), truth("window_features"))
     assert_sound_forecasts(result["past_30"].to_pylist(), result["forecast"].to_pylist())
-
-    following = keyed(truth("positive_closes"), "symbol", "event_ts")
-    errors = [
-        abs(np.array([row["forecast"][0], row["past_30"][-1]]) / following[key]["close"] - 1)
-        for key, row in keyed(result, "symbol", "event_ts").items()
-        if key in following
-    ]
-    model, no_change = np.median(errors, axis=0)
-    assert model <= 1.5 * no_change
+    assert_nearly_as_good_as_no_change(result, truth("positive_closes"))
 
 
 def test_newest_window_forecasts_agree_with_the_backfill(run):
@@ -77,16 +94,51 @@ def test_newest_window_forecasts_agree_with_the_backfill(run):
     assert_same(run("newest_window_forecasts"), every_window.take(list(newest.values())))
 
 
-def test_streamed_forecasts_cover_the_windows_of_final_bars(run, truth):
+def test_streamed_forecasts_cover_the_windows_of_final_bars(run, truth, sql):
     result = run("stream_forecasts")
     assert_same(result.drop(["forecast"]), truth("streamed_window_features"))
     assert_sound_forecasts(result["past_30"].to_pylist(), result["forecast"].to_pylist())
+    assert_nearly_as_good_as_no_change(result, sql(statement("stream_live_bars")))
+
+
+def test_chosen_symbols_get_their_bars_views_and_forecasts(run, truth):
+    result = run("stream_chosen_symbols")
+    assert_same(result.drop(["next_forecast"]), truth("chosen_bars"))
+    assert result["next_forecast"].is_null() == result["sma_30"].is_null()
+    bars = keyed(result, "symbol", "event_ts")
+    found = {key: row["next_forecast"] for key, row in bars.items() if row["sma_30"] is not None}
+    assert_first_forecasts(found, {key: row["close"] for key, row in bars.items()})
+
+
+def test_repaired_forecasts_are_those_of_the_changed_windows(run, truth):
+    result = run("repair_stale_forecasts")
+    assert_same(result.drop(["forecast"]), truth("repaired_windows"))
+    assert_sound_forecasts(result["past_30"].to_pylist(), result["forecast"].to_pylist())
+
+
+def test_catching_up_drops_only_overdue_trades(run, truth):
+    result = run("stream_feed_catch_up")
+    assert_same(result.drop(["kept"]), truth("fed_trades"))
+    assert all(r["fed"] - r["overdue"] <= r["kept"] <= r["fed"] for r in result.to_pylist())
+
+
+def test_the_failure_log_holds_just_the_histories_that_cannot_be_fitted(run, truth):
+    refused = truth("history_statuses").filter(pc.field("input_status") != "ok")
+    for row, source in pairs(run("stream_fit_failures"), refused, "history_id"):
+        assert (row["points"], row["forecast_status"]) == (source["points"], source["input_status"])
+        assert row["message"]
 
 
 def test_feed_reaches_the_dashboard(run, truth):
     result = run("feed_to_dashboard")
     assert_same(result.drop(["next_forecast"]), truth("feed_summary"))
     assert result["next_forecast"].is_null() == result["forecast_ts"].is_null()
+    found = {
+        (row["symbol"], row["forecast_ts"] - timedelta(seconds=1)): row["next_forecast"]
+        for row in result.drop_null().to_pylist()
+    }
+    bars = keyed(truth("feed_closes"), "symbol", "event_ts")
+    assert_first_forecasts(found, {key: row["close"] for key, row in bars.items()})
 
 
 def test_stored_histories_are_forecast_or_refused(run, truth):
@@ -121,14 +173,23 @@ def test_walk_forward_baselines_are_exact(run, truth):
     assert np.median([row["arima_mae"] / row["naive_mae"] for row in first]) <= 2
 
 
-def test_order_report_accounts_for_every_window(run, truth):
+def test_order_report_accounts_for_every_window(spark, run, truth):
     result = run("arima_order_report")
     summed = ["windows", "neighbours", "share"]
     totals = result.group_by("symbol").aggregate([(column, "sum") for column in summed])
     totals = totals.rename_columns(["symbol", *summed])
     assert_same(totals.drop(["share"]), truth("window_neighbours"))
     assert totals["share"].to_numpy() == pytest.approx(1, rel=1e-9)
-    assert all(row["switches"] <= row["neighbours"] for row in result.to_pylist())
+
+    windows = spark.createDataFrame(truth("window_features"))
+    fits = keyed(with_arima_forecast(windows).toArrow(), "symbol", "event_ts")
+    switches = Counter(
+        (symbol, *row["arima_order"].values())
+        for (symbol, time), row in fits.items()
+        if fits.get((symbol, time - timedelta(seconds=1)), row)["arima_order"] != row["arima_order"]
+    )
+    reported = {key: row["switches"] for key, row in keyed(result, "symbol", *"pdq").items()}
+    assert switches and Counter(reported) == switches
 
 
 def test_seasonal_forecast_starts_from_each_symbols_last_close(run, truth):

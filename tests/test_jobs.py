@@ -6,11 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, bar, forecast, frame, ms, payload, rows_of, tick, topic, write
+from tests.compare import assert_same
 from tickloom import schemas
 from tickloom.cli import main
-from tickloom.jobs import archive, upserts
+from tickloom.jobs import archive, ingest, upserts
 from tickloom.jobs.backfill import backfill
 from tickloom.jobs.feed_replay import replay_feed
+from tickloom.jobs.fit_log import FitLog
+from tickloom.jobs.repair import RepairableForecasts
+from tickloom.operators import results
 from tickloom.operators.symbols import Universe
 from tickloom.settings import Analysis
 from tickloom.sources.tables import Table
@@ -100,7 +104,61 @@ def test_a_second_replay_publishes_only_if_the_feed_has_grown(spark, tmp_path, u
     assert first[0] == [(10, 10.0)] and replayed() == first
     assert rows_of(Table(spark, f"{out}/unlisted").read(), "symbol", "bars") == [("OTHER", 1)]
     write_feed(feed, [tick(9.5, 12.0)], first_id=50)
-    assert replayed()[0] == [(10, 12.0)]
+    summary, topics = replayed()
+    assert summary == [(10, 12.0)]
+    assert [len(now) - len(before) for now, before in zip(topics, first[1])] == [1, 1, 1]
+
+
+def test_a_rising_feed_reaches_the_dashboard_in_any_number_of_runs(spark, tmp_path, universe):
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    ramp = [tick(second, 100.0 + second) for second in range(40)]
+    stragglers = [ramp[5], tick(39, 1.0, trade_id=0)]
+    for bars, ticks in ((39, ramp[:5] + ramp[6:]), (40, stragglers)):
+        write_feed(feed, ticks, first_id=100 * bars)
+        summary = rows_of(replay_feed(spark, str(feed), universe, out))
+        assert summary == [("AAA", bars, at(40), 139.0, at(41), 124.5, pytest.approx(140))]
+    sent = results.usable_forecasts(FolderTopic(spark, f"{out}/forecasts").read())
+    assert rows_of(sent, "event_ts") == [(at(second),) for second in [*range(31, 42), 41]]
+
+
+def test_a_backfill_of_chosen_symbols_leaves_the_others_and_logs_a_failure_once(spark, tmp_path):
+    tables, log = (tmp_path / "bars", tmp_path / "forecasts"), str(tmp_path / "log")
+    for price, symbols in ((1.0, None), (2.0, ("bbb",)), (2.0, ("bbb",))):
+        ticks = [tick(second, price, symbol=name) for second in (0, 1) for name in ("AAA", "BBB")]
+        archived = write(tmp_path / f"archive-{price}", schemas.TICK, ticks)
+        analysis = Analysis(lookback=2, symbols=symbols)
+        stored = backfill(spark, archived, *tables, analysis, fit_log=log)
+    assert rows_of(stored, "symbol", "sma_30") == [("AAA", 1.0), ("BBB", 2.0)]
+    logged = rows_of(FitLog(spark, log).read(), "symbol", "history")
+    assert logged == [("AAA", [1.0, 1.0]), ("BBB", [1.0, 1.0]), ("BBB", [2.0, 2.0])]
+
+
+def test_a_repair_refits_only_what_changed_and_ends_as_a_backfill_would(spark, tmp_path):
+    on_time = [tick(second, 50.0 + second**2 % 7) for second in range(-15, 40) if second != 38]
+    late = [tick(-0.5, 9.0), tick(20, 9.0, trade_id=0), tick(38, 51.0)]
+    rows = on_time + [{**each, "ingest_time": ms(90)} for each in late]
+    ticks = frame(spark, schemas.TICK, rows)
+    stored = RepairableForecasts(spark, tmp_path / "bars", tmp_path / "forecasts", SHORT)
+    stored.store_on_time(ticks)
+
+    expected = [(at(n), "update") for n in range(1, 11)] + [(at(n), "insert") for n in (40, 41)]
+    files = []
+    for _ in range(2):
+        assert rows_of(stored.repair(ticks), "event_ts", "action") == expected
+        files.append(sorted(stored.table.read().inputFiles()))
+    assert files[0] == files[1]
+    archived = write(tmp_path / "archive", schemas.TICK, rows)
+    rebuilt = backfill(spark, archived, tmp_path / "b", tmp_path / "f", SHORT)
+    assert_same(stored.table.read(), rebuilt)
+
+
+def test_a_second_increment_joins_the_quarantined_and_routed_records(spark, tmp_path, universe):
+    for offset in (0, 10, 10):
+        records, label = topic(spark, [bar(1), "ping"], offset), f"from.{offset}"
+        quarantined = ingest.quarantine_ticks(records, tmp_path / "quarantine", label=label)
+        routed = ingest.route_results(records, records.limit(0), universe, tmp_path, label=label)
+    assert rows_of(quarantined, "record_offset") == [(0,), (1,), (10,), (11,)]
+    assert rows_of(routed, "status") == [("kept",)] * 2 + [("unreadable",)] * 2
 
 
 def test_the_commands_chain_from_frames_to_headlines(spark, tmp_path, capsys):
@@ -120,7 +178,11 @@ def test_the_commands_chain_from_frames_to_headlines(spark, tmp_path, capsys):
 @pytest.mark.parametrize(
     "commands",
     [
-        "ingest-capped <trade_frames> @/out --symbols aaa --limit 9 --label first",
+        "ingest-capped <trade_frames> @/out --universe <symbol_universe> --limit 9 --label first",
+        "catch-up <trade_frames> @/ticks @/quarantine @/out --progress @/p",
+        "forecast-histories <price_histories> @/topic --progress @/p --drain --fit-log @/out",
+        "repair-forecasts <ticks> @/bars @/out;unused-versions @/out",
+        "query feed_health & --save @/out --symbols aaa",
         "distinct-trades <tick_records> @/out --progress @/p --drain",
         "final-bars <tick_records> @/bars --progress @/p --drain;"
         "features @/bars @/out --progress @/q --drain --lookback 5",
@@ -136,7 +198,7 @@ def test_the_commands_chain_from_frames_to_headlines(spark, tmp_path, capsys):
     ids=lambda commands: commands.split()[0],
 )
 def test_every_other_command_writes_rows(spark, tmp_path, awkward_dir, commands):
-    places = {"@": str(tmp_path), "<": f"{awkward_dir}/", ">": ".parquet"}
+    places = {"@": str(tmp_path), "<": f"{awkward_dir}/", ">": ".parquet", "&": awkward_dir}
     for command in commands.split(";"):
         main([word.translate(str.maketrans(places)) for word in command.split()], spark)
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) > 0

@@ -14,14 +14,17 @@ from tickloom.jobs import upserts
 from tickloom.jobs.backfill import backfill
 from tickloom.jobs.feed_replay import replay_feed
 from tickloom.jobs.ingest import ingest_capped
-from tickloom.operators.symbols import Universe, select_symbols
+from tickloom.jobs.repair import RepairableForecasts
+from tickloom.operators.symbols import Universe, default_symbols, select_symbols
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.catalog import QUERIES
+from tickloom.plans.inputs import Selection
 from tickloom.session import create_session
 from tickloom.settings import Analysis
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Subscription
 from tickloom.streaming import bars, features, hub, ingest, monitors, serving
+from tickloom.streaming.catch_up import catch_up
 from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.runner import Run, await_all
 
@@ -37,8 +40,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result = args.handler(spark or _logged_session(args.master), args)
     if result is None:
         return
-    if args.symbols:
-        result = select_symbols(result, args.symbols)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)
     else:
@@ -94,7 +95,7 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _subscription_options(parser: ArgumentParser) -> None:
     _stream_options(parser)
     parser.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
-    parser.add_argument("--max-per-batch", type=int, help="records (Kafka) or files per batch")
+    parser.add_argument("--max-per-batch", type=int, help="records per batch; for Kafka and ingest")
     parser.add_argument(
         "--allow-data-loss", action="store_true", help="go on if unread records were deleted"
     )
@@ -105,10 +106,24 @@ def _analysis_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback", type=int, default=settings.LOOKBACK, help="bars per window")
     parser.add_argument("--horizon", type=int, default=settings.HORIZON, help="forecast steps")
     parser.add_argument("--lateness-seconds", type=int, default=settings.LATENESS_SECONDS)
+    parser.add_argument("--keep-bad-prints", action="store_true", help="fit closes as they are")
+    _symbol_options(parser)
+
+
+def _symbol_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--symbols", nargs="+", help="read only these symbols, in any letter case")
+
+
+def _fit_log_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--fit-log", help="folder for the histories that got no forecast")
+
+
+def _catch_up_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--progress", required=True, help="shared folder for offsets and state")
+    parser.add_argument("--max-per-batch", type=int, default=settings.CATCH_UP_FRAMES)
 
 
 def _result_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--symbols", nargs="+", help="keep only the rows of these symbols")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--save", help="write all rows to this new Parquet folder instead")
 
@@ -119,7 +134,9 @@ def _date_options(parser: ArgumentParser) -> None:
 
 
 def _capped_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--symbols", nargs="+", required=True)
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--symbols", nargs="+")
+    choice.add_argument("--universe", help="take the first two symbols of this list")
     parser.add_argument("--limit", type=int, default=settings.FRAMES_PER_RUN)
     parser.add_argument("--label", required=True, help="names the run; a repeat publishes nothing")
 
@@ -135,12 +152,25 @@ def _run(args: Namespace) -> Run:
     return Run(args.progress, args.drain, args.interval, subscription)
 
 
+def _symbols(args: Namespace) -> tuple[str, ...] | None:
+    return tuple(args.symbols) if args.symbols else None
+
+
 def _analysis(args: Namespace) -> Analysis:
-    return Analysis(args.bar_seconds, args.lookback, args.horizon, args.lateness_seconds)
+    sizes = args.bar_seconds, args.lookback, args.horizon, args.lateness_seconds
+    return Analysis(*sizes, _symbols(args), clean=not args.keep_bad_prints)
+
+
+def _entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.SYMBOL_UNIVERSE).parquet(args.universe)
 
 
 def _universe(spark: SparkSession, args: Namespace) -> Universe:
-    return Universe(spark.read.schema(schemas.SYMBOL_UNIVERSE).parquet(args.universe))
+    return Universe(_entries(spark, args))
+
+
+def _archived_trades(spark: SparkSession, args: Namespace) -> DataFrame:
+    return usable_ticks(spark.read.schema(schemas.TICK).parquet(args.archive))
 
 
 @_command("ingest frames tick_topic quarantine", _subscription_options)
@@ -153,7 +183,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _ingest_capped(spark: SparkSession, args: Namespace) -> None:
     """Publish the first frames of the chosen symbols, then end."""
     frames = ingest.frame_folder(spark, args.frames).read()
-    ingest_capped(frames, args.tick_topic, args.symbols, args.limit, label=args.label)
+    symbols = args.symbols or default_symbols(_entries(spark, args))
+    ingest_capped(frames, args.tick_topic, symbols, args.limit, label=args.label)
+
+
+@_command("catch-up frames tick_topic quarantine bar_topic", _catch_up_options, _analysis_options)
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Work off a backlog of frames through ingest and live bars, in limited batches."""
+    places = args.frames, args.tick_topic, args.quarantine, args.bar_topic, args.progress
+    catch_up(spark, *places, args.max_per_batch, _analysis(args))
 
 
 @_command("inspect tick_topic", _subscription_options)
@@ -168,11 +206,23 @@ def _distinct_trades(spark: SparkSession, args: Namespace) -> None:
     await_all(ingest.start_distinct_trades(spark, args.tick_topic, args.clean_topic, _run(args)))
 
 
-@_command("hub tick_topic bar_topic forecast_topic", _subscription_options, _analysis_options)
+@_command(
+    "hub tick_topic bar_topic forecast_topic",
+    _subscription_options,
+    _analysis_options,
+    _fit_log_options,
+)
 def _hub(spark: SparkSession, args: Namespace) -> None:
     """Publish live bars and forecasts together."""
     topics = args.tick_topic, args.bar_topic, args.forecast_topic
-    hub.run_hub(spark, *topics, _run(args), _analysis(args))
+    hub.run_hub(spark, *topics, _run(args), _analysis(args), args.fit_log)
+
+
+@_command("forecast-histories histories forecast_topic", _subscription_options, _fit_log_options)
+def _forecast_histories(spark: SparkSession, args: Namespace) -> None:
+    """Publish a forecast for every price history in a folder, and log those that get none."""
+    places = args.histories, args.forecast_topic
+    await_all(features.start_history_forecasts(spark, *places, _run(args), args.fit_log))
 
 
 @_command("final-bars tick_topic bar_table", _subscription_options, _analysis_options)
@@ -189,11 +239,11 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     await_all(features.start_features(spark, args.bar_table, args.features, run, _analysis(args)))
 
 
-@_command("serve bar_topic forecast_topic universe views", _subscription_options)
+@_command("serve bar_topic forecast_topic universe views", _subscription_options, _symbol_options)
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Keep each listed symbol's recent results and headline up to date."""
     topics = args.bar_topic, args.forecast_topic
-    views = serving.DashboardViews(spark, args.views, _universe(spark, args))
+    views = serving.DashboardViews(spark, args.views, _universe(spark, args), symbols=args.symbols)
     await_all(serving.start_dashboard_views(spark, *topics, views, _run(args)))
 
 
@@ -217,11 +267,13 @@ def _score_forecasts(spark: SparkSession, args: Namespace) -> None:
     await_all(monitors.start_forecast_scoring(spark, *topics, args.table, _run(args)))
 
 
-@_command("backfill archive bar_table forecast_table", _analysis_options, _date_options)
+@_command(
+    "backfill archive bar_table forecast_table", _analysis_options, _date_options, _fit_log_options
+)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bars and forecasts from the tick archive, date by date."""
-    tables = args.bar_table, args.forecast_table
-    backfill(spark, args.archive, *tables, _analysis(args), args.first_date, args.last_date)
+    tables, dates = (args.bar_table, args.forecast_table), (args.first_date, args.last_date)
+    backfill(spark, args.archive, *tables, _analysis(args), *dates, args.fit_log)
 
 
 @_command("upsert-bars bar_topic table quarantine", _subscription_options)
@@ -241,25 +293,42 @@ def _upsert_forecasts(spark: SparkSession, args: Namespace) -> None:
 @_command("correct-bars archive table")
 def _correct_bars(spark: SparkSession, args: Namespace) -> None:
     """Store the archive's on-time bars and merge its late ticks into them."""
-    trades = usable_ticks(spark.read.schema(schemas.TICK).parquet(args.archive))
+    trades = _archived_trades(spark, args)
     stored = upserts.CorrectableBars(spark, args.table)
     stored.store_on_time(trades)
     stored.merge_late(trades)
 
 
+@_command("repair-forecasts archive bar_table forecast_table")
+def _repair_forecasts(spark: SparkSession, args: Namespace) -> None:
+    """Refit the forecasts that late ticks change. New tables first get the on-time ticks."""
+    trades = _archived_trades(spark, args)
+    stored = RepairableForecasts(spark, args.bar_table, args.forecast_table)
+    if not stored.table.exists():
+        stored.store_on_time(trades)
+    stored.repair(trades)
+
+
 @_command("replay frames universe output", _analysis_options, _result_options)
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a captured feed through ingest, analytics and serving."""
     return replay_feed(spark, args.frames, _universe(spark, args), args.output, _analysis(args))
 
 
-@_command("show table", _result_options)
+@_command("show table", _symbol_options, _result_options)
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print or export the current rows of a versioned table."""
-    return Table(spark, args.table).read()
+    return select_symbols(Table(spark, args.table).read(), args.symbols)
+
+
+@_command("unused-versions table")
+def _unused_versions(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a versioned table that no new reader needs."""
+    for folder in Table(spark, args.table).unused_versions():
+        print(folder)
 
 
-@_command("query data_dir", _query_options, _result_options)
+@_command("query data_dir", _query_options, _symbol_options, _result_options)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    return QUERIES[args.name](spark, args.data_dir)
+    return QUERIES[args.name](spark, Selection(args.data_dir, _symbols(args)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics import backtests
 from tickloom.jobs.backfill import backfill
 from tickloom.jobs.feed_replay import replay_feed
+from tickloom.jobs.repair import RepairableForecasts
 from tickloom.models import seasonal
 from tickloom.operators import forecasting
 from tickloom.plans.inputs import DataFolder
@@ -20,6 +21,16 @@ def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*FORECAST_FIELDS)
 
 
+def repair_stale_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts that are new or refitted after the late ticks have been merged in."""
+    trades, out = DataFolder(spark, data_dir).trades(), scratch_folder(spark, "repair")
+    stored = RepairableForecasts(spark, f"{out}/bars", f"{out}/forecasts")
+    stored.store_on_time(trades)
+    return stored.repair(trades).select(
+        "symbol", "event_ts", "action", "past_30", "sma_30", "vol_30", "forecast"
+    )
+
+
 def newest_window_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forecast per symbol, from its newest complete window, to fill a new dashboard."""
     return forecasting.forecast_newest_windows(DataFolder(spark, data_dir).closes())
@@ -34,7 +45,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-step ARIMA forecast for every stored history, or NaNs if it cannot be fitted."""
     histories = DataFolder(spark, data_dir).read("price_histories")
-    fitted = forecasting.with_arima_forecast(histories, "past_values")
+    fitted = forecasting.with_arima_forecast(histories, "past_values", clean=False)
     points = F.array_size("past_values").alias("points")
     return fitted.select("history_id", points, "input_status", "forecast")
 

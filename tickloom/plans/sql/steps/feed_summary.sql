@@ -1,13 +1,7 @@
--- uses: frames, listed
-WITH bars AS (
-    SELECT upper(symbol) AS symbol, event_time // 1000 + 1 AS slot,
-           last(price ORDER BY event_time, trade_id, price) AS close
-    FROM frames
-    WHERE published
-    GROUP BY ALL
-), averaged AS (
+-- uses: feed_closes, listed
+WITH averaged AS (
     SELECT *, count(*) OVER w = 30 AS complete, avg(close) OVER w AS mean
-    FROM bars
+    FROM feed_closes
     WINDOW w AS (PARTITION BY symbol ORDER BY slot RANGE 29 PRECEDING)
 )
 SELECT symbol, count(slot) AS bars, to_timestamp(max(slot)) AS last_bar_ts,
