@@ -11,6 +11,11 @@ from tickloom.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, sent
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
+def tiktoken_encoding(tokens: list[bytes]) -> tiktoken.Encoding:
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file):
     rng = random.Random(3)
@@ -23,8 +28,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file):
     rows = mixed_corpus() + list(enumerate(texts))
 
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    ranks = {token: rank for rank, token in enumerate(tokens)}
-    expected = tiktoken.Encoding(file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken_encoding(tokens)
     codec = BytePairCodec(spark, tokens)
     encoded = frame(spark, rows).withColumn("ids", codec.encode("text"))
     found = encoded.select("ids", codec.decode("ids")).collect()
@@ -37,7 +41,8 @@ def test_lists_with_unknown_ids_decode_to_null(spark):
     lists = [[256, 99], [], None, [97, None], [257], [-1]]
     table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
     codec = BytePairCodec(spark, [*SINGLE_BYTES, b"ab"])
-    assert [row[0] for row in table.select(codec.decode("ids")).collect()] == [b"abc", b"", *[None] * 4]
+    decoded = table.select(codec.decode("ids")).collect()
+    assert [row[0] for row in decoded] == [b"abc", b"", *[None] * 4]
     assert frame(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 

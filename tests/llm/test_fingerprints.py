@@ -58,7 +58,8 @@ def test_next_rows_form_one_circle_across_ranges(spark):
     expected = [(*row, *CLASHING, then) for row, then in zip(circle, circle[1:] + circle[:1])]
     expected += [(*row, *CLASHING, None) for row in rows if row[0] is None]
     found = with_next(frame(spark, rows), "doc_id", "doc_id", "text").collect()
-    assert in_order((*row[:-1], row.next and tuple(row.next)) for row in found) == in_order(expected)
+    plain = [(*row[:-1], row.next and tuple(row.next)) for row in found]
+    assert in_order(plain) == in_order(expected)
 
 
 def test_a_single_row_follows_itself_and_no_rows_give_none(spark):

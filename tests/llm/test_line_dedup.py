@@ -34,7 +34,8 @@ def test_deletion_equals_brute_force(spark, window):
 
 
 def test_only_emptied_documents_are_dropped_and_other_columns_stay(spark):
-    rows = [(1, "a\nb\nc"), (2, "a\n\nb\nc\n"), (3, "x\na\nb\nc\ny"), (4, "a\nb"), (5, ""), (6, None)]
+    rows = [(1, "a\nb\nc"), (2, "a\n\nb\nc\n"), (3, "x\na\nb\nc\ny"), (4, "a\nb")]
+    rows += [(5, ""), (6, None)]
     docs = frame(spark, rows)
     cleaned = remove_repeated_lines(docs, drop_emptied=True)
     assert cleaned.dtypes == docs.dtypes

@@ -25,9 +25,8 @@ def bins_of(pieces) -> list[list]:
 def random_items(count: int, longest: int) -> list[tuple]:
     rng = random.Random(count)
     sources, clusters = ["hot", "hot", "a", "b", "c", None], [0, 0, 0, *range(1, 9), None]
-    return [
-        (n, rng.randint(1, longest), rng.choice(sources), rng.choice(clusters)) for n in range(count)
-    ]
+    lengths = [rng.randint(1, longest) for _ in range(count)]
+    return [(n, size, rng.choice(sources), rng.choice(clusters)) for n, size in enumerate(lengths)]
 
 
 @pytest.mark.parametrize("max_per_source", [1, 2])
@@ -69,10 +68,8 @@ def test_many_pools_keep_every_token_and_every_rule(spark):
 
 def test_sequences_hold_the_words_of_their_pieces(spark):
     rows = mixed_corpus()[:40] + [(2000, None), (2001, " ")]
-    docs = frame(spark, rows)
-    pieces = pack_best_fit(
-        docs, 64, length=word_count(F.col("text")), source=F.col("doc_id") % 7, cluster=F.col("text")
-    )
+    docs, text = frame(spark, rows), F.col("text")
+    pieces = pack_best_fit(docs, 64, length=word_count(text), source=docs.doc_id % 7, cluster=text)
     sequences = packed_sequences(pieces, docs, F.split("text", r"\s+")).collect()
     words = {doc_id: (text or "").split() for doc_id, text in rows}
     assert {row.bin_id: row.tokens for row in sequences} == {

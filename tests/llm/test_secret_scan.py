@@ -24,7 +24,8 @@ def b64(data: bytes) -> str:
 
 
 def armoured(data: bytes, label: str = "PRIVATE KEY", headers: str = "") -> str:
-    return f"-----BEGIN {label}-----\n{headers}{textwrap.fill(b64(data), 64)}\n-----END {label}-----"
+    body = headers + textwrap.fill(b64(data), 64)
+    return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
 
 
 def web_token(algorithm: str, signature_bytes: int) -> str:

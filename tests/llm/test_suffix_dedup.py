@@ -35,7 +35,7 @@ def removed_by_spark(spark, rows, length: int, **options) -> list[tuple]:
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abracadabra", b"aaaaaaaa"]), max_size=60),
+    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abracadabra", b"a" * 8]), max_size=60),
     st.integers(1, 5),
     st.integers(1, 9),
 )

@@ -29,7 +29,8 @@ def trained(spark, rows, **options):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [row.score for row in with_toxicity(frame(spark, list(enumerate(texts))), model).collect()]
+    docs = frame(spark, list(enumerate(texts)))
+    return [row.score for row in with_toxicity(docs, model).collect()]
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,8 @@ def pack_best_fit(
             F.greatest(length, F.lit(0)).cast("bigint").alias("length"),
         )
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-        .withColumns({"start": start, "n_tokens": F.least(F.col("length") - start, F.lit(capacity))})
+        .withColumn("start", start)
+        .withColumn("n_tokens", F.least(F.col("length") - start, F.lit(capacity)))
         .drop("length")
     )
     pools = max(ceil_div(pieces.count(), pool_pieces), 1)

@@ -37,7 +37,8 @@ def _held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of the folder's labels, of which a fifth is held out to measure it."""
-    return train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def top_k_search(
 
     known = reported.where("complete").select("query_id", "vec_id", "score")
     raised = _best(known, k).where(F.col("rank") == k).selectExpr("query_id", "score as floor")
-    resolved = lists.look_up(asking.join(raised, "query_id", "left"), reported.where("not complete"))
+    partial = reported.where("not complete")
+    resolved = lists.look_up(asking.join(raised, "query_id", "left"), partial)
     return _best(known.union(resolved), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -209,7 +210,7 @@ class _ScoreLists:
 def _on_tiles(
     queries: DataFrame, rows: DataFrame, tile: list[str], function: Callable, schema: str
 ) -> DataFrame:
-    """Tiles cost far more than they weigh, so they are dealt to all tasks however small they are."""
+    """Tiles cost far more than they weigh, so even small ones are dealt to all tasks."""
     tasks = task_count(rows.sparkSession)
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (queries, rows))
     return left.cogroup(right).applyInArrow(function, schema)

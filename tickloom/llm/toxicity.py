@@ -72,7 +72,8 @@ class _Bags(NamedTuple):
 def _bags(texts: pa.Array) -> _Bags:
     """Words are in lower case, without the punctuation around them."""
     text_numbers, written, spellings = split_words(texts)
-    numbers, vocabulary = arrays.numbered(pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation))
+    bare = pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation)
+    numbers, vocabulary = arrays.numbered(bare)
     words = _Counts(text_numbers.astype(np.int32), numbers[written], (len(texts), len(vocabulary)))
     subwords = _subwords(vocabulary.to_pylist())
     sizes = words.times(np.bincount(subwords.rows, minlength=len(vocabulary)))
@@ -104,7 +105,7 @@ def _subwords(words: list[str]) -> _Counts:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of ``subwords`` (all others are zero) and the softmax over both classes."""
+    """The ``embeddings`` of ``subwords`` (all others are zero) and the softmax layer."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
