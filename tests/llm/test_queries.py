@@ -14,6 +14,7 @@ from tests.llm import test_line_dedup, test_suffix_dedup
 from tests.llm.test_byte_bpe import tiktoken_encoding
 from tests.llm.test_sharding import assert_gapless
 from tickloom.llm import queries, statements
+from tickloom.llm.__main__ import main
 from tickloom.llm.byte_bpe import read_ranks
 
 
@@ -121,3 +122,8 @@ def test_packing_keeps_every_word_and_fills_its_bins(run, texts):
 def test_native_queries_stay_in_the_jvm(spark, sample_dir, query):
     plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_the_command_saves_a_row_per_document(spark, sample_dir, tmp_path, texts):
+    main(["secret_findings", sample_dir, str(tmp_path / "found")], spark)
+    assert pq.read_table(tmp_path / "found").num_rows == len(texts)
