@@ -30,7 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Armour may be on one line, or have its line breaks escaped, as in a JSON string.
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----((?:[^-]|-[^-])+)-----END [A-Z0-9 ]+-----")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----((?:[^-]++|-[^-])++)-----END [A-Z0-9 ]+-----")
 _LINE_BREAKS = re.compile(r"\s|\\[nr]")
 _CIPHER_HEADER = re.compile(r"Proc-Type: 4,ENCRYPTED\W+[nr\\]*DEK-Info: [A-Z0-9-]+,([0-9A-F]{16})+")
 _DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]++\.[\w-]++\.[\w-]++", re.ASCII)
