@@ -192,6 +192,12 @@ def test_order_report_accounts_for_every_window(spark, run, truth):
     assert switches and Counter(reported) == switches
 
 
+def test_the_seasonal_model_beats_no_change_on_the_held_out_hour(spark, sample_dir):
+    scores = QUERIES["seasonal_holdout_scores"](spark, sample_dir).toArrow().to_pandas()
+    assert (scores["model_error"] / scores["naive_error"]).median() < 0.75
+    assert scores["coverage"].mean() >= 0.85
+
+
 def test_seasonal_forecast_starts_from_each_symbols_last_close(run, truth):
     result = run("seasonal_trend_forecast")
     exact = truth("seconds_after_history")

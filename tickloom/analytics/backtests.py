@@ -1,15 +1,20 @@
-"""How well the automatic ARIMA forecasts, and which orders it picks."""
+"""How well the models forecast, and which orders the automatic ARIMA picks."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.functions.numbers import all_finite
+from tickloom.functions.times import add_seconds
+from tickloom.models.seasonal import seasonal_trend_forecast
 from tickloom.operators.features import complete_windows, rolling_features
 from tickloom.operators.forecasting import drift_value, with_arima_forecast
+from tickloom.operators.joins import Lookup
 from tickloom.operators.scans import look_around, periods_ago
+from tickloom.sources.scratch import materialise
 
 HELD_OUT = 5
+HELD_OUT_SECONDS = 3600
 
 
 def _with_prediction(rows: DataFrame, horizon: int) -> DataFrame:
@@ -100,3 +105,32 @@ def order_report(bars: DataFrame, lookback: int = settings.LOOKBACK) -> DataFram
     return counts.withColumns(
         {"share": F.col("windows") / symbol_total("windows"), "symbol_switch_rate": switch_rate}
     )
+
+
+def seasonal_holdout(bars: DataFrame, seconds: int = HELD_OUT_SECONDS) -> DataFrame:
+    """Fit the seasonal model without each symbol's last ``seconds``, and score it on those.
+
+    The positive closes up to ``seconds`` after the last fitted one are ``scored``. ``model_error``
+    and ``naive_error``, that of no change, are median relative errors, which a bad print cannot
+    sway. ``coverage`` is the share of closes within the model's 95% band.
+    """
+    closes = materialise(bars.where(F.col("close") > 0))
+    cuts = closes.groupBy("symbol").agg(add_seconds(F.max("event_ts"), -seconds).alias("cut"))
+    marked = Lookup(cuts).join(closes, ["symbol"])
+    held_out = marked.where("event_ts > cut").selectExpr("symbol", "event_ts as t", "close")
+    forecasts = seasonal_trend_forecast(marked.where("event_ts <= cut"), horizon=seconds)
+
+    def error(guess: str) -> Column:
+        return F.median(F.abs(F.col(guess) / F.col("close") - 1))
+
+    inside = F.col("close").between(F.col("lower"), F.col("upper"))
+    return (
+        forecasts.join(held_out, ["symbol", "t"])
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("scored"),
+            error("forecast_value").alias("model_error"),
+            error("last_close").alias("naive_error"),
+            F.avg(inside.cast("double")).alias("coverage"),
+        )
+    )

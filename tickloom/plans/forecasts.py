@@ -9,6 +9,8 @@ from tickloom.jobs.feed_replay import replay_feed
 from tickloom.jobs.repair import RepairableForecasts
 from tickloom.models import seasonal
 from tickloom.operators import forecasting
+from tickloom.operators.bars import closing_bars
+from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.inputs import DataFolder
 from tickloom.schemas import FORECAST_FIELDS
 from tickloom.sources.scratch import scratch_folder
@@ -62,6 +64,12 @@ def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.seasonal_trend_forecast(DataFolder(spark, data_dir).closes())
 
 
+def seasonal_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal and no-change errors on the last hour of the round-the-clock archive."""
+    trades = usable_ticks(DataFolder(spark, data_dir).read("seasonal_ticks"))
+    return backtests.seasonal_holdout(closing_bars(trades))
+
+
 def arima_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA, drift and no-change errors per symbol and step, over every window of the archive."""
     return backtests.walk_forward(DataFolder(spark, data_dir).closes())

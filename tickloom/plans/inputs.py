@@ -16,6 +16,7 @@ from tickloom.sources.scratch import scratch_folder
 SCHEMAS = {
     "trade_frames": schemas.TRADE_FRAME,
     "ticks": schemas.TICK,
+    "seasonal_ticks": schemas.TICK,
     "tick_records": schemas.RECORD,
     "bar_records": schemas.RECORD,
     "forecast_records": schemas.RECORD,
