@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
@@ -36,7 +36,11 @@ class TextBuckets:
         total = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         self.count = max(task_count(docs.sparkSession), arrays.ceil_div(total, bucket_bytes))
         bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        self._rows = rows.withColumn("bucket", bucket)
+        self._rows = self.deliver(rows.withColumn("bucket", bucket.cast("int")))
+
+    def deliver(self, mail: DataFrame) -> GroupedData:
+        """Group rows by ``bucket``, with one task for each: hashing would give some several."""
+        return mail.repartitionById(self.count, "bucket").groupBy("bucket")
 
     def apply(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of ``function(bucket, docs)`` for all buckets."""
@@ -44,7 +48,7 @@ class TextBuckets:
         def on_bucket(key, docs):
             return function(key[0].as_py(), _in_order(docs))
 
-        return self._rows.groupBy("bucket").applyInArrow(on_bucket, schema)
+        return self._rows.applyInArrow(on_bucket, schema)
 
     def apply_with(
         self, mail: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
@@ -54,8 +58,7 @@ class TextBuckets:
         def on_bucket(key, docs, own_mail):
             return function(key[0].as_py(), _in_order(docs), own_mail)
 
-        paired = self._rows.groupBy("bucket").cogroup(mail.groupBy("bucket"))
-        return paired.applyInArrow(on_bucket, schema)
+        return self._rows.cogroup(self.deliver(mail)).applyInArrow(on_bucket, schema)
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
@@ -70,7 +73,7 @@ def pack(receivers: np.ndarray, entries: pa.Table) -> pa.Table:
         name: arrays.as_lists(entries[name].combine_chunks().take(order), lengths)
         for name in entries.column_names
     }
-    return pa.table({"bucket": receivers[order[starts]].astype(np.int64), **lists})
+    return pa.table({"bucket": receivers[order[starts]].astype(np.int32), **lists})
 
 
 def unpack(mail: pa.Table) -> pa.Table:
@@ -114,10 +117,10 @@ def census(buckets: TextBuckets, occurrences: Callable[[pa.Table], Occurrences])
 
     reports = buckets.apply(
         report,
-        "bucket long, key array<int>, place array<smallint>, weight array<int>, sender long",
+        "bucket int, key array<int>, place array<smallint>, weight array<int>, sender long",
     )
-    return reports.groupBy("bucket").applyInArrow(
-        _tally, "bucket long, teller long, level array<tinyint>, home array<bigint>"
+    return buckets.deliver(reports).applyInArrow(
+        _tally, "bucket int, teller int, level array<tinyint>, home array<bigint>"
     )
 
 
@@ -157,7 +160,7 @@ def _tally(reports: pa.Table) -> pa.Table:
     )
     return pa.table(
         {
-            "bucket": reports["sender"],
+            "bucket": reports["sender"].cast(pa.int32()),
             "teller": reports["bucket"],
             "level": arrays.as_lists(levels, lengths),
             "home": arrays.as_lists(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays
 from tickloom.llm.buckets import BUCKET_BYTES, Occurrences, TextBuckets, census, read_census
 from tickloom.llm.set_skipping import prefix_length, similar_sets
-from tickloom.llm.skew import salted_join
+from tickloom.llm.skew import Salting
 from tickloom.llm.words import shingle_sets
 from tickloom.operators.components import connected_components
 from tickloom.session import task_count
@@ -62,18 +62,18 @@ def jaccard_join(
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     routed = materialise(_with_cells(TextBuckets(docs, bucket_bytes), shingle_words, ratio))
-    copies = routed.where(F.col("digest").isNotNull()).groupBy("digest")
+    by_digest = routed.where(F.col("digest").isNotNull()).groupBy("digest")
+    copies = Salting(docs.sparkSession, "doc_id")
     sets = materialise(
-        copies.agg(
+        by_digest.agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("cells").alias("cells"),
+            *(F.any_value(name, True).alias(name) for name in ("n_shingles", "cells", "text")),
+            copies.salts(),
         )
     )
     linked = materialise(
         _tiles(sets, block_sets)
-        .join(copies.agg(F.first("text").alias("text")), "digest")
         .repartition(task_count(docs.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(
@@ -83,17 +83,16 @@ def jaccard_join(
     )
 
     roots = connected_components(linked.select("doc_id", "root"))
+    within_sets = sets.select("digest", "doc_id", "salts", (F.col("copies") - 1).alias("links"))
     outcomes = (
-        sets.join(linked.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
+        within_sets.unionByName(linked.drop("root"), allowMissingColumns=True)
+        .repartition("doc_id")
+        .groupBy("doc_id", "digest")
+        .agg(F.sum("links").alias("links"), F.max("salts").alias("salts"))
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("root"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-        )
+        .select("digest", "salts", "links", F.coalesce("root", "doc_id").alias("root"))
     )
-    rows = routed.select("doc_id", "n_shingles", "digest")
-    return salted_join(rows, outcomes, "digest", ["doc_id"], "left").select(
+    return copies.join(routed, outcomes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -114,7 +113,7 @@ def drop_near_duplicates(
 
 
 def _with_cells(buckets: TextBuckets, width: int, threshold: Fraction) -> DataFrame:
-    """Every row's set size and cells. Only rows with cells keep their text and get a digest."""
+    """Every row's set size and cells. Rows with cells get a digest, and one per digest a text."""
     tellers = buckets.count
 
     def occurrences(docs: pa.Table) -> Occurrences:
@@ -129,13 +128,15 @@ def _with_cells(buckets: TextBuckets, width: int, threshold: Fraction) -> DataFr
             xxhash.xxh3_128_digest(own) if takes_part else None
             for own, takes_part in zip(np.split(shingles, np.cumsum(sizes)), joins)
         ]
+        one_each = {digest: row for row, digest in enumerate(digests) if digest}
+        keeps_text = np.isin(np.arange(len(docs)), list(one_each.values()))
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
                 "cells": cells,
                 "digest": pa.array(digests, pa.binary()),
-                "text": pc.if_else(joins, docs["text"], None),
+                "text": pc.if_else(keeps_text, docs["text"], None),
             }
         )
 
@@ -161,15 +162,16 @@ def _prefix_homes(
 
 def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
     """A row for each set and each tile that it belongs to. A cell of one set has no tile."""
-    members = sets.withColumn("cell", F.explode("cells"))
-    weight = F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES))
+    members = sets.drop("salts").withColumn("cell", F.explode("cells"))
+    salting = Salting(sets.sparkSession, "digest")
+    blocks = F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES)) / block_sets)
     cells = (
         members.groupBy("cell")
-        .agg(F.count("*").alias("sets"), F.ceil(weight / block_sets).alias("blocks"))
+        .agg(F.count("*").alias("sets"), blocks.alias("blocks"), salting.salts())
         .where(F.col("sets") > 1)
     )
     return (
-        salted_join(members, cells, "cell", ["digest"])
+        salting.join(members, cells, "cell")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -181,6 +183,7 @@ def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
             "digest",
             "doc_id",
             "copies",
+            "text",
             F.filter("cells", lambda other: other < F.col("cell")).alias("lower_cells"),
         )
     )

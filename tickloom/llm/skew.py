@@ -24,17 +24,3 @@ class Salting:
         """``rows.join(totals, key, how)``, inner or left."""
         copies = totals.withColumn("_salt", F.explode("salts")).drop("salts")
         return rows.withColumn("_salt", self._salt).join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, spread_by: list[str], how: str = "inner"
-) -> DataFrame:
-    """``rows.join(lookup, on, how)``, inner or left, with every key shared among all tasks.
-
-    Rows are salted by the hash of ``spread_by``. A lookup row is copied only for the salts that its
-    key really has, so a lookup as large as ``rows`` is not multiplied. ``rows`` is read twice.
-    """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(task_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(on, "_salt").distinct().join(lookup, on)
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")

@@ -41,14 +41,14 @@ _SORT_BYTES = 1 << 19
 _STRING_SPREAD = 8
 
 _PASSAGES = (
-    "bucket long, group array<bigint>, split array<boolean>, doc_id array<bigint>,"
+    "bucket int, group array<bigint>, split array<boolean>, doc_id array<bigint>,"
     " origin array<bigint>, start array<bigint>, text array<binary>"
 )
 _FINDINGS = (
-    "bucket long, doc_id array<bigint>, origin array<bigint>, start array<bigint>,"
+    "bucket int, doc_id array<bigint>, origin array<bigint>, start array<bigint>,"
     " end array<bigint>, undecided array<binary>"
 )
-_REPEATS = "bucket long, start array<bigint>, end array<bigint>"
+_REPEATS = "bucket int, start array<bigint>, end array<bigint>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -91,13 +91,9 @@ def remove_repeated_strings(
         receivers = findings["hash"].to_numpy() % (count * _STRING_SPREAD)
         return pack(receivers, findings.drop_columns("hash"))
 
-    repeats = (
-        buckets.apply_with(census(buckets, occurrences), send_passages, _PASSAGES)
-        .groupBy("bucket")
-        .applyInArrow(sort_passages, _FINDINGS)
-        .groupBy("bucket")
-        .applyInArrow(_decide, _REPEATS)
-    )
+    passages = buckets.apply_with(census(buckets, occurrences), send_passages, _PASSAGES)
+    findings = buckets.deliver(passages).applyInArrow(sort_passages, _FINDINGS)
+    repeats = buckets.deliver(findings).applyInArrow(_decide, _REPEATS)
     return buckets.apply_with(repeats, _cut, _RESULT)
 
 
