@@ -32,7 +32,8 @@ def random_items(count: int, longest: int) -> list[tuple]:
 @pytest.mark.parametrize("max_per_source", [1, 2])
 def test_each_piece_takes_the_tightest_compatible_bin(spark, max_per_source):
     items, bins = random_items(300, 60), []
-    for item in sorted(items, key=lambda item: -item[1]):
+    shares = Counter(value for item in items for value in item[2:] if value is not None)
+    for item in sorted(items, key=lambda item: -3 * item[1] - shares[item[2]] - shares[item[3]]):
         _, size, source, cluster = item
         fitting = [
             held
@@ -49,6 +50,14 @@ def test_each_piece_takes_the_tightest_compatible_bin(spark, max_per_source):
     )
 
 
+def test_a_source_with_a_third_of_the_pieces_leaves_no_bins_half_empty(spark):
+    rng = random.Random(0)
+    sources = ["hot"] * 10 + list("abcdefghijklmnopqrst")
+    items = [(n, int(rng.expovariate(1 / 500)), rng.choice(sources), n) for n in range(3000)]
+    bins = bins_of(packed(spark, items, 2048, max_per_source=2))
+    assert sum(item[1] for item in items) / (2048 * len(bins)) > 0.98
+
+
 def test_many_pools_keep_every_token_and_every_rule(spark):
     odd = [(None, 30, None, None), (-1, None, "a", 1), (-2, 0, "a", 1), (-3, 5000, "a", None)]
     items = random_items(600, 250) + odd + [(-4, 10, "b", 3)] * 2

@@ -2,14 +2,19 @@
 
 Only a document that is longer than a sequence is cut, as in Ding et al., "Fewer Truncations Improve
 Language Modeling" (2024). The pieces are dealt by hash to pools of bounded size, so that each pool
-has the corpus's mix of sources and a large cluster is spread over all of them. A pool is packed
-from its longest piece down, each piece into the fullest bin that has room and no conflict.
+has the corpus's mix of sources and a large cluster is spread over all of them. Each piece goes into
+its pool's fullest bin that has room and no conflict.
+
+The pieces that are hardest to place go first: those that are long, and those that conflict with
+many others. By length alone, the short pieces of a dominant source would come last and find every
+bin closed to them.
 """
 
 from bisect import bisect_left, insort
 from dataclasses import dataclass
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -106,14 +111,16 @@ class _Bin:
 
 def _pack_pool(pool: pa.Table, pools: int, capacity: int, max_per_source: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
-    pool = pool.sort_by([("n_tokens", "descending"), *ties])
+    rivals = _rivals(pool["source"]) + _rivals(pool["cluster"])
+    hardness = pool["n_tokens"].to_numpy() * len(pool) + rivals * capacity
+    pool = pool.append_column("hardness", [hardness]).sort_by([("hardness", "descending"), *ties])
     pieces = zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
     room, next_number = attrgetter("room"), pool["pool"][0].as_py()
     by_room: list[_Bin] = []
     numbers, offsets = [None] * len(pool), [None] * len(pool)
     for row, (size, source, cluster) in enumerate(pieces):
         if size == 0:
-            break
+            continue
         for place in range(bisect_left(by_room, size, key=room), len(by_room)):
             chosen = by_room[place]
             if not (chosen.sources[-1] & source or chosen.clusters & cluster):
@@ -126,13 +133,21 @@ def _pack_pool(pool: pa.Table, pools: int, capacity: int, max_per_source: int) -
         chosen.add(size, source, cluster)
         insort(by_room, chosen, key=room)
     return (
-        pool.drop_columns("pool")
+        pool.drop_columns(["pool", "hardness"])
         .append_column("bin_id", pa.array(numbers, pa.int64()))
         .append_column("bin_offset", pa.array(offsets, pa.int64()))
     )
 
 
+def _numbers(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct value of the pool, and 0 for null."""
+    return pc.dictionary_encode(values.combine_chunks()).indices.fill_null(-1).to_numpy() + 1
+
+
+def _rivals(values: pa.ChunkedArray) -> np.ndarray:
+    numbers = _numbers(values)
+    return np.bincount(numbers)[numbers] * (numbers > 0)
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each distinct value of the pool, and none for null."""
-    numbers = pc.dictionary_encode(values.combine_chunks()).indices.to_pylist()
-    return [0 if number is None else 1 << number for number in numbers]
+    return [1 << number if number else 0 for number in _numbers(values).tolist()]
