@@ -76,10 +76,10 @@ def test_a_pair_exactly_on_the_threshold_loses_its_later_document(spark):
         return " ".join(f"{letter}{number}" for number in range(count))
 
     rows = [(2, words("a", 24)), (1, words("a", 20)), (3, words("b", 24)), (4, words("b", 19))]
-    docs = frame(spark, [*rows, (None, rows[0][1]), (5, None), (6, None)])
+    docs = frame(spark, [*rows, rows[1], (None, rows[0][1]), (5, None), (6, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} == {1, 3, 4, 5, 6, None}
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 3, 4, 5, 6, None]
 
 
 def test_no_documents(spark):

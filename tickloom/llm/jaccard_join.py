@@ -105,11 +105,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that have the least id of their component, or no id.
 
-    Documents are told apart by id, so repeats of a kept row stay too.
+    Of rows that are equal in id and text, one stays.
     """
     components = jaccard_join(docs, shingle_words, threshold)
     later = components.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    kept = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _with_cells(buckets: TextBuckets, width: int, threshold: Fraction) -> DataFrame:
@@ -164,7 +165,8 @@ def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
     """A row for each set and each tile that it belongs to. A cell of one set has no tile."""
     members = sets.drop("salts").withColumn("cell", F.explode("cells"))
     salting = Salting(sets.sparkSession, "digest")
-    blocks = F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES)) / block_sets)
+    weight = F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES))
+    blocks = F.least(F.ceil(weight / block_sets), F.count("*"))
     cells = (
         members.groupBy("cell")
         .agg(F.count("*").alias("sets"), blocks.alias("blocks"), salting.salts())
