@@ -4,7 +4,7 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 shrink geometrically, and a node's neighbours are only ever reduced to their minimum, never listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import task_count
@@ -14,46 +14,44 @@ from tickloom.sources.scratch import Stage
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for a table of two node columns.
 
-    Roots themselves, and so all unlinked nodes, have no row.
+    Roots themselves, and so all unlinked nodes, have no row. ``links`` is read several times, so it
+    should be a table.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges, stage = edges.where("node != root"), Stage()
-    while True:
-        edges = stage.advance(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            return edges
+    edges = edges.where("node != root")
+    edge_stage, hop_stage = Stage(), Stage()
+    while not (hops := hop_stage.advance(_unsettled(edges))).isEmpty():
+        edges = edge_stage.advance(_small_star(_large_star(edges, hops)))
+    return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every edge at the least neighbour of its lower end.
+def _salted(edges: DataFrame) -> DataFrame:
+    """A large share of all edges may have one lower end, so joins on that end take a salt."""
+    return edges.withColumn("salt", F.pmod(F.xxhash64("node"), task_count(edges.sparkSession)))
 
-    A large share of all edges may have one lower end. They are salted, and each end's hop is copied
-    for the salts that its edges have.
+
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that point somewhere and have another edge. A forest of stars has none.
+
+    Each comes as ``root``, with its ``least`` neighbour and the ``salts`` of the edges to it.
     """
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node"), task_count(edges.sparkSession)))
-    ends = edges.toDF("root", "least").unionByName(salted.drop("node"), allowMissingColumns=True)
-    hops = (
-        ends.groupBy("root")
-        .agg(F.min("least").alias("least"), F.collect_set("salt").alias("salts"))
-        .where(F.col("least").isNotNull())
-        .select("root", "least", F.explode("salts").alias("salt"))
-    )
-    moved = salted.join(hops, ["root", "salt"], "left")
+    incoming = _salted(edges).drop("node")
+    ends = edges.toDF("root", "least").unionByName(incoming, allowMissingColumns=True)
+    totals = F.min("least").alias("least"), F.collect_set("salt").alias("salts")
+    nodes = ends.groupBy("root").agg(*totals, F.count("*").alias("edges"))
+    return nodes.where("least is not null and edges > 1")
+
+
+def _large_star(edges: DataFrame, hops: DataFrame) -> DataFrame:
+    """Point every edge at the least neighbour of its lower end."""
+    copies = hops.select("root", "least", F.explode("salts").alias("salt"))
+    moved = _salted(edges).join(copies, ["root", "salt"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and all its lower neighbours, at the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
-    ends = edges.unpivot([], ["node", "root"], "role", "end")
-    degrees = ends.groupBy("end").agg(
-        F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("points")
-    )
-    return degrees.where("points and edges > 1").isEmpty()
+    least = F.min("root").over(Window.partitionBy("node"))
+    moved = F.when(F.col("root") == least, F.col("node")).otherwise(F.col("root"))
+    return edges.select(moved.alias("node"), least.alias("root"))
