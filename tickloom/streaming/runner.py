@@ -150,8 +150,11 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
     defaults = dict(_EVERYWHERE)
     if not is_local(spark):
         defaults.update(_ON_CLUSTER)
-    elif Location(spark, run.progress).is_on_local_disk():
-        defaults.update(_ON_LOCAL_DISK)
+    else:
+        # Every partition keeps state files of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if Location(spark, run.progress).is_on_local_disk():
+            defaults.update(_ON_LOCAL_DISK)
     with _defaults(spark, defaults):
         return writer.option("checkpointLocation", run.progress).trigger(**run.trigger()).start()
 
