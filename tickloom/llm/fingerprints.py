@@ -25,11 +25,12 @@ def fingerprint(text: Column | str, separator: str = r"\r?\n") -> Column:
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
     digests = F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512))
 
-    def add(sums: Column, digest: Column) -> Column:
-        return F.transform(sums, lambda total, lane: total + 2 * _number(digest, lane, 2) - 255)
+    def add(sums: Column, words: Column) -> Column:
+        return F.array(*(sums[lane] + _entry(words, lane) for lane in range(LANES)))
 
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), LANES).cast("array<bigint>")
-    return F.transform(F.aggregate(digests, zeros, add), _reduced)
+    zeros = F.array_repeat(F.lit(0), LANES).cast("array<bigint>")
+    words = F.transform(digests, lambda digest: _numbers(digest, LANES // 8, 16))
+    return F.transform(F.aggregate(words, zeros, add), _reduced)
 
 
 def insert(whole: Column | str, part: Column | str) -> Column:
@@ -65,12 +66,17 @@ def to_hex(lanes: Column | str) -> Column:
 
 def from_hex(digits: Column) -> Column:
     """The inverse of ``to_hex``."""
-    lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
-    return F.transform(lanes, lambda lane: _reduced(_number(digits, lane, 8)))
+    return F.transform(_numbers(digits, LANES, 8), _reduced)
 
 
-def _number(digits: Column, place: Column, width: int) -> Column:
-    return F.conv(F.substring(digits, place * width + 1, width), 16, 10).cast("bigint")
+def _numbers(digits: Column, count: int, width: int) -> Column:
+    parts = (F.substring(digits, 1 + place * width, width) for place in range(count))
+    return F.array(*(F.conv(part, 16, -10).cast("bigint") for part in parts))
+
+
+def _entry(words: Column, lane: int) -> Column:
+    """A byte of a digest's 64-bit words, as an odd number from -255 to 255."""
+    return 2 * F.shiftright(words[lane // 8], 56 - 8 * (lane % 8)).bitwiseAND(255) - 255
 
 
 def _reduced(value: Column) -> Column:
