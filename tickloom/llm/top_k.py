@@ -73,7 +73,7 @@ def top_k_search(
     asking = materialise(_usable(queries).withColumnRenamed("vec_id", "query_id"))
     lists = _ScoreLists(materialise(contenders), asking.count(), slices, block_rows)
 
-    nominees = lists.look_up(asking, lists.heads(asking, head, k))
+    nominees = lists.look_up(asking, lists.heads(asking, head, k), k)
     last = F.min("score").alias("floor"), F.max_by("vec_id", "rank").alias("floor_id")
     floors = _best(nominees, k).groupBy("query_id").agg(*last)
 
@@ -90,7 +90,7 @@ def top_k_search(
     known = reported.where("complete").select("query_id", "vec_id", "score")
     raised = _best(known, k).where(F.col("rank") == k).selectExpr("query_id", "score as floor")
     partial = reported.where("not complete")
-    resolved = lists.look_up(asking.join(raised, "query_id", "left"), partial)
+    resolved = lists.look_up(asking.join(raised, "query_id", "left"), partial, k)
     return _best(known.union(resolved), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -144,8 +144,11 @@ class _ScoreLists:
 
         return self._scan(queries, sufficient)
 
-    def look_up(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The whole score of each distinct pair, unless ``at_most`` is below its query's floor."""
+    def look_up(self, queries: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+        """The whole scores of the distinct pairs; of each block only a query's ``k`` best.
+
+        A pair whose ``at_most`` is below its query's ``floor`` is not looked up.
+        """
         width, bounded = self._width * self._slices, "at_most" in pairs.columns
 
         def score(requests: pa.Table, rows: pa.Table) -> pa.Table:
@@ -161,8 +164,10 @@ class _ScoreLists:
             scores = np.zeros(len(found), np.int64)
             for part in arrays.portions(np.full(len(found), width), _SCORES_AT_ONCE):
                 scores[part] = np.einsum("ij,ij->i", left[askers[part]], right[found[part]])
-            ids = queries["query_id"].take(askers), rows["vec_id"].take(found)
-            return pa.table([*ids, scores], ["query_id", "vec_id", "score"])
+            order = np.lexsort((-scores, askers))
+            best = order[arrays.ranges(0, arrays.runs(askers)[1]) < k]
+            ids = queries["query_id"].take(askers[best]), rows["vec_id"].take(found[best])
+            return pa.table([*ids, scores[best]], ["query_id", "vec_id", "score"])
 
         placed = pairs.select("*", self._block("query_block"), self._block("row_block"))
         requests = self._tiled(queries).unionByName(placed, allowMissingColumns=True)
