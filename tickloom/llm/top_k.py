@@ -169,7 +169,9 @@ class _ScoreLists:
             ids = queries["query_id"].take(askers[best]), rows["vec_id"].take(found[best])
             return pa.table([*ids, scores[best]], ["query_id", "vec_id", "score"])
 
-        placed = pairs.select("*", self._block("query_block"), self._block("row_block"))
+        # Spark takes quadratic time to hand a long run of null lists to Arrow.
+        no_vector = F.array().cast("array<bigint>").alias("vector")
+        placed = pairs.select("*", no_vector, *map(self._block, _TILE))
         requests = self._tiled(queries).unionByName(placed, allowMissingColumns=True)
         return _on_tiles(requests.drop("score", "complete"), self._rows, _TILE, score, _SCORED)
 
