@@ -10,7 +10,6 @@ import os
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats specially.
 _LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _BYTES = {letter: byte for byte, letter in _LETTERS.items()}
-_CACHED_PRE_TOKENS = 1 << 18
+_CACHED_PRE_TOKENS = 1 << 19
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -95,17 +94,11 @@ class BytePairCodec:
         model, pattern = self._model, self._pattern
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model.value)
-            split = regex.compile(pattern).findall
-
-            @lru_cache(_CACHED_PRE_TOKENS)
-            def packed_ids(pre_token: str) -> bytes:
-                return array("i", processor.encode(_as_letters(pre_token.encode()))).tobytes()
-
+            encoder = _Encoder(model.value, pattern)
             for texts in batches:
                 ids, offsets = array("i"), [0]
                 for text in texts:
-                    ids.frombytes(b"".join(map(packed_ids, split(text.as_py() or ""))))
+                    ids.frombytes(encoder.packed_ids(text.as_py() or ""))
                     offsets.append(len(ids))
                 yield arrays.as_lists(np.frombuffer(ids, np.int32), np.diff(offsets))
 
@@ -130,6 +123,24 @@ class BytePairCodec:
         return F.arrow_udf(decode, "binary")(ids)
 
 
+class _Encoder(dict):
+    """Encodes texts within a task. As a dictionary, it holds the ids of recent pre-tokens."""
+
+    def __init__(self, model: bytes, pattern: str):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._pattern = regex.compile(pattern)
+
+    def packed_ids(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
+
+    def __missing__(self, pre_token: str) -> bytes:
+        if len(self) >= _CACHED_PRE_TOKENS:
+            self.clear()
+        ids = array("i", self._processor.encode(_as_letters(pre_token.encode())))
+        return self.setdefault(pre_token, ids.tobytes())
+
+
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
