@@ -6,6 +6,7 @@ n-grams with the word that it disguises, and so most of its vectors.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ SAMPLE_BYTES = 16 << 20
 _SUBWORD_BITS = 21
 _NGRAM_LENGTHS = range(3, 7)
 _PORTION_BYTES = 4 << 20
+_ENTRIES_AT_ONCE = 1 << 17
 _STANDARD_ERRORS = 2.5
 
 
@@ -36,11 +38,21 @@ class _Counts(NamedTuple):
     shape: tuple[int, int]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+        product, vector = np.zeros(self.shape[0]), vector.astype(float, copy=False)
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            some = slice(start, start + _ENTRIES_AT_ONCE)
+            np.add.at(product, self.rows[some], vector[self.columns[some]])
+        return product
 
     def transposed(self) -> "_Counts":
         return _Counts(self.columns, self.rows, self.shape[::-1])
 
+    def distinct(self) -> "_Counts":
+        entries = self.rows.astype(np.int64) << 32 | self.columns
+        entries.sort()
+        entries = entries[np.diff(entries, prepend=-1) > 0]
+        return _Counts((entries >> 32).astype(np.int32), entries.astype(np.int32), self.shape)
+
     def only_columns(self, wanted: np.ndarray) -> "_Counts":
         kept = wanted[self.columns]
         return _Counts(self.rows[kept], self.columns[kept], self.shape)
@@ -75,32 +87,36 @@ def _bags(texts: pa.Array) -> _Bags:
     bare = pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation)
     numbers, vocabulary = arrays.numbered(bare)
     words = _Counts(text_numbers.astype(np.int32), numbers[written], (len(texts), len(vocabulary)))
-    subwords = _subwords(vocabulary.to_pylist())
+    subwords = _subwords(vocabulary)
     sizes = words.times(np.bincount(subwords.rows, minlength=len(vocabulary)))
     return _Bags(words, subwords, np.maximum(sizes, 1))
 
 
-def _subwords(words: list[str]) -> _Counts:
+def _subwords(words: pa.Array) -> _Counts:
     """The hashes of each word as a whole, and of the character n-grams of ``<word>``."""
+    rows, columns = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for some in arrays.portions(pc.binary_length(words).to_numpy(), _ENTRIES_AT_ONCE):
+        for holders, hashes in _subword_hashes(words[some].to_pylist()):
+            rows.append((holders + some.start).astype(np.int32))
+            columns.append((hashes >> (64 - _SUBWORD_BITS)).astype(np.int32))
+    return _Counts(np.concatenate(rows), np.concatenate(columns), (len(words), 1 << _SUBWORD_BITS))
+
+
+def _subword_hashes(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     marked = "".join(f"<{word}>" for word in words)
     characters = arrays.mix(np.frombuffer(marked.encode("utf-32-le"), np.uint32) + 1)
     lengths = np.array([len(word) + 2 for word in words], np.int64)
-    holders, places = arrays.owners(lengths).astype(np.int32), arrays.ranges(0, lengths)
-
-    def subword_ids(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - _SUBWORD_BITS)).astype(np.int32)
+    holders, places = arrays.owners(lengths), arrays.ranges(0, lengths)
 
     whole = np.zeros(len(words), np.uint64)
     np.add.at(whole, holders, arrays.mix(characters + places.astype(np.uint64)))
-    rows, columns = [np.arange(len(words), dtype=np.int32)], [subword_ids(whole)]
+    yield np.arange(len(words)), whole
     ngrams = characters
     for length in range(2, _NGRAM_LENGTHS.stop):
         ngrams = np.roll(ngrams, 1) * arrays.GOLDEN + characters
         if length in _NGRAM_LENGTHS:
             complete = places >= length - 1
-            rows.append(holders[complete])
-            columns.append(subword_ids(ngrams[complete]))
-    return _Counts(np.concatenate(rows), np.concatenate(columns), (len(words), 1 << _SUBWORD_BITS))
+            yield holders[complete], ngrams[complete]
 
 
 @dataclass(frozen=True)
@@ -115,7 +131,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         # Averaging and the output layer are both linear, so the layer can be applied first.
-        margins = np.zeros(1 << _SUBWORD_BITS, np.float32)
+        margins = np.zeros(1 << _SUBWORD_BITS)
         margins[self.subwords] = _margin(self.embeddings @ self.weights)
         scores = np.zeros(len(texts))
         for rows in arrays.portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES):
@@ -235,16 +251,17 @@ def _evidence(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
     A few words make a long text toxic, and plain descent would sooner memorise all its other words.
     Each embedding therefore learns at a pace set by its evidence.
     """
-    pairs = np.sort(bags.words.rows.astype(np.int64) << 32 | bags.words.columns)
-    pairs = pairs[arrays.runs(pairs)[0]]
-    holding = _Counts(pairs & 0xFFFFFFFF, pairs >> 32, bags.words.shape[::-1])
+    holding = bags.words.distinct().transposed()
     counts = [bags.subwords.transposed().times(holding.times(toxic == label)) for label in (0, 1)]
     totals = np.array([count.sum() for count in counts])
-    if not totals.all():
-        return np.zeros(1 << _SUBWORD_BITS)
-    clean, marked = (count + share for count, share in zip(counts, totals / totals.sum()))
-    ratio = np.log(marked / totals[1] * totals[0] / clean)
-    return np.maximum(np.abs(ratio) - _STANDARD_ERRORS * np.sqrt(1 / clean + 1 / marked), 0)
+    evidence = np.zeros(1 << _SUBWORD_BITS)
+    if totals.all():
+        seen = np.logical_or(*counts)
+        clean, marked = (count[seen] + share for count, share in zip(counts, totals / totals.sum()))
+        ratio = np.log(marked / totals[1] * totals[0] / clean)
+        chance = _STANDARD_ERRORS * np.sqrt(1 / clean + 1 / marked)
+        evidence[seen] = np.maximum(np.abs(ratio) - chance, 0)
+    return evidence
 
 
 class _Adam:
