@@ -179,14 +179,14 @@ def test_the_commands_chain_from_frames_to_headlines(spark, tmp_path, capsys):
     "commands",
     [
         "ingest-capped <trade_frames> @/out --universe <symbol_universe> --limit 9 --label first",
-        "catch-up <trade_frames> @/ticks @/quarantine @/out --progress @/p",
+        "catch-up <trade_frames> @/ticks @/quarantine @/out --progress @/p --max-per-batch 5000",
         "forecast-histories <price_histories> @/topic --progress @/p --drain --fit-log @/out",
         "repair-forecasts <ticks> @/bars @/out;unused-versions @/out",
         "query feed_health & --save @/out --symbols aaa",
         "distinct-trades <tick_records> @/out --progress @/p --drain",
         "final-bars <tick_records> @/bars --progress @/p --drain;"
         "features @/bars @/out --progress @/q --drain --lookback 5",
-        "tail <bar_records> <symbol_universe> @/out --progress @/p --drain --max-per-batch 2",
+        "tail <bar_records> <symbol_universe> @/out --progress @/p --drain",
         "silence-alerts <tick_records> @/out --progress @/p --drain",
         "score-forecasts <forecast_records> <bar_records> @/out --progress @/p --drain",
         "backfill <ticks> @/bars @/out --bar-seconds 2 --first-date 2023-12-21",
