@@ -1,12 +1,13 @@
 import os
 import random
-import unicodedata
+import sys
 
 import pytest
 import tiktoken
 
 from tests.llm.corpora import frame, mixed_corpus
-from tickloom.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, sentencepiece_model
+from tickloom.llm.byte_bpe import BytePairCodec, read_ranks, sentencepiece_model
+from tickloom.llm.pre_tokens import SPLIT_PATTERN
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -22,9 +23,9 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file):
     alphabet = [*"aeinst'  \n\t\r0189.,-=", *"\x00\x1c\x1f\x85\xa0 ▁́é中٣²\U0001f600"]
     texts = ["".join(rng.choices(alphabet, k=80)) for _ in range(300)]
     texts += ["<|endoftext|> <unk> <s>", "it's  they'LL   \n\n x ", "=" * 999]
-    # The two regex engines follow different versions of Unicode, and agree on what both have.
-    assigned = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
-    texts.append("'s ".join(assigned))
+    characters = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c <= 0xDFFF]
+    texts += ["'s ".join(characters[start::8]) for start in range(8)]
+    rng.shuffle(texts)
     rows = mixed_corpus() + list(enumerate(texts))
 
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file))
@@ -37,6 +38,12 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file):
         assert decoded == (text or "").encode()
 
 
+def test_a_batch_without_any_text_has_no_ids(spark):
+    blank = frame(spark, [(1, None), (2, "")]).coalesce(1)
+    found = blank.select(BytePairCodec(spark, SINGLE_BYTES).encode("text")).collect()
+    assert [row[0] for row in found] == [[], []]
+
+
 def test_lists_with_unknown_ids_decode_to_null(spark):
     lists = [[256, 99], [], None, [97, None], [257], [-1]]
     table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)

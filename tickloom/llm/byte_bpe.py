@@ -8,29 +8,29 @@ negative rank as score, therefore gives the same ids. It is serialised directly;
 import base64
 import os
 import struct
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickloom.llm import arrays
+from tickloom.llm.pre_tokens import pre_tokens
 from tickloom.session import ship_code_with_tasks
 
-# The pre-tokeniser that goes with the public 50k vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats specially.
 _LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _BYTES = {letter: byte for byte, letter in _LETTERS.items()}
-_CACHED_PRE_TOKENS = 1 << 19
+_PORTION_BYTES = 4 << 20
+# A call to SentencePiece costs more than the merges of one pre-token.
+_CALL_LETTERS = 512
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -79,30 +79,25 @@ def _as_letters(token: bytes) -> str:
 class BytePairCodec:
     """Column functions between texts and token ids. They shuffle nothing and keep every row."""
 
-    def __init__(self, spark: SparkSession, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, tokens: list[bytes]):
         ship_code_with_tasks()
         self._model = spark.sparkContext.broadcast(sentencepiece_model(tokens))
-        self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, each match of the pattern encoded on its own.
+        """The ids of a whole text, each of its ``pre_tokens`` encoded on its own.
 
         A null text has no ids. There are no special tokens: their names are ordinary text. Bytes
-        that are not UTF-8 are read as U+FFFD. Which characters are letters or digits depends on the
-        Unicode version of ``regex``, so pin that package where the newest scripts matter.
+        that are not UTF-8 are read as U+FFFD.
         """
-        model, pattern = self._model, self._pattern
+        model = self._model
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(model.value, pattern)
+            processor = SentencePieceProcessor(model_proto=model.value)
             for texts in batches:
-                ids, offsets = array("i"), [0]
-                for text in texts:
-                    ids.frombytes(encoder.packed_ids(text.as_py() or ""))
-                    offsets.append(len(ids))
-                yield arrays.as_lists(np.frombuffer(ids, np.int32), np.diff(offsets))
+                portions = arrays.portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES)
+                yield pa.concat_arrays([_encoded(texts[rows], processor) for rows in portions])
 
-        return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text))
+        return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of a list of ids. It is null if the list is, or holds a null or unknown id."""
@@ -123,22 +118,30 @@ class BytePairCodec:
         return F.arrow_udf(decode, "binary")(ids)
 
 
-class _Encoder(dict):
-    """Encodes texts within a task. As a dictionary, it holds the ids of recent pre-tokens."""
-
-    def __init__(self, model: bytes, pattern: str):
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._pattern = regex.compile(pattern)
-
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers."""
-        return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        ids = array("i", self._processor.encode(_as_letters(pre_token.encode())))
-        return self.setdefault(pre_token, ids.tobytes())
+def _encoded(texts: pa.Array, processor: SentencePieceProcessor) -> pa.ListArray:
+    """The ids of each text. A pre-token is encoded once, however often it occurs."""
+    matches, offsets = pre_tokens(texts)
+    numbers, distinct = arrays.numbered(matches)
+    ids = _merged(distinct, processor).take(numbers)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+
+
+def _merged(matches: pa.BinaryArray, processor: SentencePieceProcessor) -> pa.ListArray:
+    """The ids of each pre-token.
+
+    Many go into one call, each followed by a space. No piece holds that character, so nothing
+    merges across it, and it comes back as the unknown id.
+    """
+    data, offsets = arrays.joined_bytes(matches)
+    letters = np.insert(data.astype("<u2") + _LETTERS[0], offsets[1:], ord(" "))
+    spelled, offsets = letters.tobytes().decode("utf-16-le"), offsets + np.arange(len(offsets))
+    calls = (
+        spelled[offsets[some.start] : offsets[some.stop]]
+        for some in arrays.portions(np.diff(offsets), _CALL_LETTERS)
+    )
+    ids = np.fromiter(chain.from_iterable(map(processor.encode, calls)), np.int32)
+    ends = np.flatnonzero(ids == processor.unk_id())
+    return arrays.as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
