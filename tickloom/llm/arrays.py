@@ -73,6 +73,16 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def numbered_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``numbered`` for integers of which most are distinct, where sorting beats a hash table."""
+    order = np.argsort(keys)
+    starts, lengths = runs(keys[order])
+    first_places = np.empty_like(order)
+    first_places[order] = np.repeat(np.minimum.reduceat(order, starts), lengths)
+    is_first = first_places == np.arange(len(keys))
+    return (np.cumsum(is_first, dtype=np.int32) - 1)[first_places], keys[is_first]
+
+
 def least_by_number(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The least value that goes with each number."""
     least = np.full(numbers.max(initial=-1) + 1, np.iinfo(np.int64).max)

@@ -140,15 +140,15 @@ def read_census(keys: np.ndarray, mail: pa.Table, tellers: int) -> tuple[np.ndar
 
 
 def _distinct_keys(keys: np.ndarray, tellers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    numbers, distinct = arrays.numbered(keys)
-    mixed = arrays.mix(distinct.to_numpy())
+    numbers, distinct = arrays.numbered_keys(keys)
+    mixed = arrays.mix(distinct)
     return numbers, (mixed >> 32) * tellers >> 32, mixed.astype(np.int32)
 
 
 def _tally(reports: pa.Table) -> pa.Table:
     """Answer each report with a level per entry and a home per entry above level 0."""
     lengths = arrays.lengths_of(reports["key"])
-    numbers, _ = arrays.numbered(arrays.elements(reports["key"]))
+    numbers, _ = arrays.numbered_keys(arrays.elements(reports["key"]))
     totals = np.bincount(numbers, arrays.elements(reports["weight"]))
     levels = np.ceil(np.log2(totals)).astype(np.int8)[numbers]
 
