@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import frame, in_order, mixed_corpus
 from tickloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tickloom.llm.set_skipping import BlockIndex, RankedSets, similar_sets
+from tickloom.llm.words import shingle_sets
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -55,6 +57,18 @@ def test_skipping_finds_every_similar_pair(sets, threshold):
     assert found == {i: links for i, links in enumerate(all_links(sets, threshold)) if links}
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.lists(st.sampled_from([*"aAb\0é \t\r\x1c", "a" * 7, "b" * 8])).map("".join)),
+    st.integers(1, 3),
+)
+def test_hashed_sets_overlap_just_as_the_shingles_do(texts, width):
+    hashes, sizes = shingle_sets(pa.array(texts, pa.string()), width)
+    found = [set(own) for own in np.split(hashes, np.cumsum(sizes))[:-1]]
+    sets = [shingles(text, width) for text in texts]
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in sets for b in sets]
+
+
 def test_index_skips_entries_that_lie_too_far_back():
     larger, too_late, in_time = range(10), [20, 21, *range(6)], [22, *range(7)]
     sets = RankedSets(*flat([larger, too_late, in_time, *[range(6, 10)] * 3]))

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,23 +28,38 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A shingle is ``width`` consecutive words with A-Z in lower case. A shorter text is one shingle,
     and a text without words has none.
     """
-    text_numbers, words, vocabulary = split_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes, word_counts = _word_hashes(pc.ascii_lower(texts))
 
     # Zeros after each text pad a short one and keep shingles from reaching into the next.
-    padded = np.zeros(len(words) + width * len(texts), np.uint64)
-    padded[np.arange(len(words)) + width * text_numbers] = hashes[words]
+    starts = arrays.offsets_of(word_counts + width)
+    padded = np.zeros(starts[-1], np.uint64)
+    padded[arrays.ranges(starts[:-1], word_counts)] = hashes
     combined = padded.copy()
     for step in range(1, width):
         combined *= arrays.GOLDEN
         combined[:-step] += padded[step:]
 
-    word_counts = np.bincount(text_numbers, minlength=len(texts))
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
-    shingles = combined[arrays.ranges(arrays.offsets_of(word_counts + width)[:-1], counts)]
+    shingles = combined[arrays.ranges(starts[:-1], counts)]
     for own in np.split(shingles, np.cumsum(counts)):
         own.sort()
     holders = arrays.owners(counts)
     distinct, _ = arrays.runs(holders, shingles)
     return shingles[distinct], np.bincount(holders[distinct], minlength=len(texts))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in turn, read eight bytes at a time, and the words per text."""
+    data, offsets = arrays.joined_bytes(texts)
+    spaced = np.insert(data, [*offsets, *[len(data)] * 7], ord(" "))
+    white = (spaced == 0x20) | (spaced >= 0x09) & (spaced <= 0x0D)
+    starts, ends = (np.flatnonzero(np.diff(white)) + 1).reshape(-1, 2).T
+
+    steps = arrays.ceil_div(ends - starts, 8)
+    places = np.repeat(starts, steps) + 8 * arrays.ranges(0, steps)
+    left = (np.repeat(ends, steps) - places).astype(np.uint64)
+    eights = np.lib.stride_tricks.sliding_window_view(spaced, 8).view("<u8")[:, 0][places]
+    within_word = eights << 64 - 8 * np.minimum(left, 8)
+    terms = arrays.mix(within_word + arrays.mix(left))
+    word_counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return np.add.reduceat(terms, arrays.offsets_of(steps)[:-1]), word_counts
