@@ -1,8 +1,9 @@
 import random
+from itertools import product
 
 import pytest
 
-from tests.llm.corpora import CLASHING, frame, in_order, mixed_corpus
+from tests.llm.corpora import CLASHING, frame, in_order, mixed_corpus, prose
 from tickloom.llm.line_dedup import remove_repeated_lines
 
 
@@ -12,9 +13,11 @@ def brute_force(rows, window: int) -> list[tuple]:
         lines = text.split("\n")
         filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\r\v\f"))]
         deleted = set()
-        for start in range(len(filled) - window + 1):
-            numbers, run = zip(*filled[start : start + window])
-            if run in seen:
+        for start, width in product(range(len(filled)), range(1, window + 1)):
+            if start + width > len(filled):
+                continue
+            numbers, run = zip(*filled[start : start + width])
+            if run in seen and (width == window or len(" ".join(run).encode().split()) > 50):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
@@ -33,6 +36,26 @@ def test_deletion_equals_brute_force(spark, window):
     assert in_order(found) == in_order(brute_force(rows, window))
 
 
+def test_a_passage_of_over_fifty_words_goes_as_one_line_and_as_two(spark):
+    rng = random.Random(8)
+    long, fifty, head, tail, less = (prose(rng, words) for words in (51, 50, 25, 26, 25))
+    first = f"{long}\nfollows\n{fifty}\nbetween\n{head}\n{tail}\nagain\n{head}\n{less}"
+    own = prose(rng, 60)
+    cases = [
+        (first, first, 0),
+        (long, "", 1),
+        (f"a\n {long}\r\nb", "a\nb", 1),
+        (f"{long}\nfollows\nc", "c", 2),
+        (f"{head}\n{tail}", "", 2),
+        (f"d\n{head}\n\n{tail}\ne", "d\ne", 3),
+        (f"{own}\nf\n{own}", f"{own}\nf", 1),
+        *((short, short, 0) for short in (fifty, f"{head}\n{less}", f"{head}\ng\n{tail}")),
+    ]
+    docs = frame(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    cleaned = remove_repeated_lines(docs, count_as="deleted").orderBy("doc_id")
+    assert cleaned.select("text", "deleted").collect() == [case[1:] for case in cases]
+
+
 def test_only_emptied_documents_are_dropped_and_other_columns_stay(spark):
     rows = [(1, "a\nb\nc"), (2, "a\n\nb\nc\n"), (3, "x\na\nb\nc\ny"), (4, "a\nb")]
     rows += [(5, ""), (6, None)]

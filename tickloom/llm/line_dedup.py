@@ -4,6 +4,9 @@ The least line hash of every window of ``min_lines`` lines is a fingerprint, as
 "Winnowing: Local Algorithms for Document Fingerprinting" (2003). Equal windows choose the same
 line, so no repeated run can be missed, and only fingerprints are shuffled. Each is joined with its
 first position in the corpus, and the match is extended both ways over the neighbouring hashes.
+
+A line may be a whole paragraph, so every narrower window of ``min_words`` or more words is a
+fingerprint too, and is matched as a whole.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +15,23 @@ from pyspark.sql import functions as F
 from tickloom.functions.messages import once
 from tickloom.llm.carried import carried, unwrapped, wrapped
 from tickloom.llm.skew import Salting
+from tickloom.llm.words import word_count
 from tickloom.sources.scratch import materialise
 
 _ROW = ["doc_id", "text_hash"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, *, drop_emptied: bool = False, count_as: str | None = None
+    docs: DataFrame,
+    min_lines: int = 3,
+    *,
+    min_words: int = 51,
+    drop_emptied: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """``docs`` without the runs of ``min_lines`` or more lines that also start at an earlier place.
+    """``docs`` without the long runs of lines that also start at an earlier place.
+
+    A run is long if it has at least ``min_lines`` lines or at least ``min_words`` words.
 
     Earlier means a smaller ``doc_id``, or further up in the same text, judged on the input. Lines
     end at a line feed and are compared by 64-bit hash, without the white space around them. Blank
@@ -31,12 +42,15 @@ def remove_repeated_lines(
     that of a row without an id, is unchanged. Rows that are equal in id and text are one document;
     different texts under one id are ordered by their hash. Texts of any length count whole.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+    if min(min_lines, min_words) < 1:
+        raise ValueError("min_lines and min_words must be positive")
     rows = docs.select(wrapped(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
     text = carried(docs, "text")
     texts = rows.where(F.col("doc_id").isNotNull()).select(*_ROW, text.alias("text"))
-    repeats = _repeated_runs(materialise(_fingerprints(texts, min_lines)), min_lines)
+    hashed = materialise(_hashed_lines(texts))
+    repeats = _repeated_runs(materialise(_fingerprints(hashed, min_lines)), min_lines)
+    if min_lines > 1:
+        repeats = repeats.union(_repeated_passages(hashed, min_lines - 1, min_words))
     runs = repeats.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def line_numbers(run: Column) -> Column:
@@ -66,13 +80,21 @@ def _number_unless_blank(line: Column, number: Column) -> Column:
     return F.when(_trimmed(line) != "", number)
 
 
-def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The ``hashes`` and ``word_counts`` of each text's filled lines."""
+    filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
+    return texts.withColumn("filled", filled).select(
+        *_ROW,
+        F.transform("filled", lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform("filled", word_count).alias("word_counts"),
+    )
+
+
+def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
     """Each ``line`` that is the rightmost minimum of a window, counting only filled lines.
 
     ``before`` and ``after`` are the other hashes of those windows, from the nearest outwards.
     """
-    filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
-    hashed = texts.select(*_ROW, F.transform(filled, lambda line: F.xxhash64(line)).alias("hashes"))
 
     def with_neighbours(own: Column, line: Column) -> Column:
         before, after = (
@@ -133,6 +155,24 @@ def _repeated_runs(fingerprints: DataFrame, window: int) -> DataFrame:
     return matched.select(*rematched.columns).union(rematched)
 
 
+def _repeated_passages(hashed: DataFrame, max_lines: int, min_words: int) -> DataFrame:
+    """The ``first`` and ``last`` filled line of every later window of few lines and many words."""
+
+    def windows(width: int) -> Column:
+        def starting_at(_: Column, line: Column) -> Column:
+            lines = [line + step for step in range(width)]
+            passage = F.xxhash64(*(F.get("hashes", number) for number in lines))
+            return F.when(
+                sum(F.get("word_counts", number) for number in lines) >= min_words,
+                F.struct(passage.alias("passage"), line.alias("line"), lines[-1].alias("last")),
+            )
+
+        return F.array_compact(F.transform("hashes", starting_at))
+
+    passages = hashed.select(*_ROW, F.inline(F.concat(*map(windows, range(1, max_lines + 1)))))
+    return _after_earliest(passages, "passage").select(*_ROW, F.col("line").alias("first"), "last")
+
+
 def _after_earliest(positions: DataFrame, key: str, *carried: str) -> DataFrame:
     """All positions of each key but the first, with that one as ``earliest``."""
     position = F.struct(*_ROW, "line", *carried)

@@ -128,7 +128,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the repeated runs of three or more lines, or of over 50 words."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, count_as="n_removed_lines")
 
