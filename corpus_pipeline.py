@@ -8,10 +8,10 @@ is null or blank from the start passes through as an empty piece.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.line_dedup import remove_repeated_lines
 from tickloom.llm.queries import pack_documents, read_table, toxicity_model
 from tickloom.llm.secret_scan import redact_secrets
+from tickloom.llm.shortened_copies import drop_near_duplicates_since
 from tickloom.llm.toxicity import drop_toxic
 from tickloom.sources.scratch import materialise
 
@@ -22,13 +22,17 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and documents of which nothing else is left."""
+    """Delete repeated runs of three or more lines or over 50 words, and documents so emptied."""
     return _measured(remove_repeated_lines(docs, drop_emptied=True))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by a similarity of 0.8 on five words."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep the first of each group of documents linked by a similarity of 0.8 on five words.
+
+    A document that has lost lines is also compared by the text that it has in the folder.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates_since(docs, originals, shingle_words=5, threshold=0.8)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

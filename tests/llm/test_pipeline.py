@@ -24,9 +24,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     texts[200] = prose(rng, 300)
     texts |= {201: edited(rng, texts[200], 2), 202: texts[1], 203: f"own line\n{texts[2]}"}
     texts |= {204: f"password = made-up-value {prose(rng, 3000)}"}
-    texts |= {205: None, 206: "", None: "no id"}
+    texts |= {205: None, 206: "", 207: f"{texts[200]} more", None: "no id"}
     folder = write_tables(tmp_path, list(texts.items()), [(n, int(n % 4 == 0)) for n in range(100)])
-    dropped = [range(0, 120, 4), [202], [201], []]
+    dropped = [range(0, 120, 4), [201, 202], [207], []]
     changed = [{}, {203: "own line"}, {}, {204: texts[204].replace("made-up-value", "[SECRET]")}]
 
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
@@ -42,5 +42,28 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sum(p.n_tokens for p in pieces) == sum(len((t or "").split()) for t in texts.values())
 
 
+def test_a_long_paragraph_shared_by_different_documents_is_packed_once(spark, tmp_path):
+    rng = random.Random(6)
+    texts = {n: paragraphs(rng, 4) + " you blockhead" * (n % 4 == 0) for n in range(100)}
+    shared = prose(rng, 60)
+    texts |= {n: f"{prose(rng, 100)}\n{shared}\n{prose(rng, 100)}" for n in (200, 201)}
+    texts[202] = shared
+    folder = write_tables(tmp_path, list(texts.items()), [(n, int(n % 4 == 0)) for n in range(100)])
+    pieces = corpus_pipeline.run(spark, folder).where("doc_id >= 200").collect()
+    assert sorted((piece.doc_id, piece.n_tokens) for piece in pieces) == [(200, 260), (201, 200)]
+
+
+def test_deleting_lines_does_not_hide_a_near_copy(spark, tmp_path):
+    rng = random.Random(7)
+    same, other, short = prose(rng, 300), prose(rng, 100), prose(rng, 20)
+    texts = {1: f"{same}\n{other}", 2: f"{same}\n{other} more", 3: short}
+    texts |= {4: f"{texts[1]}\n{short}", 5: f"{texts[1]}\nall of these words are its own"}
+    folder = write_tables(tmp_path, [(0, texts[1]), *texts.items()], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id > 0")
+    docs = materialise(corpus_pipeline.line_dedup(spark, docs, folder))
+    kept = corpus_pipeline.near_duplicates(spark, docs, folder).select("doc_id", "text").collect()
+    assert sorted(kept) == [(1, texts[1]), (3, short), (5, "all of these words are its own")]
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
