@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables, held against SQL and plain Python."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,8 +10,10 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import write
 from tests.compare import assert_same, database
 from tests.llm import test_line_dedup, test_suffix_dedup
+from tests.llm.corpora import in_order, prose
 from tests.llm.test_byte_bpe import tiktoken_encoding
 from tests.llm.test_sharding import assert_gapless
 from tickloom.llm import queries, statements
@@ -118,6 +121,22 @@ def test_packing_keeps_every_word_and_fills_its_bins(run, texts):
     assert words.total() / (2048 * len({piece.bin_id for piece in pieces})) > 0.97
 
 
+def test_packing_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    rng = random.Random(10)
+    text = prose(rng, 100)
+    copies = [(1, text), (1, text), (2, f"{text} more"), (None, text), (None, f"a {text}")]
+    others = [(2, prose(rng, 30)), (3, prose(rng, 30)), (4, ""), (5, None)]
+    rows = [(*row, f"s{n}") for n, row in enumerate(copies + others)]
+    write(tmp_path / "documents.parquet", "doc_id long, text string, source string", rows)
+    pieces = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert in_order((piece.doc_id, piece.source, piece.n_tokens) for piece in pieces) == in_order(
+        (doc_id, source, len((text or "").split())) for doc_id, text, source in rows
+    )
+    bins = {piece.bin_id for piece in pieces if piece.n_tokens >= 100}
+    assert len(bins) == len(copies)
+    assert {piece.bin_id for piece in pieces if piece.n_tokens} == bins
+
+
 @pytest.mark.parametrize("query", [queries.repeated_lines, queries.edit_fingerprints])
 def test_native_queries_stay_in_the_jvm(spark, sample_dir, query):
     plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()

@@ -156,18 +156,32 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Sequences of 2,048 words with no two equal texts and at most two pieces of one source."""
+def _packed(docs: DataFrame, length: Column, cluster: Column) -> DataFrame:
     return pack_best_fit(
-        docs,
-        2048,
-        length=word_count(F.col("text")),
-        source=F.col("source"),
-        cluster=F.xxhash64("text"),
-        max_per_source=2,
+        docs, 2048, length=length, source=F.col("source"), cluster=cluster, max_per_source=2
     )
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Sequences of 2,048 words with no two equal texts and at most two pieces of one source.
+
+    This is for documents whose near copies have been dropped.
+    """
+    return _packed(docs, word_count(F.col("text")), F.xxhash64("text"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where every piece of every document goes in the training sequences.
+
+    Documents linked by a similarity of 0.8 on five words, directly or not, never share a sequence.
+    """
+    # Ids may be null or repeated, so the groups are found under a key that every row has.
+    docs = read_table(spark, data_dir, "documents").withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.col("key").alias("doc_id"), "text")
+    clusters = (
+        jaccard_join(keyed, shingle_words=5, threshold=0.8)
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.min("component_id").alias("cluster"))
+    )
+    sized = docs.select("key", "doc_id", "source", word_count(F.col("text")).alias("words"))
+    return _packed(sized.join(clusters, "key", "left"), F.col("words"), F.col("cluster"))
