@@ -66,7 +66,7 @@ def test_secret_findings_follow_the_three_patterns(run, texts):
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     for row, text in zip(run(queries.secret_findings), texts.values(), strict=True):
         found = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, shortest) in enumerate(rules)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
@@ -75,6 +75,25 @@ def test_secret_findings_follow_the_three_patterns(run, texts):
         assert row[1:] == (counts[0], counts[1], counts[2], digest(listed), listed)
 
 
+def test_secret_findings_report_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    digits, access, encoded = "0f" * 12, "AKIA" + "X" * 16, "cGFzc3dvcmQ9bWFkZS11cA=="
+    cases = [
+        ("password=made-up", (1, 0, 0), "assign:0:16", ""),
+        (f"é\U0001f600 'my_API_key' : '{digits}'", (1, 0, 1), "assign:7:43,hex:19:43", ""),
+        (f"{digits} Secret: {access}", (1, 1, 1), "hex:0:24,assign:25:53,access:33:53", ""),
+        (f"token={encoded}", (1, 0, 0), "assign:0:30", ",encoded:6:30"),
+        ("token=abcde passwd=abcdef", (1, 0, 0), "assign:12:25", ""),
+        ("token=token :abcdef", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    rows = [(n, case[0]) for n, case in enumerate(cases)]
+    write(tmp_path / "documents.parquet", "doc_id long, text string", rows)
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (n, *counts, digest(base), base + added) for n, (_, counts, base, added) in enumerate(cases)
+    ]
+
+
 def test_repeated_strings_equal_brute_force(run, texts):
     assert run(queries.repeated_strings) == [
         (doc_id, size, size - len(kept), len(spans), digest(kept))

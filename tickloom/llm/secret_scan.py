@@ -8,6 +8,7 @@ text that holds a credential. Certificates, public keys, images and random strin
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,16 +43,20 @@ _ANY_CANDIDATE = f"{_ASSIGN.pattern}|{_BASE64.pattern}|-----BEGIN"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end (exclusive), in code points; by start, then in the order of ``KINDS``."""
-    spans = [*_pattern_spans(text), *_confirmed_spans(text)]
+def find_secrets(text: str, *, whole_assignments: bool = False) -> list[tuple[str, int, int]]:
+    """Kind, start and end (exclusive), in code points; by start, then in the order of ``KINDS``.
+
+    An ``assign`` span is the value alone, which is the part to hide. With ``whole_assignments`` it
+    starts at the word that is assigned to.
+    """
+    spans = [*_pattern_spans(text, whole_assignments), *_confirmed_spans(text)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str, whole_assignments: bool) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGN.finditer(text):
         if len(match[1]) >= _MIN_ASSIGNED:
-            yield "assign", *match.span(1)
+            yield "assign", *match.span(0 if whole_assignments else 1)
     yield from (("access", *match.span()) for match in _ACCESS.finditer(text))
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 
@@ -93,28 +98,30 @@ def _encoding(match: re.Match) -> str | None:
     return "encoded" if any(kind != "hex" for kind, _, _ in inner) else None
 
 
-def _scan(text: Column, function, result_type: str) -> Column:
+def _scan(text: Column, function, result_type: str, whole_assignments: bool = False) -> Column:
     """``function(texts, spans)`` on each batch. Texts without a candidate stay in Arrow."""
     ship_code_with_tasks()
+    find = partial(find_secrets, whole_assignments=whole_assignments)
 
     def scan(texts: pa.Array) -> pa.Array:
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)).to_pylist()
-        return function(texts, {row: find_secrets(texts[row].as_py()) for row in suspects})
+        return function(texts, {row: find(texts[row].as_py()) for row in suspects})
 
     return F.arrow_udf(scan, result_type)(F.make_valid_utf8(text))
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, *, whole_assignments: bool = False) -> DataFrame:
     """Add ``secrets``, the spans of ``find_secrets`` in the whole ``text``.
 
     Spans of different kinds may overlap. Every row gets a list, whatever its id; that of a null
-    text is empty.
+    text is empty. ``whole_assignments`` is as in ``find_secrets``.
     """
 
     def as_lists(texts: pa.Array, spans: dict[int, list]) -> pa.Array:
         return pa.array([spans.get(row, ()) for row in range(len(texts))], pa.list_(_SPAN))
 
-    secrets = _scan(F.col("text"), as_lists, "array<struct<kind: string, start: int, end: int>>")
+    result_type = "array<struct<kind: string, start: int, end: int>>"
+    secrets = _scan(F.col("text"), as_lists, result_type, whole_assignments)
     return docs.withColumn("secrets", secrets)
 
 
