@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,3 +12,30 @@ def test_keys_are_numbered_in_order_of_first_appearance(keys):
     numbers, distinct = arrays.numbered_keys(np.array(keys, np.uint64))
     assert distinct.tolist() == list(dict.fromkeys(keys))
     assert distinct[numbers].tolist() == keys
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_keys_that_share_a_tag_keep_numbers_of_their_own(products):
+    keys = [product * pow(arrays.GOLDEN, -1, 2**64) % 2**64 for product in products]
+    numbers, distinct = arrays.numbered_keys(np.array(keys, np.uint64))
+    assert distinct.tolist() == list(dict.fromkeys(keys))
+    assert distinct[numbers].tolist() == keys
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.sampled_from([0, 0, 1, 65_535]), max_size=20)),
+    st.sampled_from([np.uint16, np.int64]),
+)
+def test_binary_lists_can_be_read_in_any_order_and_chunks(lists, dtype):
+    def regrouped(rows: pa.Array) -> pa.ChunkedArray:
+        return pa.chunked_array([rows[2:], rows[1:2], rows[:1]])
+
+    values = np.array([value for own in lists for value in own], dtype)
+    lengths = np.array([len(own) for own in lists], np.int64)
+    raw, sizes = arrays.raw_elements(regrouped(arrays.as_raw_lists(values, lengths)), dtype)
+    from_runs = arrays.run_elements(regrouped(arrays.as_run_lists(values, lengths)), dtype)
+    expected = lists[2:] + lists[1:2] + lists[:1]
+    assert sizes.tolist() == [len(own) for own in expected]
+    assert raw.tolist() == from_runs.tolist() == [value for own in expected for value in own]

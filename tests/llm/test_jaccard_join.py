@@ -1,4 +1,6 @@
+import random
 import re
+import tracemalloc
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import frame, in_order, mixed_corpus
+from tests.llm.corpora import frame, in_order, mixed_corpus, prose
 from tickloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tickloom.llm.set_skipping import BlockIndex, RankedSets, similar_sets
 from tickloom.llm.words import shingle_sets
@@ -69,6 +71,22 @@ def test_hashed_sets_overlap_just_as_the_shingles_do(texts, width):
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in sets for b in sets]
 
 
+def test_many_texts_are_hashed_as_each_alone_in_little_more_memory_than_their_sets():
+    rng = random.Random(1)
+    texts = [prose(rng, rng.randint(0, 600)) for _ in range(100)] + ["", "a b " * 50]
+    alone = [shingle_sets(pa.array([text]), 5)[0] for text in texts] * 50
+    bucket = pa.array(texts * 50)
+    tracemalloc.start()
+    try:
+        hashes, sizes = shingle_sets(bucket, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes.tolist() == [len(own) for own in alone]
+    assert np.array_equal(hashes, np.concatenate(alone))
+    assert peak < 3 * hashes.nbytes
+
+
 def test_index_skips_entries_that_lie_too_far_back():
     larger, too_late, in_time = range(10), [20, 21, *range(6)], [22, *range(7)]
     sets = RankedSets(*flat([larger, too_late, in_time, *[range(6, 10)] * 3]))

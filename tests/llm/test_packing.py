@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, in_order, mixed_corpus
 from tickloom.llm.packing import pack_best_fit, packed_sequences
-from tickloom.llm.words import word_count
+from tickloom.llm.words import bulk_word_count, word_count
 
 
 def packed(spark, items, capacity: int, **options):
@@ -88,5 +88,15 @@ def test_sequences_hold_the_words_of_their_pieces(spark):
     assert sum(len(row.tokens) for row in sequences) == sum(map(len, words.values()))
 
 
+def test_both_word_counts_go_by_ascii_white_space(spark):
+    # The invalid UTF-8 is made up for the test.
+    texts = [None, b"", b" \n", b"a", b"b", b" a\tb\x0bc\x0cd\re\nf ", b"\xe2 \xff\x80 \xf0\x9f"]
+    texts += ["a\xa0b\u2003c\x85d\x1ce\0f".encode(), b"word " * 300_000, b"last", b""]
+    docs = spark.createDataFrame([(text,) for text in texts], "text binary").coalesce(1)
+    text = F.col("text").cast("string")
+    counts = docs.select(word_count(text), bulk_word_count(text)).collect()
+    assert counts == [(len((text or b"").split()),) * 2 for text in texts]
+
+
 def test_no_documents(spark):
     assert packed(spark, [], 100) == []

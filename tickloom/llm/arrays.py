@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 # An odd multiplier with evenly mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
+RUN_LIST = "struct<runs binary, ends binary>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,12 +76,35 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def numbered_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``numbered`` for integers of which most are distinct, where sorting beats a hash table."""
-    order = np.argsort(keys)
-    starts, lengths = runs(keys[order])
-    first_places = np.empty_like(order)
-    first_places[order] = np.repeat(np.minimum.reduceat(order, starts), lengths)
-    is_first = first_places == np.arange(len(keys))
-    return (np.cumsum(is_first, dtype=np.int32) - 1)[first_places], keys[is_first]
+    later, first = _likely_repeats(keys)
+    # Keys that have only their tag in common with its first holder are matched among themselves.
+    strays = np.flatnonzero(keys[later] != keys[first])
+    _, earliest, same = np.unique(keys[later[strays]], return_index=True, return_inverse=True)
+    first[strays] = later[strays[earliest[same]]]
+
+    is_first = np.ones(len(keys), bool)
+    is_first[later] = later == first
+    numbers = np.cumsum(is_first, dtype=np.int32) - 1
+    numbers[later] = numbers[first]
+    return numbers, keys[is_first]
+
+
+def _likely_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose key's tag, a short hash, has appeared before, and where it first did.
+
+    A tag and a place share one integer, since sorting values is several times as fast as sorting
+    places by value. The places of one tag come in ascending order.
+    """
+    place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys.astype(np.uint64)
+    tagged *= GOLDEN
+    tagged &= ~place_mask
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    before = np.flatnonzero(tagged[1:] ^ tagged[:-1] <= place_mask)
+    starts, lengths = runs(before - np.arange(len(before)))
+    later, first = tagged[before + 1], np.repeat(tagged[before[starts]], lengths)
+    return (later & place_mask).view(np.int64), (first & place_mask).view(np.int64)
 
 
 def least_by_number(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -119,3 +143,38 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The inverse of ``joined_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def as_raw_lists(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Lists of these lengths as binaries, which Spark copies whole instead of number by number."""
+    return as_binaries(values.view(np.uint8), offsets_of(lengths) * values.itemsize)
+
+
+def raw_elements(lists: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``as_raw_lists``."""
+    data, offsets = joined_bytes(lists)
+    values = data.view(dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
+def as_run_lists(values: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+    """Lists of type ``RUN_LIST``: one value per run of equal ones, and a bitmap of their ends."""
+    offsets, bitmap_sizes = offsets_of(lengths), ceil_div(lengths, 8)
+    changed = np.ones(len(values) + 1, bool)
+    changed[1:-1] = values[1:] != values[:-1]
+    changed[offsets] = True
+    ends = np.flatnonzero(changed[1:])
+    counts = np.diff(np.searchsorted(ends, offsets))
+    bits = np.zeros(8 * bitmap_sizes.sum(), bool)
+    bits[ends + np.repeat((8 * offsets_of(bitmap_sizes) - offsets)[:-1], counts)] = True
+    fields = [as_raw_lists(values[ends], counts), as_raw_lists(np.packbits(bits), bitmap_sizes)]
+    return pa.StructArray.from_arrays(fields, ["runs", "ends"])
+
+
+def run_elements(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values that went into ``as_run_lists``."""
+    values, counts = raw_elements(pc.struct_field(lists, "runs"), dtype)
+    bitmaps, offsets = joined_bytes(pc.struct_field(lists, "ends"))
+    ends = np.flatnonzero(np.unpackbits(bitmaps).view(bool)) + 1
+    starts = np.maximum(np.append(0, ends)[:-1], np.repeat(8 * offsets[:-1], counts))
+    return np.repeat(values, ends - starts)

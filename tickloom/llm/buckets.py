@@ -107,20 +107,25 @@ def census(buckets: TextBuckets, occurrences: Callable[[pa.Table], Occurrences])
     def report(bucket: int, docs: pa.Table) -> pa.Table:
         found = occurrences(docs)
         numbers, teller, short_keys = _distinct_keys(found.keys, tellers)
-        entries = {
-            "key": short_keys,
-            "place": arrays.least_by_number(numbers, found.places).astype(np.int16),
-            "weight": np.bincount(numbers, found.weights).astype(np.int32),
-        }
-        mail = pack(teller, pa.table(entries))
-        return mail.append_column("sender", pa.repeat(bucket, len(mail)))
+        places = arrays.least_by_number(numbers, found.places).astype(np.uint16)
+        weights = np.bincount(numbers, found.weights).astype(np.int32)
+        sent = _by_receiver(teller)
+        starts, lengths = arrays.runs(teller[sent])
+        return pa.table(
+            {
+                "bucket": teller[sent[starts]].astype(np.int32),
+                "key": arrays.as_raw_lists(short_keys[sent], lengths),
+                "place": arrays.as_run_lists(places[sent], lengths),
+                "weight": arrays.as_raw_lists(weights[sent], lengths),
+                "sender": pa.repeat(bucket, len(starts)),
+            }
+        )
 
     reports = buckets.apply(
-        report,
-        "bucket int, key array<int>, place array<smallint>, weight array<int>, sender long",
+        report, f"bucket int, key binary, place {arrays.RUN_LIST}, weight binary, sender long"
     )
     return buckets.deliver(reports).applyInArrow(
-        _tally, "bucket int, teller int, level array<tinyint>, home array<bigint>"
+        _tally, f"bucket int, teller int, level binary, home {arrays.RUN_LIST}"
     )
 
 
@@ -134,36 +139,40 @@ def read_census(keys: np.ndarray, mail: pa.Table, tellers: int) -> tuple[np.ndar
     numbers, teller, _ = _distinct_keys(keys, tellers)
     mail, sent = mail.sort_by("teller"), _by_receiver(teller)
     levels, homes = np.zeros(len(sent), np.int8), np.zeros(len(sent), np.int64)
-    levels[sent] = arrays.elements(mail["level"])
-    homes[sent[levels[sent] > 0]] = arrays.elements(mail["home"])
+    answers, _ = arrays.raw_elements(mail["level"], np.int8)
+    shared = np.flatnonzero(answers)
+    levels[sent[shared]] = answers[shared]
+    homes[sent[shared]] = arrays.run_elements(mail["home"], np.int64)
     return levels[numbers], homes[numbers]
 
 
 def _distinct_keys(keys: np.ndarray, tellers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers, distinct = arrays.numbered_keys(keys)
     mixed = arrays.mix(distinct)
-    return numbers, (mixed >> 32) * tellers >> 32, mixed.astype(np.int32)
+    teller = (mixed >> 32) * tellers >> 32
+    return numbers, teller.astype(np.min_scalar_type(tellers)), mixed.astype(np.int32)
 
 
 def _tally(reports: pa.Table) -> pa.Table:
     """Answer each report with a level per entry and a home per entry above level 0."""
-    lengths = arrays.lengths_of(reports["key"])
-    numbers, _ = arrays.numbered_keys(arrays.elements(reports["key"]))
-    totals = np.bincount(numbers, arrays.elements(reports["weight"]))
+    keys, lengths = arrays.raw_elements(reports["key"], np.int32)
+    places = arrays.run_elements(reports["place"], np.uint16)
+    weights, _ = arrays.raw_elements(reports["weight"], np.int32)
+    numbers, _ = arrays.numbered_keys(keys)
+    totals = np.bincount(numbers, weights)
     levels = np.ceil(np.log2(totals)).astype(np.int8)[numbers]
 
     shared = np.flatnonzero(levels)
     rows = arrays.owners(lengths)[shared]
-    places = arrays.elements(reports["place"])[shared].astype(np.uint16)
     homes = arrays.least_by_number(
-        numbers[shared], reports["sender"].to_numpy()[rows] << 16 | places
+        numbers[shared], reports["sender"].to_numpy()[rows] << 16 | places[shared]
     )
     return pa.table(
         {
             "bucket": reports["sender"].cast(pa.int32()),
             "teller": reports["bucket"],
-            "level": arrays.as_lists(levels, lengths),
-            "home": arrays.as_lists(
+            "level": arrays.as_raw_lists(levels, lengths),
+            "home": arrays.as_run_lists(
                 homes[numbers[shared]], np.bincount(rows, minlength=len(lengths))
             ),
         }

@@ -61,19 +61,20 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    routed = materialise(_with_cells(TextBuckets(docs, bucket_bytes), shingle_words, ratio))
+    routed = materialise(_with_cells(TextBuckets(docs, bucket_bytes), shingle_words, ratio), "zstd")
     by_digest = routed.where(F.col("digest").isNotNull()).groupBy("digest")
     copies = Salting(docs.sparkSession, "doc_id")
     sets = materialise(
         by_digest.agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            *(F.any_value(name, True).alias(name) for name in ("n_shingles", "cells", "text")),
+            *(F.any_value(name, True).alias(name) for name in ("n_shingles", "cells")),
             copies.salts(),
         )
     )
+    texts = routed.where(F.col("text").isNotNull()).select("digest", "text")
     linked = materialise(
-        _tiles(sets, block_sets)
+        _tiles(sets, texts.dropDuplicates(["digest"]), block_sets)
         .repartition(task_count(docs.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(
@@ -161,8 +162,11 @@ def _prefix_homes(
     return arrays.as_lists(homes[prefix], np.bincount(holders[prefix], minlength=len(sizes)))
 
 
-def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
-    """A row for each set and each tile that it belongs to. A cell of one set has no tile."""
+def _tiles(sets: DataFrame, texts: DataFrame, block_sets: int) -> DataFrame:
+    """A row for each set and each tile that it belongs to. A cell of one set has no tile.
+
+    The texts, one per digest, are joined last, so that they are copied only for tiles.
+    """
     members = sets.drop("salts").withColumn("cell", F.explode("cells"))
     salting = Salting(sets.sparkSession, "digest")
     weight = F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES))
@@ -174,6 +178,7 @@ def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
     )
     return (
         salting.join(members, cells, "cell")
+        .join(texts.hint("merge"), "digest")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

@@ -1,5 +1,7 @@
 """Words and word shingles. A word is a run of anything but ASCII white space."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
+from tickloom.session import ship_code_with_tasks
+
+# Texts are hashed in portions of about this size, whose working arrays fit the processor's cache.
+_PORTION_BYTES = 1 << 19
 
 
 def word_count(text: Column) -> Column:
@@ -14,6 +20,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
+def bulk_word_count(text: Column) -> Column:
+    """``word_count`` for whole documents. It runs in Python, but makes no string for each word."""
+    ship_code_with_tasks()
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = [_word_counts(part) for part in _portions(texts)]
+        return pa.array(np.concatenate(counts), pa.int32())
+
+    return F.arrow_udf(count, "int")(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For every word in turn its text's number and its own number, and the words by number."""
     lists = pc.ascii_split_whitespace(texts)
@@ -28,38 +45,71 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A shingle is ``width`` consecutive words with A-Z in lower case. A shorter text is one shingle,
     and a text without words has none.
     """
+    shingles, sizes = zip(*(_portion_sets(part, width) for part in _portions(texts)))
+    return np.concatenate(shingles), np.concatenate(sizes)
+
+
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    """Consecutive slices of whole texts, at least one."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return [texts[rows] for rows in arrays.portions(sizes, _PORTION_BYTES)] or [texts]
+
+
+def _portion_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, word_counts = _word_hashes(pc.ascii_lower(texts))
 
     # Zeros after each text pad a short one and keep shingles from reaching into the next.
-    starts = arrays.offsets_of(word_counts + width)
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[arrays.ranges(starts[:-1], word_counts)] = hashes
+    padded = np.zeros(len(hashes) + width * len(texts), np.uint64)
+    padded[_leading(word_counts, word_counts + width)] = hashes
     combined = padded.copy()
     for step in range(1, width):
         combined *= arrays.GOLDEN
         combined[:-step] += padded[step:]
 
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
-    shingles = combined[arrays.ranges(starts[:-1], counts)]
-    for own in np.split(shingles, np.cumsum(counts)):
-        own.sort()
-    holders = arrays.owners(counts)
-    distinct, _ = arrays.runs(holders, shingles)
-    return shingles[distinct], np.bincount(holders[distinct], minlength=len(texts))
+    shingles, offsets = combined[_leading(counts, word_counts + width)], arrays.offsets_of(counts)
+    for start, end in pairwise(offsets.tolist()):
+        shingles[start:end].sort()
+    repeated = np.zeros(len(shingles) + 1, bool)
+    repeated[1:-1] = shingles[1:] == shingles[:-1]
+    repeated[offsets] = False
+    repeats = np.diff(np.searchsorted(np.flatnonzero(repeated), offsets))
+    return shingles[~repeated[:-1]], counts - repeats
+
+
+def _leading(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A mask of the first ``counts`` elements of lists of these ``lengths``, laid end to end."""
+    stretches = np.column_stack([counts, lengths - counts]).ravel()
+    return np.repeat(np.tile([True, False], len(counts)), stretches)
+
+
+def _is_white(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    data, offsets = arrays.joined_bytes(texts)
+    white = _is_white(data)
+    after_gap = np.append(True, white)
+    after_gap[offsets] = True
+    return np.diff(np.searchsorted(np.flatnonzero(after_gap[:-1] & ~white), offsets))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in turn, read eight bytes at a time, and the words per text."""
     data, offsets = arrays.joined_bytes(texts)
     spaced = np.insert(data, [*offsets, *[len(data)] * 7], ord(" "))
-    white = (spaced == 0x20) | (spaced >= 0x09) & (spaced <= 0x0D)
-    starts, ends = (np.flatnonzero(np.diff(white)) + 1).reshape(-1, 2).T
-
-    steps = arrays.ceil_div(ends - starts, 8)
-    places = np.repeat(starts, steps) + 8 * arrays.ranges(0, steps)
-    left = (np.repeat(ends, steps) - places).astype(np.uint64)
-    eights = np.lib.stride_tricks.sliding_window_view(spaced, 8).view("<u8")[:, 0][places]
-    within_word = eights << 64 - 8 * np.minimum(left, 8)
-    terms = arrays.mix(within_word + arrays.mix(left))
-    word_counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
-    return np.add.reduceat(terms, arrays.offsets_of(steps)[:-1]), word_counts
+    edges = np.flatnonzero(np.diff(_is_white(spaced)))
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.lib.stride_tricks.sliding_window_view(spaced, 8).view("<u8")[:, 0]
+
+    def terms(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        within_word = eights[places] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return arrays.mix(within_word + arrays.mix(left))
+
+    hashes = terms(starts, lengths)
+    long_words = np.flatnonzero(lengths > 8)
+    steps = (lengths[long_words] - 1) // 8
+    words, done = np.repeat(long_words, steps), 8 * arrays.ranges(1, steps)
+    np.add.at(hashes, words, terms(starts[words] + done, lengths[words] - done))
+    return hashes, np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))

@@ -34,13 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage and fixes values that depend on partitioning. Unlike ``checkpoint()``, it
     leaves later steps with column pruning, pushed filters and true sizes for planning joins.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
-    return Stage().advance(rows)
+    return Stage().advance(rows, compression)
 
 
 class Stage:
@@ -49,10 +50,10 @@ class Stage:
     def __init__(self) -> None:
         self._folder: NewFolder | None = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Store ``rows`` as the new state and return it."""
         folder = _new_folder(rows.sparkSession, "stage")
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.mode("append").parquet(folder.path, compression=compression)
         if self._folder:
             self._folder.remove()
         self._folder = folder
